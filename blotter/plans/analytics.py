@@ -14,8 +14,50 @@ from blotter.functions.text import csv_boolean
 from blotter.functions.time import parse_event_time
 from blotter.operators import audits, codes, counts, lateness, validate
 from blotter.plans.common import decoded_incidents, dimension, enriched_incidents, start
+from blotter.plans.topic import DECODE_INCIDENTS_SQL, ENRICH_INCIDENTS_SQL
 from blotter.sources import tables
 
+# Reference SQL (DuckDB) for the counting jobs, over enriched incidents.
+WINDOW_CATEGORY_COUNTS_SQL = (
+    "WITH e AS (" + ENRICH_INCIDENTS_SQL + "),\n"
+    "w AS (SELECT *, time_bucket(INTERVAL '30 days', event_time, TIMESTAMP '1970-01-01') AS window_start FROM e)\n"
+    "SELECT window_start, window_start + INTERVAL '30 days' AS window_end,\n"
+    "  strftime(arg_min(event_time, seq), '%Y-%m') AS year_month, primary_description, district,\n"
+    "  count(*) AS total_crimes, count(*) FILTER (WHERE arrest) AS arrest_count,\n"
+    "  count(*) FILTER (WHERE domestic) AS domestic_count, count(*) FILTER (WHERE is_index) AS fbi_index_count\n"
+    "FROM w GROUP BY window_start, primary_description, district"
+)
+MONTHLY_CATEGORY_COUNTS_SQL = (
+    "WITH e AS (" + ENRICH_INCIDENTS_SQL + ")\n"
+    "SELECT concat_ws('_', strftime(event_time, '%Y-%m'), primary_description, district) AS id,\n"
+    "  strftime(event_time, '%Y-%m') AS year_month, primary_description, district,\n"
+    "  count(*) AS total_crimes, count(*) FILTER (WHERE arrest) AS arrest_count,\n"
+    "  count(*) FILTER (WHERE domestic) AS domestic_count, count(*) FILTER (WHERE is_index) AS fbi_index_count\n"
+    "FROM e GROUP BY ALL"
+)
+DISTRICT_INDEX_SHARE_SQL = (
+    "WITH e AS (" + ENRICH_INCIDENTS_SQL + "),\n"
+    "w AS (SELECT *, time_bucket(INTERVAL '7 days', event_time, TIMESTAMP '1970-01-01') AS window_start FROM e)\n"
+    "SELECT window_start, window_start + INTERVAL '7 days' AS window_end, district,\n"
+    "  count(*) FILTER (WHERE is_index) AS fbi_index_crimes, count(*) AS total_crimes,\n"
+    "  (count(*) FILTER (WHERE is_index))::DOUBLE / count(*)::DOUBLE * 100.0 AS fbi_percentage\n"
+    "FROM w GROUP BY window_start, district"
+)
+DISTRICT_ALERTS_SQL = (
+    "WITH s AS (" + DISTRICT_INDEX_SHARE_SQL + ")\n"
+    "SELECT strftime(window_start, '%Y-%m-%dT%H:%M:%SZ') AS window_start,\n"
+    "  strftime(window_end, '%Y-%m-%dT%H:%M:%SZ') AS window_end, district, fbi_index_crimes, total_crimes, fbi_percentage\n"
+    "FROM s WHERE fbi_percentage > 60"
+)
+STREAM_LATE_DROP_SQL = (
+    "WITH d AS (" + DECODE_INCIDENTS_SQL + "),\n"
+    "t AS (SELECT *, max(event_time) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS stream_time,\n"
+    "  time_bucket(INTERVAL '7 days', event_time, TIMESTAMP '1970-01-01') + INTERVAL '7 days' AS window_end FROM d)\n"
+    "SELECT seq, event_time, window_end, stream_time, district FROM t\n"
+    "WHERE window_end <= stream_time - INTERVAL '1 day'"
+)
+
+
 SWEEP_DAYS = (7, 14, 30)
 SWEEP_THRESHOLDS = (50, 55, 60, 65, 70, 75, 80, 85, 90, 95)
 
