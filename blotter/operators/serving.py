@@ -14,6 +14,9 @@ row when there is one. Upserts carry a batch id and a source position: a batch
 at or below the last committed id is skipped, so replaying a batch changes
 nothing, and a sink job resumes from the committed position.
 
+A :class:`Changelog` is the append-only counterpart, used for quarantines and
+micro-batch outputs: each batch id is written once and committed by a marker.
+
 No file is ever deleted or overwritten: a failed upsert leaves an unreferenced
 data folder that no reader looks at.
 """
@@ -26,8 +29,20 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotter.functions.numbers import serving_percentage
+from blotter.operators.envelope import unwrap_alerts, unwrap_counts
 from blotter.session import HadoopFS, join
 
+COUNT_VALUES = (
+    "year_month", "primary_description", "district",
+    "total_crimes", "arrest_count", "domestic_count", "fbi_index_count",
+)
+ALERT_VALUES = (
+    "window_start", "window_end", "district", "fbi_index_crimes", "total_crimes", "fbi_percentage",
+)
+
+BATCH_COL = "_batch"
+
 
 class ServingTable:
     def __init__(self, spark: SparkSession, path: str, key: str = "id", first_seen: str = "created_at"):
@@ -95,6 +110,52 @@ class ServingTable:
         return True
 
 
+class Changelog:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        self._fs = HadoopFS(spark, path)
+        self._log = join(path, "_commits")
+
+    def _marker(self, batch_id: int) -> str:
+        return join(self._log, f"{batch_id:020d}.json")
+
+    def committed(self, batch_id: int) -> bool:
+        return self._fs.exists(self._marker(batch_id))
+
+    def commits(self) -> list[dict]:
+        return [
+            self._fs.read_json(join(self._log, n))
+            for n in self._fs.list_names(self._log)
+            if n.endswith(".json")
+        ]
+
+    def data_path(self, commit: dict) -> str:
+        return join(self.path, "data", commit["data"])
+
+    def append(self, df: DataFrame, batch_id: int) -> str | None:
+        """Write one micro-batch; returns its folder, or None when the batch
+        was committed before (a replay)."""
+        if self.committed(batch_id):
+            return None
+        name = f"b{batch_id:020d}-{uuid.uuid4().hex[:12]}"
+        folder = join(self.path, "data", name)
+        df.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("bigint")).write.parquet(folder)
+        self._fs.mkdirs(self._log)
+        self._fs.write_text(self._marker(batch_id), json.dumps({"batch_id": batch_id, "data": name}))
+        return folder
+
+    def read(self, schema: str | None = None) -> DataFrame:
+        """All committed rows. An empty log gives an empty DataFrame when a
+        schema (without the batch column) is given."""
+        paths = [self.data_path(c) for c in self.commits()]
+        if not paths:
+            if schema is None:
+                raise FileNotFoundError(f"changelog {self.path} has no committed batch")
+            return self.spark.createDataFrame([], f"{schema}, {BATCH_COL} bigint")
+        return self.spark.read.parquet(*paths)
+
+
 def latest_per_key(
     rows: DataFrame,
     value_cols,
@@ -142,3 +203,64 @@ def first_messages(topic: DataFrame, n: int = 5, order_col: str = "seq") -> Data
         "msg_key",
         "msg_value",
     )
+
+
+def _apply_topic(
+    spark: SparkSession,
+    messages: DataFrame,
+    unwrapped: DataFrame,
+    values,
+    table_path: str,
+    quarantine_path: str,
+    first_seen: str,
+    batch_id: int | None = None,
+) -> ServingTable:
+    table = ServingTable(spark, table_path, key="id", first_seen=first_seen)
+    done = table.position()
+    if done is not None:
+        messages = messages.where(F.col("seq") > F.lit(done))
+        unwrapped = unwrapped.where(F.col("seq") > F.lit(done))
+    top = messages.agg(F.max("seq").alias("p")).first()["p"]
+    if top is None:
+        return table
+    token = batch_id if batch_id is not None else int(top)
+    bad = unwrapped.where(~F.col("valid")).select("seq").join(messages, "seq")
+    Changelog(spark, quarantine_path).append(bad, token)
+    good = unwrapped.where("valid")
+    changes = latest_per_key(good, values, first_seen=first_seen)
+    table.upsert(changes, batch_id=token, position=int(top))
+    return table
+
+
+def apply_count_topic(
+    spark: SparkSession, messages: DataFrame, table_path: str, quarantine_path: str,
+    batch_id: int | None = None,
+) -> ServingTable:
+    """Upsert count-topic messages into the count serving table.
+
+    Columns: id, the seven payload fields (counts as int) and ``created_at``,
+    the broker time of the key's first valid message.
+    """
+    return _apply_topic(
+        spark, messages, unwrap_counts(messages), COUNT_VALUES,
+        table_path, quarantine_path, "created_at", batch_id,
+    )
+
+
+def apply_alert_topic(
+    spark: SparkSession, messages: DataFrame, table_path: str, quarantine_path: str,
+    batch_id: int | None = None,
+) -> ServingTable:
+    """Upsert alert-topic messages into the alert serving table, keyed by
+    district: it holds the latest alert of each district.
+
+    The percentage is stored as the serving table's ``decimal(5,2)``;
+    ``detected_at`` is the broker time of the key's first valid message.
+    """
+    unwrapped = unwrap_alerts(messages).withColumn(
+        "fbi_percentage", serving_percentage("fbi_percentage")
+    )
+    return _apply_topic(
+        spark, messages, unwrapped, ALERT_VALUES,
+        table_path, quarantine_path, "detected_at", batch_id,
+    )

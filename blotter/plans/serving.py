@@ -15,85 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.numbers import narrow_int, serving_percentage
-from blotter.operators import counts, envelope, serving
+from blotter.operators import counts, serving
+from blotter.operators.serving import ALERT_VALUES, COUNT_VALUES, apply_alert_topic, apply_count_topic
 from blotter.plans.common import enriched_incidents, start
 from blotter.session import join, new_workspace
 from blotter.sources import tables
 
-COUNT_VALUES = (
-    "year_month", "primary_description", "district",
-    "total_crimes", "arrest_count", "domestic_count", "fbi_index_count",
-)
-ALERT_VALUES = (
-    "window_start", "window_end", "district", "fbi_index_crimes", "total_crimes", "fbi_percentage",
-)
-
 # Labels of the two serving tables in monitoring output.
 COUNTS_LABEL = "Aggregates"
 ALERTS_LABEL = "Anomalies"
 
 
-def _apply_topic(
-    spark: SparkSession,
-    messages: DataFrame,
-    unwrapped: DataFrame,
-    values,
-    table_path: str,
-    quarantine_path: str,
-    first_seen: str,
-    batch_id: int | None = None,
-) -> serving.ServingTable:
-    table = serving.ServingTable(spark, table_path, key="id", first_seen=first_seen)
-    done = table.position()
-    if done is not None:
-        messages = messages.where(F.col("seq") > F.lit(done))
-        unwrapped = unwrapped.where(F.col("seq") > F.lit(done))
-    top = messages.agg(F.max("seq").alias("p")).first()["p"]
-    if top is None:
-        return table
-    token = batch_id if batch_id is not None else int(top)
-    bad = unwrapped.where(~F.col("valid")).select("seq").join(messages, "seq")
-    bad.write.mode("ignore").parquet(join(quarantine_path, f"batch={token}"))
-    good = unwrapped.where("valid")
-    changes = serving.latest_per_key(good, values, first_seen=first_seen)
-    table.upsert(changes, batch_id=token, position=int(top))
-    return table
-
-
-def apply_count_topic(
-    spark: SparkSession, messages: DataFrame, table_path: str, quarantine_path: str,
-    batch_id: int | None = None,
-) -> serving.ServingTable:
-    """Upsert count-topic messages into the count serving table.
-
-    Columns: id, the seven payload fields (counts as int) and ``created_at``,
-    the broker time of the key's first valid message.
-    """
-    return _apply_topic(
-        spark, messages, envelope.unwrap_counts(messages), COUNT_VALUES,
-        table_path, quarantine_path, "created_at", batch_id,
-    )
-
-
-def apply_alert_topic(
-    spark: SparkSession, messages: DataFrame, table_path: str, quarantine_path: str,
-    batch_id: int | None = None,
-) -> serving.ServingTable:
-    """Upsert alert-topic messages into the alert serving table, keyed by
-    district: it holds the latest alert of each district.
-
-    The percentage is stored as the serving table's ``decimal(5,2)``;
-    ``detected_at`` is the broker time of the key's first valid message.
-    """
-    unwrapped = envelope.unwrap_alerts(messages).withColumn(
-        "fbi_percentage", serving_percentage("fbi_percentage")
-    )
-    return _apply_topic(
-        spark, messages, unwrapped, ALERT_VALUES,
-        table_path, quarantine_path, "detected_at", batch_id,
-    )
-
-
 def _count_table(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = new_workspace(spark, "count-sink")
     table = apply_count_topic(
