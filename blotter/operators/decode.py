@@ -11,8 +11,9 @@ nor null. A message that passes but has no ``District`` (null or absent) is
 Text fields take a JSON number's text (``"District": 11`` gives ``"11"``);
 ``""`` stays ``""``. Missing booleans are false. There are no range checks.
 
-All of it is one projection: ``from_json`` with every field as text plus
-``json_object_keys`` for the field-name check, both evaluated in the JVM.
+Each payload is parsed once, by ``from_json`` with every field as text, and
+its field names are listed once by ``json_object_keys``; every check reads
+those columns. All of it runs in the JVM.
 """
 
 from __future__ import annotations
@@ -21,12 +22,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.envelope import is_json_number, json_kind
+from blotter.functions.once import with_columns_once
 from blotter.functions.text import (
     boolean_text_any_case,
     decimal_value,
     is_blank,
     is_boolean_text_any_case,
-    is_decimal_text,
 )
 from blotter.functions.time import parse_event_time
 
@@ -46,56 +47,63 @@ DECODED_COLUMNS = (
 )
 
 
-def _bad_bool(c: Column) -> Column:
-    return c.isNotNull() & ~is_boolean_text_any_case(c)
-
-
-def _bad_number(c: Column) -> Column:
-    return c.isNotNull() & ~is_decimal_text(c)
-
-
 def classify_messages(messages: DataFrame, value_col: str = "msg_value") -> DataFrame:
     """Decode every message and add ``status`` and ``reason``.
 
     Keeps the input columns and adds the typed incident columns
     (``id`` ... ``longitude``, ``event_time``) which are meaningful only for
-    accepted rows.
+    accepted rows. Each payload is parsed once: the parse and the checks built
+    on it are generated as columns (see :mod:`blotter.functions.once`).
     """
     v = F.col(value_col)
-    keys = F.json_object_keys(v)
-    j = F.from_json(v, _AS_TEXT)
+    parsed = with_columns_once(
+        messages, {"_j": F.from_json(v, _AS_TEXT), "_keys": F.json_object_keys(v)}
+    )
+    j = F.col("_j")
     allowed = F.array(*[F.lit(f) for f in INCIDENT_FIELDS])
-    event_time = parse_event_time(j["Date"])
+    checked = with_columns_once(parsed, {
+        "_event_time": parse_event_time(j["Date"]),
+        "_known": F.forall("_keys", lambda k: F.array_contains(allowed, k)),
+        "_arrest_ok": is_boolean_text_any_case(j["Arrest"]),
+        "_domestic_ok": is_boolean_text_any_case(j["Domestic"]),
+        "_lat": decimal_value(j["Latitude"]),
+        "_lon": decimal_value(j["Longitude"]),
+    })
+
+    def present_and_not(field: str, ok: str) -> Column:
+        return j[field].isNotNull() & ~F.coalesce(F.col(ok), F.lit(False))
+
     reason = (
         F.when(v.isNull(), F.lit("value is null"))
         .when(v == F.lit(""), F.lit("value is empty"))
-        .when(keys.isNull(), F.lit("value is not a JSON object"))
-        .when(~F.forall(keys, lambda k: F.array_contains(allowed, k)), F.lit("unknown field"))
+        .when(F.col("_keys").isNull(), F.lit("value is not a JSON object"))
+        .when(~F.col("_known"), F.lit("unknown field"))
         .when(j["Date"].isNull(), F.lit("Date is missing"))
-        .when(event_time.isNull(), F.lit("Date is not an exact UTC instant"))
-        .when(_bad_bool(j["Arrest"]), F.lit("Arrest is not a boolean"))
-        .when(_bad_bool(j["Domestic"]), F.lit("Domestic is not a boolean"))
-        .when(_bad_number(j["Latitude"]), F.lit("Latitude is not a number"))
-        .when(_bad_number(j["Longitude"]), F.lit("Longitude is not a number"))
+        .when(F.col("_event_time").isNull(), F.lit("Date is not an exact UTC instant"))
+        .when(present_and_not("Arrest", "_arrest_ok"), F.lit("Arrest is not a boolean"))
+        .when(present_and_not("Domestic", "_domestic_ok"), F.lit("Domestic is not a boolean"))
+        .when(j["Latitude"].isNotNull() & F.col("_lat").isNull(), F.lit("Latitude is not a number"))
+        .when(j["Longitude"].isNotNull() & F.col("_lon").isNull(), F.lit("Longitude is not a number"))
     )
+    no_district = j["District"].isNull()
     status = (
         F.when(reason.isNotNull(), F.lit(REJECTED))
-        .when(j["District"].isNull(), F.lit(DROPPED))
+        .when(no_district, F.lit(DROPPED))
         .otherwise(F.lit(ACCEPTED))
     )
-    return messages.select(
-        "*",
+    return checked.select(
+        *messages.columns,
         status.alias("status"),
-        F.coalesce(reason, F.when(j["District"].isNull(), F.lit("District is missing"))).alias("reason"),
+        F.coalesce(reason, F.when(no_district, F.lit("District is missing"))).alias("reason"),
         j["ID"].alias("id"),
-        event_time.alias("event_time"),
+        F.col("_event_time").alias("event_time"),
         j["IUCR"].alias("iucr"),
         boolean_text_any_case(j["Arrest"]).alias("arrest"),
         boolean_text_any_case(j["Domestic"]).alias("domestic"),
         j["District"].alias("district"),
         j["ComArea"].alias("com_area"),
-        decimal_value(j["Latitude"]).alias("latitude"),
-        decimal_value(j["Longitude"]).alias("longitude"),
+        F.col("_lat").alias("latitude"),
+        F.col("_lon").alias("longitude"),
     )
 
 
@@ -113,17 +121,21 @@ def rejects(messages: DataFrame) -> DataFrame:
     )
 
 
-def json_line_sendable(value_col: str = "msg_value") -> Column:
-    """Whether a JSON line of an incident file passes the export's checks.
+def json_lines_sent(lines: DataFrame, value_col: str = "msg_value") -> DataFrame:
+    """Whether each JSON line of an incident file passes the export's checks
+    (``seq``, ``sent``).
 
     Strict about JSON types, as a typed binder is: Arrest and Domestic must be
     booleans, Latitude and Longitude numbers (or null or absent), and no field
     outside the nine may appear. ID and Date must be present and not blank, and
-    coordinates that are present must lie in range.
+    coordinates that are present must lie in range. Each line is parsed once
+    into a variant; the checks navigate that binary value.
     """
-    v = F.try_parse_json(F.col(value_col))
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    keys = F.json_object_keys(F.col(value_col))
+    parsed = with_columns_once(lines, {
+        "_v": F.try_parse_json(F.col(value_col)),
+        "_keys": F.json_object_keys(F.col(value_col)),
+    })
+    v = F.col("_v")
     allowed = F.array(*[F.lit(f) for f in INCIDENT_FIELDS])
 
     def kind(field: str) -> Column:
@@ -144,8 +156,8 @@ def json_line_sendable(value_col: str = "msg_value") -> Column:
     lat = F.try_variant_get(v, "$.Latitude", "double")
     lon = F.try_variant_get(v, "$.Longitude", "double")
     ok = (
-        is_object
-        & F.forall(keys, lambda k: F.array_contains(allowed, k))
+        F.col("_keys").isNotNull()
+        & F.forall("_keys", lambda k: F.array_contains(allowed, k))
         & ~is_blank(text_of("ID"))
         & ~is_blank(text_of("Date"))
         & bool_ok("Arrest")
@@ -155,4 +167,4 @@ def json_line_sendable(value_col: str = "msg_value") -> Column:
         & (lat.isNull() | lat.between(-90.0, 90.0))
         & (lon.isNull() | lon.between(-180.0, 180.0))
     )
-    return F.coalesce(ok, F.lit(False))
+    return parsed.select("seq", F.coalesce(ok, F.lit(False)).alias("sent"))

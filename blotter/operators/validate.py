@@ -20,7 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.text import decimal_value, is_blank, is_csv_boolean, is_decimal_text
+from blotter.functions.once import with_columns_once
+from blotter.functions.text import decimal_value, is_blank, is_csv_boolean
 from blotter.sources.csv_export import eligible_file
 
 ACCEPTED = "accepted"
@@ -28,24 +29,36 @@ MALFORMED = "malformed"
 INVALID = "invalid"
 
 
-def _present_and_not(c: str, ok: Column) -> Column:
-    return F.col(c).isNotNull() & ~ok
+def _checked(rows: DataFrame) -> DataFrame:
+    """Rows plus the parsed coordinates and field checks, each evaluated once."""
+    return with_columns_once(rows, {
+        "_arrest_ok": is_csv_boolean("arrest"),
+        "_domestic_ok": is_csv_boolean("domestic"),
+        "_lat": decimal_value("latitude"),
+        "_lon": decimal_value("longitude"),
+        "_id_blank": is_blank("id"),
+        "_date_blank": is_blank("date"),
+    })
+
+
+def _present_and_not(c: str, ok: str) -> Column:
+    return F.col(c).isNotNull() & ~F.coalesce(F.col(ok), F.lit(False))
 
 
 def malformed_reason() -> Column:
     return (
-        F.when(_present_and_not("arrest", is_csv_boolean("arrest")), F.lit("arrest is not true/false"))
-        .when(_present_and_not("domestic", is_csv_boolean("domestic")), F.lit("domestic is not true/false"))
-        .when(_present_and_not("latitude", is_decimal_text("latitude")), F.lit("latitude is not a number"))
-        .when(_present_and_not("longitude", is_decimal_text("longitude")), F.lit("longitude is not a number"))
+        F.when(_present_and_not("arrest", "_arrest_ok"), F.lit("arrest is not true/false"))
+        .when(_present_and_not("domestic", "_domestic_ok"), F.lit("domestic is not true/false"))
+        .when(F.col("latitude").isNotNull() & F.col("_lat").isNull(), F.lit("latitude is not a number"))
+        .when(F.col("longitude").isNotNull() & F.col("_lon").isNull(), F.lit("longitude is not a number"))
     )
 
 
 def invalid_reason() -> Column:
-    lat, lon = decimal_value("latitude"), decimal_value("longitude")
+    lat, lon = F.col("_lat"), F.col("_lon")
     return (
-        F.when(is_blank("id"), F.lit("id is blank"))
-        .when(is_blank("date"), F.lit("date is blank"))
+        F.when(F.col("_id_blank"), F.lit("id is blank"))
+        .when(F.col("_date_blank"), F.lit("date is blank"))
         .when(lat.isNotNull() & ~lat.between(-90.0, 90.0), F.lit("latitude outside [-90, 90]"))
         .when(lon.isNotNull() & ~lon.between(-180.0, 180.0), F.lit("longitude outside [-180, 180]"))
     )
@@ -58,8 +71,9 @@ def eligible_rows(rows: DataFrame) -> DataFrame:
 def classify(rows: DataFrame) -> DataFrame:
     """Add ``status`` and ``reason`` (null when accepted) to eligible rows."""
     bad_shape, bad_value = malformed_reason(), invalid_reason()
+    checked = _checked(eligible_rows(rows))
     return (
-        eligible_rows(rows)
+        checked
         .withColumn(
             "status",
             F.when(bad_shape.isNotNull(), F.lit(MALFORMED))
@@ -67,6 +81,7 @@ def classify(rows: DataFrame) -> DataFrame:
             .otherwise(F.lit(ACCEPTED)),
         )
         .withColumn("reason", F.coalesce(bad_shape, bad_value))
+        .select(*rows.columns, "status", "reason")
     )
 
 

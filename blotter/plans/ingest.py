@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.time import month_label, parse_event_time
 from blotter.operators import audits, publish, validate
-from blotter.operators.decode import json_line_sendable
+from blotter.operators.decode import json_lines_sent
 from blotter.plans.common import start
 from blotter.session import join, new_workspace
 from blotter.sources import tables, topics
@@ -173,7 +173,7 @@ def incident_json_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = tables.incident_messages(spark, data_dir, ["seq", "msg_value"]).where(
         F.col("msg_value").isNotNull()
     )
-    return lines.select("seq", json_line_sendable("msg_value").alias("sent"))
+    return json_lines_sent(lines)
 
 
 def file_rows(spark: SparkSession, data_dir: str) -> DataFrame:
