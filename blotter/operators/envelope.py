@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions import envelope as env
 from blotter.functions.numbers import INT32_MAX, INT32_MIN
+from blotter.functions.once import with_columns_once
 from blotter.operators.counts import output_key
 
 
@@ -43,74 +44,86 @@ _ALERT_TEXT = ("window_start", "window_end", "district")
 _ALERT_INTS = ("fbi_index_crimes", "total_crimes")
 
 
-def count_payload(value_col: str):
-    """Validity and typed fields of a count-topic message value.
-
-    Valid: the value is JSON whose payload is an object holding the three texts
-    as strings and the four counts as integers within 32-bit range. The schema
-    part is not checked and extra payload fields are ignored. Returns
-    ``(valid, {field: column})``; fields are null when invalid.
-    """
-    p = env.payload_of(value_col)
+def _count_checks(p) -> F.Column:
     valid = p.isNotNull()
     for f in _COUNT_TEXT:
         valid = valid & env.is_json_string(p, f"$.{f}")
     for f in _COUNT_INTS:
         valid = valid & env.is_json_integer(p, f"$.{f}", INT32_MIN, INT32_MAX)
-    valid = F.coalesce(valid, F.lit(False))
-    fields = {f: F.when(valid, F.variant_get(p, f"$.{f}", "string")) for f in _COUNT_TEXT}
-    fields.update({f: F.when(valid, F.variant_get(p, f"$.{f}", "int")) for f in _COUNT_INTS})
-    return valid, fields
-
-
-def unwrap_counts(messages: DataFrame) -> DataFrame:
-    """One row per count-topic message with ``valid`` and the typed payload."""
-    valid, fields = count_payload("msg_value")
-    return messages.select(
-        "seq", valid.alias("valid"), F.col("msg_key").alias("id"),
-        *[c.alias(f) for f, c in fields.items()], "broker_time",
+    return F.coalesce(valid, F.lit(False))
+
+
+def _parse_counts(rows: DataFrame, value_col: str) -> DataFrame:
+    """Rows plus ``_valid`` and the typed count fields, parsing each value once."""
+    parsed = with_columns_once(rows, {"_p": env.payload_of(value_col)})
+    checked = with_columns_once(parsed, {"_valid": _count_checks(F.col("_p"))})
+    p, valid = F.col("_p"), F.col("_valid")
+    fields = [F.when(valid, F.variant_get(p, f"$.{f}", "string")).alias(f) for f in _COUNT_TEXT]
+    fields += [F.when(valid, F.variant_get(p, f"$.{f}", "int")).alias(f) for f in _COUNT_INTS]
+    return checked.select("*", *fields)
+
+
+def unwrap_counts(messages: DataFrame, keep_raw: bool = False) -> DataFrame:
+    """One row per count-topic message with ``valid`` and the typed payload.
+
+    Valid: the value is JSON whose payload is an object holding the three texts
+    as strings and the four counts as integers within 32-bit range. The schema
+    part is not checked and extra payload fields are ignored. With
+    ``keep_raw`` the message's own key and value are kept beside them.
+    """
+    parsed = _parse_counts(messages, "msg_value")
+    raw = [F.col("msg_key"), F.col("msg_value")] if keep_raw else []
+    return parsed.select(
+        "seq", F.col("_valid").alias("valid"), F.col("msg_key").alias("id"),
+        *_COUNT_TEXT, *_COUNT_INTS, "broker_time", *raw,
     )
 
 
 def round_trip_counts(counts: DataFrame) -> DataFrame:
     """Wrap each count row, read the message back and compare every field.
 
-    A single projection over the rows: no join, no shuffle.
+    Projections over the rows only: no join, no shuffle.
     """
     wrapped = counts.select(
-        "*",
+        *[F.col(c).alias(f"_orig_{c}") for c in ("window_start", *_COUNT_TEXT, *_COUNT_INTS)],
         output_key("year_month", "primary_description", "district").alias("_key"),
         env.wrap(env.COUNT_FIELDS).alias("_msg"),
     )
-    valid, fields = count_payload("_msg")
-    same = valid
+    back = _parse_counts(wrapped, "_msg")
+    same = F.col("_valid")
     for f in _COUNT_TEXT:
-        same = same & fields[f].eqNullSafe(F.col(f))
+        same = same & F.col(f).eqNullSafe(F.col(f"_orig_{f}"))
     for f in _COUNT_INTS:
-        same = same & fields[f].cast("bigint").eqNullSafe(F.col(f).cast("bigint"))
-    return wrapped.select(
-        "window_start", F.col("_key").alias("id"), valid.alias("valid"),
-        F.coalesce(same, F.lit(False)).alias("same"),
+        same = same & F.col(f).cast("bigint").eqNullSafe(F.col(f"_orig_{f}").cast("bigint"))
+    return back.select(
+        F.col("_orig_window_start").alias("window_start"), F.col("_key").alias("id"),
+        F.col("_valid").alias("valid"), F.coalesce(same, F.lit(False)).alias("same"),
     )
 
 
-def unwrap_alerts(messages: DataFrame) -> DataFrame:
-    """One row per message with ``valid`` and, when valid, the typed payload.
-
-    Valid: the key is not null and the payload holds the window bounds and
-    district as strings, both counts as integers and the percentage as a
-    number.
-    """
-    p = env.payload_of("msg_value")
+def _alert_checks(p) -> F.Column:
     valid = p.isNotNull() & F.col("msg_key").isNotNull()
     for f in _ALERT_TEXT:
         valid = valid & env.is_json_string(p, f"$.{f}")
     for f in _ALERT_INTS:
         valid = valid & env.is_json_integer(p, f"$.{f}")
-    valid = F.coalesce(valid & env.is_json_number(p, "$.fbi_percentage"), F.lit(False))
+    return F.coalesce(valid & env.is_json_number(p, "$.fbi_percentage"), F.lit(False))
+
+
+def unwrap_alerts(messages: DataFrame, keep_raw: bool = False) -> DataFrame:
+    """One row per alert-topic message with ``valid`` and the typed payload.
+
+    Valid: the key is not null and the payload holds the window bounds and
+    district as strings, both counts as integers and the percentage as a
+    number. Each value is parsed once.
+    """
+    parsed = with_columns_once(messages, {"_p": env.payload_of("msg_value")})
+    checked = with_columns_once(parsed, {"_valid": _alert_checks(F.col("_p"))})
+    p, valid = F.col("_p"), F.col("_valid")
     cols = [F.when(valid, F.variant_get(p, f"$.{f}", "string")).alias(f) for f in _ALERT_TEXT]
     cols += [F.when(valid, F.variant_get(p, f"$.{f}", "bigint")).alias(f) for f in _ALERT_INTS]
     cols.append(F.when(valid, F.variant_get(p, "$.fbi_percentage", "double")).alias("fbi_percentage"))
-    return messages.select(
-        "seq", valid.alias("valid"), F.col("msg_key").alias("id"), *cols, "broker_time"
+    raw = [F.col("msg_key"), F.col("msg_value")] if keep_raw else []
+    return checked.select(
+        "seq", valid.alias("valid"), F.col("msg_key").alias("id"), *cols, "broker_time", *raw
     )

@@ -224,7 +224,7 @@ def _apply_topic(
     if top is None:
         return table
     token = batch_id if batch_id is not None else int(top)
-    bad = unwrapped.where(~F.col("valid")).select("seq").join(messages, "seq")
+    bad = unwrapped.where(~F.col("valid")).select("seq", "msg_key", "msg_value", "broker_time")
     Changelog(spark, quarantine_path).append(bad, token)
     good = unwrapped.where("valid")
     changes = latest_per_key(good, values, first_seen=first_seen)
@@ -242,7 +242,7 @@ def apply_count_topic(
     the broker time of the key's first valid message.
     """
     return _apply_topic(
-        spark, messages, unwrap_counts(messages), COUNT_VALUES,
+        spark, messages, unwrap_counts(messages, keep_raw=True), COUNT_VALUES,
         table_path, quarantine_path, "created_at", batch_id,
     )
 
@@ -257,7 +257,7 @@ def apply_alert_topic(
     The percentage is stored as the serving table's ``decimal(5,2)``;
     ``detected_at`` is the broker time of the key's first valid message.
     """
-    unwrapped = unwrap_alerts(messages).withColumn(
+    unwrapped = unwrap_alerts(messages, keep_raw=True).withColumn(
         "fbi_percentage", serving_percentage("fbi_percentage")
     )
     return _apply_topic(

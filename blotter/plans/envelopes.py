@@ -13,6 +13,47 @@ from blotter.plans.common import enriched_incidents, start
 from blotter.sources import tables
 
 
+_INT = "json_type(v, '$.payload.{f}') IN ('UBIGINT', 'BIGINT')"
+_INT32 = _INT + " AND TRY_CAST(json_extract(v, '$.payload.{f}') AS BIGINT) BETWEEN -2147483648 AND 2147483647"
+_TEXT = "json_type(v, '$.payload.{f}') = 'VARCHAR'"
+_PAYLOAD = (
+    "CASE WHEN msg_value IS NOT NULL AND json_valid(msg_value) "
+    "AND json_type(msg_value, '$.payload') = 'OBJECT' THEN msg_value END AS v"
+)
+
+# Reference SQL (DuckDB): count-topic messages as typed rows with validity.
+UNWRAP_COUNT_ENVELOPES_SQL = (
+    "WITH m AS (SELECT seq, msg_key, msg_value, broker_time, " + _PAYLOAD + " FROM count_changes),\n"
+    "c AS (SELECT *, coalesce(" + " AND ".join(
+        [_TEXT.format(f=f) for f in ("year_month", "primary_description", "district")]
+        + [_INT32.format(f=f) for f in ("total_crimes", "arrest_count", "domestic_count", "fbi_index_count")]
+    ) + ", false) AS valid FROM m)\n"
+    "SELECT seq, valid, msg_key AS id,\n"
+    + "".join(f"  CASE WHEN valid THEN json_extract_string(v, '$.payload.{f}') END AS {f},\n"
+              for f in ("year_month", "primary_description", "district"))
+    + "".join(f"  CASE WHEN valid THEN CAST(json_extract(v, '$.payload.{f}') AS INTEGER) END AS {f},\n"
+              for f in ("total_crimes", "arrest_count", "domestic_count", "fbi_index_count"))
+    + "  broker_time FROM c"
+)
+
+# Reference SQL (DuckDB): alert-topic messages as typed rows with validity.
+UNWRAP_ALERT_ENVELOPES_SQL = (
+    "WITH m AS (SELECT seq, msg_key, msg_value, broker_time, " + _PAYLOAD + " FROM alert_changes),\n"
+    "c AS (SELECT *, coalesce(msg_key IS NOT NULL AND " + " AND ".join(
+        [_TEXT.format(f=f) for f in ("window_start", "window_end", "district")]
+        + [_INT.format(f=f) for f in ("fbi_index_crimes", "total_crimes")]
+        + ["json_type(v, '$.payload.fbi_percentage') IN ('UBIGINT', 'BIGINT', 'DOUBLE')"]
+    ) + ", false) AS valid FROM m)\n"
+    "SELECT seq, valid, msg_key AS id,\n"
+    + "".join(f"  CASE WHEN valid THEN json_extract_string(v, '$.payload.{f}') END AS {f},\n"
+              for f in ("window_start", "window_end", "district"))
+    + "".join(f"  CASE WHEN valid THEN CAST(json_extract(v, '$.payload.{f}') AS BIGINT) END AS {f},\n"
+              for f in ("fbi_index_crimes", "total_crimes"))
+    + "  CASE WHEN valid THEN CAST(json_extract(v, '$.payload.fbi_percentage') AS DOUBLE) END AS fbi_percentage,\n"
+    + "  broker_time FROM c"
+)
+
+
 def counts_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every 30-day category count as a count-topic message."""
     start(spark)

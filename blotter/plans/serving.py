@@ -18,6 +18,7 @@ from blotter.functions.numbers import narrow_int, serving_percentage
 from blotter.operators import counts, serving
 from blotter.operators.serving import ALERT_VALUES, COUNT_VALUES, apply_alert_topic, apply_count_topic
 from blotter.plans.common import enriched_incidents, start
+from blotter.plans.envelopes import UNWRAP_ALERT_ENVELOPES_SQL, UNWRAP_COUNT_ENVELOPES_SQL
 from blotter.session import join, new_workspace
 from blotter.sources import tables
 
@@ -26,6 +27,33 @@ COUNTS_LABEL = "Aggregates"
 ALERTS_LABEL = "Anomalies"
 
 
+# Reference SQL (DuckDB): the serving tables after applying each topic.
+COUNT_SINK_UPSERT_SQL = (
+    "WITH u AS (" + UNWRAP_COUNT_ENVELOPES_SQL + ")\n"
+    "SELECT id, " + ", ".join(f"arg_max({c}, seq) AS {c}" for c in COUNT_VALUES)
+    + ", arg_min(broker_time, seq) AS created_at FROM u WHERE valid GROUP BY id"
+)
+ALERT_SINK_UPSERT_SQL = (
+    "WITH u AS (" + UNWRAP_ALERT_ENVELOPES_SQL + ")\n"
+    "SELECT id, " + ", ".join(
+        f"arg_max({c}, seq) AS {c}" for c in ALERT_VALUES if c != "fbi_percentage")
+    + ", CAST(CAST(arg_max(fbi_percentage, seq) AS FLOAT) AS DECIMAL(5,2)) AS fbi_percentage"
+    + ", arg_min(broker_time, seq) AS detected_at FROM u WHERE valid GROUP BY id"
+)
+SERVING_ROW_COUNTS_SQL = (
+    "SELECT 'Aggregates' AS table_name, count(*) AS record_count FROM (" + COUNT_SINK_UPSERT_SQL + ")\n"
+    "UNION ALL SELECT 'Anomalies', count(*) FROM (" + ALERT_SINK_UPSERT_SQL + ")"
+)
+NEWEST_COUNTS_SQL = (
+    "SELECT *, row_number() OVER (ORDER BY created_at DESC, id)::INT AS rank FROM ("
+    + COUNT_SINK_UPSERT_SQL + ") ORDER BY created_at DESC, id LIMIT 5"
+)
+NEWEST_ALERTS_SQL = (
+    "SELECT *, row_number() OVER (ORDER BY detected_at DESC, id)::INT AS rank FROM ("
+    + ALERT_SINK_UPSERT_SQL + ") ORDER BY detected_at DESC, id LIMIT 5"
+)
+
+
 def _count_table(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = new_workspace(spark, "count-sink")
     table = apply_count_topic(
