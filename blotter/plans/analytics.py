@@ -14,6 +14,8 @@ from blotter.functions.text import csv_boolean
 from blotter.functions.time import parse_event_time
 from blotter.operators import audits, codes, counts, lateness, validate
 from blotter.plans.common import decoded_incidents, dimension, enriched_incidents, start
+from blotter.plans.codes import CODE_DIMENSION_SQL
+from blotter.plans.ingest import CLASSIFIED_ROWS_SQL
 from blotter.plans.topic import DECODE_INCIDENTS_SQL, ENRICH_INCIDENTS_SQL
 from blotter.sources import tables
 
@@ -58,6 +60,55 @@ STREAM_LATE_DROP_SQL = (
 )
 
 
+ALERT_THRESHOLD_SWEEP_SQL = (
+    "WITH e AS (" + ENRICH_INCIDENTS_SQL + "),\n"
+    "d AS (SELECT * FROM (VALUES (7), (14), (30)) t(days)),\n"
+    "t AS (SELECT * FROM (VALUES (50.0), (55.0), (60.0), (65.0), (70.0), (75.0), (80.0), (85.0), (90.0), (95.0)) t(threshold)),\n"
+    "s AS (SELECT d.days, time_bucket(to_days(d.days), e.event_time, TIMESTAMP '1970-01-01') AS ws, e.district,\n"
+    "  (count(*) FILTER (WHERE is_index))::DOUBLE / count(*)::DOUBLE * 100.0 AS pct\n"
+    "  FROM e CROSS JOIN d GROUP BY ALL)\n"
+    "SELECT d.days::INT AS days, t.threshold::DOUBLE AS threshold,\n"
+    "  (SELECT count(*) FROM s WHERE s.days = d.days AND s.pct > t.threshold) AS alerts,\n"
+    "  (SELECT count(DISTINCT district) FROM s WHERE s.days = d.days AND s.pct > t.threshold) AS districts\n"
+    "FROM d CROSS JOIN t"
+)
+DISTRICT_ALERT_FREQUENCY_SQL = (
+    "WITH s AS (" + DISTRICT_INDEX_SHARE_SQL + ")\n"
+    "SELECT district, count(*) AS active_windows, count(*) FILTER (WHERE fbi_percentage > 60) AS alert_windows,\n"
+    "  min(window_start) FILTER (WHERE fbi_percentage > 60) AS first_alert,\n"
+    "  max(window_start) FILTER (WHERE fbi_percentage > 60) AS last_alert FROM s GROUP BY district"
+)
+COUNT_KEY_COLLISIONS_SQL = (
+    "WITH w AS (" + WINDOW_CATEGORY_COUNTS_SQL + ")\n"
+    "SELECT concat_ws('_', year_month, primary_description, district) AS id, count(*) AS windows,\n"
+    "  min(window_start) AS first_window, max(window_start) AS last_window FROM w GROUP BY 1 HAVING count(*) > 1"
+)
+LATE_ROWS_BY_WINDOW_SQL = (
+    "WITH e AS (" + ENRICH_INCIDENTS_SQL + "),\n"
+    "t AS (SELECT *, max(event_time) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS stream_time,\n"
+    "  time_bucket(INTERVAL '7 days', event_time, TIMESTAMP '1970-01-01') AS window_start FROM e),\n"
+    "f AS (SELECT *, coalesce(window_start + INTERVAL '7 days' <= stream_time - INTERVAL '1 day', false) AS late FROM t)\n"
+    "SELECT window_start, district, count(*) AS rows, count(*) FILTER (WHERE late) AS late,\n"
+    "  max(CASE WHEN late THEN floor(epoch_us(stream_time - event_time) / 1000000) END)::BIGINT AS max_delay\n"
+    "FROM f GROUP BY window_start, district"
+)
+FILE_CATEGORY_COUNTS_SQL = (
+    "WITH c AS (" + CLASSIFIED_ROWS_SQL + "), dim AS (" + CODE_DIMENSION_SQL + "),\n"
+    "a AS (SELECT seq, CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\\.[0-9]{3}Z')\n"
+    "       THEN try_strptime(date, '%Y-%m-%dT%H:%M:%S.%gZ') END AS event_time,\n"
+    "  coalesce(iucr, '') AS iucr, arrest IN ('true','True','TRUE') AS arrest, domestic IN ('true','True','TRUE') AS domestic,\n"
+    "  coalesce(district, '') AS district FROM c WHERE status = 'accepted'),\n"
+    "e AS (SELECT a.*, coalesce(dim.primary_description, 'UNKNOWN') AS primary_description, coalesce(dim.is_index, false) AS is_index\n"
+    "  FROM a LEFT JOIN dim ON a.iucr = dim.code WHERE a.event_time IS NOT NULL),\n"
+    "w AS (SELECT *, time_bucket(INTERVAL '30 days', event_time, TIMESTAMP '1970-01-01') AS window_start FROM e)\n"
+    "SELECT window_start, window_start + INTERVAL '30 days' AS window_end,\n"
+    "  strftime(arg_min(event_time, seq), '%Y-%m') AS year_month, primary_description, district,\n"
+    "  count(*) AS total_crimes, count(*) FILTER (WHERE arrest) AS arrest_count,\n"
+    "  count(*) FILTER (WHERE domestic) AS domestic_count, count(*) FILTER (WHERE is_index) AS fbi_index_count\n"
+    "FROM w GROUP BY window_start, primary_description, district"
+)
+
+
 SWEEP_DAYS = (7, 14, 30)
 SWEEP_THRESHOLDS = (50, 55, 60, 65, 70, 75, 80, 85, 90, 95)
 

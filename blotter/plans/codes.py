@@ -41,6 +41,15 @@ CODE_DIMENSION_SIZE_SQL = (
 )
 
 
+CODE_FLAG_QUOTE_AUDIT_SQL = (
+    "WITH dim AS (" + CODE_DIMENSION_SQL + "),\n"
+    "p AS (SELECT code, is_index, string_split(secondary_description, ',') AS parts FROM dim\n"
+    "      WHERE contains(secondary_description, ','))\n"
+    "SELECT code, is_index, coalesce(regexp_replace(CASE WHEN len(parts) > 2 THEN parts[2] ELSE parts[2] || '\"' END,\n"
+    "  '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') = 'I', false) AS naive_index FROM p"
+)
+
+
 def code_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per padded code with category, detail, flag and winning line."""
     start(spark)

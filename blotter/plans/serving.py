@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from blotter.functions.numbers import narrow_int, serving_percentage
 from blotter.operators import counts, serving
 from blotter.operators.serving import ALERT_VALUES, COUNT_VALUES, apply_alert_topic, apply_count_topic
+from blotter.plans.analytics import DISTRICT_ALERTS_SQL
 from blotter.plans.common import enriched_incidents, start
 from blotter.plans.envelopes import UNWRAP_ALERT_ENVELOPES_SQL, UNWRAP_COUNT_ENVELOPES_SQL
 from blotter.session import join, new_workspace
@@ -54,6 +55,13 @@ NEWEST_ALERTS_SQL = (
 )
 
 
+ALERT_HISTORY_BY_WINDOW_SQL = (
+    "WITH a AS (" + DISTRICT_ALERTS_SQL + ")\n"
+    "SELECT concat_ws('_', district, window_start) AS id, window_start, window_end, district, fbi_index_crimes,\n"
+    "  total_crimes, CAST(CAST(fbi_percentage AS FLOAT) AS DECIMAL(5,2)) AS fbi_percentage FROM a"
+)
+
+
 def _count_table(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = new_workspace(spark, "count-sink")
     table = apply_count_topic(
