@@ -41,19 +41,22 @@ def duplicate_ids(accepted_rows: DataFrame) -> DataFrame:
 def redeliveries(accepted_messages: DataFrame) -> DataFrame:
     """Accepted messages whose exact value an earlier accepted message had.
 
-    The first ``seq`` of every repeated value comes from an aggregate; the
-    join back is keyed by the value text. A value repeated extremely often is
-    a skewed join key, which adaptive execution splits (skew join).
+    Hash first, text second: a 64-bit hash of every value is counted (a
+    partial aggregate of 8-byte keys, skew-proof), and only rows whose hash
+    occurs more than once go on with their full text. Among those, the first
+    ``seq`` of each exact value comes from an aggregate and is joined back on
+    the text, so hash collisions never pair different values. A value repeated
+    very often is a skewed join key; adaptive execution broadcasts the small
+    side or splits the skewed partition.
+
+    Reads its input twice; pass a staged table rather than a parse.
     """
-    firsts = (
-        accepted_messages.groupBy("msg_value")
-        .agg(F.min("seq").alias("first_seq"), F.count("*").alias("_n"))
-        .where(F.col("_n") > 1)
-        .drop("_n")
-    )
+    hashed = accepted_messages.select("seq", "msg_value", F.xxhash64("msg_value").alias("_h"))
+    repeated = hashed.groupBy("_h").agg(F.count("*").alias("_n")).where(F.col("_n") > 1).select("_h")
+    candidates = hashed.join(repeated, "_h", "left_semi")
+    firsts = candidates.groupBy("msg_value").agg(F.min("seq").alias("first_seq"))
     return (
-        accepted_messages.select("seq", "msg_value")
-        .join(firsts, "msg_value")
+        candidates.join(firsts, "msg_value")
         .where(F.col("seq") > F.col("first_seq"))
         .select("seq", "first_seq", (F.col("seq") - F.col("first_seq")).alias("gap"))
     )
@@ -103,12 +106,13 @@ def alert_frequency(share: DataFrame, threshold: float = ALERT_THRESHOLD) -> Dat
 def threshold_sweep(enriched: DataFrame, days_options, thresholds) -> DataFrame:
     """Alerts and alerting districts for every (days, threshold) pair.
 
-    One scan and one shuffle for all window lengths: each row is repeated once
-    per window length, its window start computed by arithmetic, and a single
-    aggregate (partial in every task) builds all share tables at once. The
-    thresholds are conditional counts over those small tables, so no pair of
-    rows is ever formed. A district alerts at a threshold exactly when its
-    largest share is above it. Pairs without alerts report zeros.
+    One scan and a chain of aggregates for all window lengths and thresholds:
+    each row is repeated once per window length with its window start computed
+    by arithmetic; one aggregate builds every share; a second, per window
+    length and district, counts the alerting windows at each threshold and
+    keeps the largest share (a district alerts at a threshold exactly when its
+    largest share is above it); a third sums per window length. No pair of
+    rows is ever formed. Pairs without alerts report zeros.
     """
     spark = enriched.sparkSession
     days_list = [int(d) for d in days_options]
@@ -123,16 +127,17 @@ def threshold_sweep(enriched: DataFrame, days_options, thresholds) -> DataFrame:
         .agg(F.count_if("is_index").alias("_idx"), F.count("*").alias("_total"))
         .select("days", "district", index_share("_idx", "_total").alias("_pct"))
     )
-    alerts = share.groupBy("days").agg(
-        *[F.count_if(F.col("_pct") > F.lit(t)).alias(f"a{i}") for i, t in enumerate(levels)]
+    per_district = share.groupBy("days", "district").agg(
+        F.max("_pct").alias("_top"),
+        *[F.count_if(F.col("_pct") > F.lit(t)).alias(f"a{i}") for i, t in enumerate(levels)],
     )
-    districts = (
-        share.groupBy("days", "district").agg(F.max("_pct").alias("_top"))
-        .groupBy("days")
-        .agg(*[F.count_if(F.col("_top") > F.lit(t)).alias(f"d{i}") for i, t in enumerate(levels)])
+    per_days = per_district.groupBy("days").agg(
+        *[F.sum(f"a{i}").alias(f"a{i}") for i in range(len(levels))],
+        *[F.count_if(F.col("_top") > F.lit(t)).alias(f"d{i}") for i, t in enumerate(levels)],
     )
-    grid = spark.createDataFrame([(d,) for d in days_list], "days int")
-    wide = grid.join(alerts, "days", "left").join(districts, "days", "left")
+    grid = spark.range(1).select(F.explode(F.array(*[F.lit(d) for d in days_list])).alias("days"))
+    # The grid has one row per window length, a size known before running.
+    wide = F.broadcast(grid).join(per_days, "days", "left")
     pairs = ", ".join(f"{t}D, `a{i}`, `d{i}`" for i, t in enumerate(levels))
     return wide.selectExpr(
         "days", f"stack({len(levels)}, {pairs}) as (threshold, alerts, districts)"

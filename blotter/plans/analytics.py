@@ -17,6 +17,7 @@ from blotter.plans.common import decoded_incidents, dimension, enriched_incident
 from blotter.plans.codes import CODE_DIMENSION_SQL
 from blotter.plans.ingest import CLASSIFIED_ROWS_SQL
 from blotter.plans.topic import DECODE_INCIDENTS_SQL, ENRICH_INCIDENTS_SQL
+from blotter.session import stage
 from blotter.sources import tables
 
 # Reference SQL (DuckDB) for the counting jobs, over enriched incidents.
@@ -165,13 +166,15 @@ def count_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_drop(spark: SparkSession, data_dir: str, days: int = counts.ALERT_DAYS) -> DataFrame:
     """Decoded incidents that the one-day grace rule drops as late."""
     start(spark)
-    return lateness.late_rows(decoded_incidents(spark, data_dir), days)
+    decoded = stage(decoded_incidents(spark, data_dir).select("seq", "event_time", "district"), "late-drop")
+    return lateness.late_rows(decoded, days)
 
 
 def late_rows_by_window(spark: SparkSession, data_dir: str, days: int = counts.ALERT_DAYS) -> DataFrame:
     """Per weekly window and district: rows, late rows and the largest delay."""
     start(spark)
-    return lateness.late_rows_by_window(enriched_incidents(spark, data_dir), days)
+    enriched = stage(enriched_incidents(spark, data_dir).select("seq", "event_time", "district"), "late-rows")
+    return lateness.late_rows_by_window(enriched, days)
 
 
 def file_category_counts(spark: SparkSession, data_dir: str, days: int = counts.COUNT_DAYS) -> DataFrame:

@@ -61,6 +61,20 @@ def new_workspace(spark: SparkSession, label: str) -> str:
     return join(checkpoint_root(spark), "blotter", f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+def stage(df, label: str):
+    """Write ``df`` to a fresh table in the workspace and read it back.
+
+    Used where a job needs two passes over rows that are expensive to compute
+    (a parsed topic): the rows are computed once, and the lineage is cut at a
+    table every executor can read, so a lost executor does not force the
+    parse to run again.
+    """
+    spark = df.sparkSession
+    path = new_workspace(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def join(base: str, *parts: str) -> str:
     out = base.rstrip("/")
     for p in parts:
