@@ -137,7 +137,7 @@ def threshold_sweep(enriched: DataFrame, days_options, thresholds) -> DataFrame:
     )
     grid = spark.range(1).select(F.explode(F.array(*[F.lit(d) for d in days_list])).alias("days"))
     # The grid has one row per window length, a size known before running.
-    wide = F.broadcast(grid).join(per_days, "days", "left")
+    wide = per_days.join(F.broadcast(grid), "days", "right")
     pairs = ", ".join(f"{t}D, `a{i}`, `d{i}`" for i, t in enumerate(levels))
     return wide.selectExpr(
         "days", f"stack({len(levels)}, {pairs}) as (threshold, alerts, districts)"
