@@ -135,9 +135,19 @@ def threshold_sweep(enriched: DataFrame, days_options, thresholds) -> DataFrame:
         *[F.sum(f"a{i}").alias(f"a{i}") for i in range(len(levels))],
         *[F.count_if(F.col("_top") > F.lit(t)).alias(f"d{i}") for i, t in enumerate(levels)],
     )
-    grid = spark.range(1).select(F.explode(F.array(*[F.lit(d) for d in days_list])).alias("days"))
-    # The grid has one row per window length, a size known before running.
-    wide = per_days.join(F.broadcast(grid), "days", "right")
+    # A zero row per window length, so lengths without any alert still report.
+    zeros = spark.range(1).select(
+        F.explode(F.array(*[F.lit(d) for d in days_list])).alias("days"),
+        *[F.lit(0).cast("bigint").alias(f"a{i}") for i in range(len(levels))],
+        *[F.lit(0).cast("bigint").alias(f"d{i}") for i in range(len(levels))],
+    )
+    wide = per_days.select(
+        "days", *[F.col(f"a{i}").cast("bigint") for i in range(len(levels))],
+        *[F.col(f"d{i}").cast("bigint") for i in range(len(levels))],
+    ).unionByName(zeros).groupBy("days").agg(
+        *[F.sum(f"a{i}").alias(f"a{i}") for i in range(len(levels))],
+        *[F.sum(f"d{i}").alias(f"d{i}") for i in range(len(levels))],
+    )
     pairs = ", ".join(f"{t}D, `a{i}`, `d{i}`" for i, t in enumerate(levels))
     return wide.selectExpr(
         "days", f"stack({len(levels)}, {pairs}) as (threshold, alerts, districts)"
