@@ -79,6 +79,29 @@ DUPLICATE_INCIDENT_IDS_SQL = (
     "  min(seq) AS first_seq, max(seq) AS last_seq FROM a GROUP BY id HAVING count(*) > 1"
 )
 
+REJECTED_INCIDENTS_SQL = (
+    "WITH c AS (" + CLASSIFIED_ROWS_SQL + ")\n"
+    "SELECT seq, file_name, line_no, id, date, iucr, arrest, domestic, district, com_area, latitude, longitude, status\n"
+    "FROM c WHERE status <> 'accepted'"
+)
+_KIND = "json_type(msg_value, '$.{f}')"
+INCIDENT_JSON_FILE_INGEST_SQL = (
+    "WITH l AS (SELECT seq, msg_value,\n"
+    "  CASE WHEN json_valid(msg_value) THEN json_type(msg_value) = 'OBJECT' ELSE false END AS obj\n"
+    "  FROM incident_messages WHERE msg_value IS NOT NULL),\n"
+    "o AS (SELECT seq, CASE WHEN obj THEN msg_value END AS msg_value FROM l)\n"
+    "SELECT seq, coalesce(msg_value IS NOT NULL\n"
+    "  AND len(list_filter(json_keys(msg_value), lambda k: NOT list_contains(\n"
+    "    ['ID','Date','IUCR','Arrest','Domestic','District','ComArea','Latitude','Longitude'], k))) = 0\n"
+    "  AND regexp_replace(coalesce(json_extract_string(msg_value, '$.ID'), ''), '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') <> ''\n"
+    "  AND regexp_replace(coalesce(json_extract_string(msg_value, '$.Date'), ''), '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') <> ''\n"
+    + "".join(f"  AND coalesce({_KIND.format(f=f)}, 'NULL') IN ('NULL', 'BOOLEAN')\n" for f in ("Arrest", "Domestic"))
+    + "".join(f"  AND coalesce({_KIND.format(f=f)}, 'NULL') IN ('NULL', 'UBIGINT', 'BIGINT', 'DOUBLE')\n"
+              for f in ("Latitude", "Longitude"))
+    + "  AND coalesce(TRY_CAST(json_extract(msg_value, '$.Latitude') AS DOUBLE) BETWEEN -90 AND 90, true)\n"
+    "  AND coalesce(TRY_CAST(json_extract(msg_value, '$.Longitude') AS DOUBLE) BETWEEN -180 AND 180, true)\n"
+    "  , false) AS sent FROM o"
+)
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.incident_rows(spark, data_dir)
