@@ -8,12 +8,12 @@ repetition before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.numbers import index_share
 from blotter.functions.text import normalise_code
-from blotter.functions.time import DAY_MICROS
+from blotter.functions.time import DAY_MICROS, month_label
 from blotter.operators.codes import bounded_broadcast
 from blotter.operators.counts import ALERT_THRESHOLD, output_key
 
@@ -157,3 +157,37 @@ def threshold_sweep(enriched: DataFrame, days_options, thresholds) -> DataFrame:
         F.coalesce("alerts", F.lit(0)).cast("bigint").alias("alerts"),
         F.coalesce("districts", F.lit(0)).cast("bigint").alias("districts"),
     )
+
+
+def category_mix(monthly: DataFrame) -> DataFrame:
+    """Each category's share of its district's incidents in a month.
+
+    Works on calendar-month counts, so the window function partitions by
+    (month, district) over at most one row per category: tiny partitions
+    whatever the size or skew of the feed.
+    """
+    district_month = Window.partitionBy("year_month", "district")
+    total = F.sum("total_crimes").over(district_month)
+    return monthly.select(
+        "year_month", "district", "primary_description", "total_crimes",
+        total.alias("district_total"),
+        (F.col("total_crimes").cast("double") / total.cast("double") * F.lit(100.0)).alias("category_percentage"),
+        F.rank().over(district_month.orderBy(F.col("total_crimes").desc())).alias("category_rank"),
+    )
+
+
+def share_trend(enriched: DataFrame) -> DataFrame:
+    """Index share per district and calendar month, with the change from the
+    district's previous month that has incidents.
+
+    One aggregate to months, then a window per district over its months
+    (a few hundred rows per district at most).
+    """
+    months = enriched.groupBy(month_label("event_time").alias("year_month"), "district").agg(
+        F.count_if("is_index").alias("fbi_index_crimes"), F.count("*").alias("total_crimes")
+    ).withColumn("fbi_percentage", index_share("fbi_index_crimes", "total_crimes"))
+    previous = F.lag("fbi_percentage").over(Window.partitionBy("district").orderBy("year_month"))
+    return months.select(
+        "district", "year_month", "fbi_index_crimes", "total_crimes", "fbi_percentage",
+        (F.col("fbi_percentage") - previous).alias("change_from_previous"),
+    )

@@ -110,6 +110,22 @@ FILE_CATEGORY_COUNTS_SQL = (
 )
 
 
+CATEGORY_MIX_BY_DISTRICT_SQL = (
+    "WITH m AS (" + MONTHLY_CATEGORY_COUNTS_SQL + ")\n"
+    "SELECT year_month, district, primary_description, total_crimes,\n"
+    "  sum(total_crimes) OVER (PARTITION BY year_month, district) AS district_total,\n"
+    "  total_crimes::DOUBLE / (sum(total_crimes) OVER (PARTITION BY year_month, district))::DOUBLE * 100.0 AS category_percentage,\n"
+    "  rank() OVER (PARTITION BY year_month, district ORDER BY total_crimes DESC)::INT AS category_rank FROM m"
+)
+DISTRICT_SHARE_TREND_SQL = (
+    "WITH e AS (" + ENRICH_INCIDENTS_SQL + "),\n"
+    "m AS (SELECT district, strftime(event_time, '%Y-%m') AS year_month, count(*) FILTER (WHERE is_index) AS fbi_index_crimes,\n"
+    "  count(*) AS total_crimes, (count(*) FILTER (WHERE is_index))::DOUBLE / count(*)::DOUBLE * 100.0 AS fbi_percentage\n"
+    "  FROM e GROUP BY ALL)\n"
+    "SELECT *, fbi_percentage - lag(fbi_percentage) OVER (PARTITION BY district ORDER BY year_month) AS change_from_previous FROM m"
+)
+
+
 SWEEP_DAYS = (7, 14, 30)
 SWEEP_THRESHOLDS = (50, 55, 60, 65, 70, 75, 80, 85, 90, 95)
 
@@ -191,3 +207,15 @@ def file_category_counts(spark: SparkSession, data_dir: str, days: int = counts.
     ).where(F.col("event_time").isNotNull())
     enriched = codes.enrich(incidents, dimension(spark, data_dir))
     return counts.window_category_counts(enriched, days)
+
+
+def category_mix_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each offence category's share of its district's incidents per month."""
+    start(spark)
+    return audits.category_mix(counts.monthly_category_counts(enriched_incidents(spark, data_dir)))
+
+
+def district_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly index share per district and its change from the previous month."""
+    start(spark)
+    return audits.share_trend(enriched_incidents(spark, data_dir))
