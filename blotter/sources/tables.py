@@ -48,10 +48,24 @@ def table_path(data_dir: str, name: str) -> str:
     return join(data_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, columns=None) -> DataFrame:
-    """Read one table; a missing table fails here, at the start of the job."""
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, columns=None, spread: bool = False
+) -> DataFrame:
+    """Read one table; a missing table fails here, at the start of the job.
+
+    With ``spread``, a table whose scan yields fewer splits than the session
+    has cores is spread round-robin over the cores. Parquet splits at row
+    groups, so a file written as one large row group would otherwise be read
+    and parsed by a single task. A table with enough splits (any large one)
+    is returned as it is.
+    """
     df = spark.read.parquet(table_path(data_dir, name))
-    return df.select(*columns) if columns else df
+    df = df.select(*columns) if columns else df
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def offence_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,19 +77,20 @@ def offence_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incident_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(
-        spark, data_dir, INCIDENT_ROWS, ["seq", "file_name", "line_no", *RAW_ROW_FIELDS]
+        spark, data_dir, INCIDENT_ROWS, ["seq", "file_name", "line_no", *RAW_ROW_FIELDS], spread=True
     )
 
 
 def incident_messages(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
     return read_table(
-        spark, data_dir, INCIDENT_MESSAGES, columns or ["seq", "msg_key", "msg_value", "broker_time"]
+        spark, data_dir, INCIDENT_MESSAGES, columns or ["seq", "msg_key", "msg_value", "broker_time"],
+        spread=True,
     )
 
 
 def count_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, COUNT_CHANGES, ["seq", "msg_key", "msg_value", "broker_time"])
+    return read_table(spark, data_dir, COUNT_CHANGES, ["seq", "msg_key", "msg_value", "broker_time"], spread=True)
 
 
 def alert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, ALERT_CHANGES, ["seq", "msg_key", "msg_value", "broker_time"])
+    return read_table(spark, data_dir, ALERT_CHANGES, ["seq", "msg_key", "msg_value", "broker_time"], spread=True)
