@@ -44,12 +44,28 @@ ALERT_VALUES = (
 BATCH_COL = "_batch"
 
 
+COUNT_TABLE_SCHEMA = (
+    "id string, year_month string, primary_description string, district string, total_crimes int, "
+    "arrest_count int, domestic_count int, fbi_index_count int, created_at timestamp"
+)
+ALERT_TABLE_SCHEMA = (
+    "id string, window_start string, window_end string, district string, fbi_index_crimes bigint, "
+    "total_crimes bigint, fbi_percentage decimal(5,2), detected_at timestamp"
+)
+
+
 class ServingTable:
-    def __init__(self, spark: SparkSession, path: str, key: str = "id", first_seen: str = "created_at"):
+    def __init__(
+        self, spark: SparkSession, path: str, key: str = "id", first_seen: str | None = "created_at",
+        schema: str | None = None,
+    ):
+        """``schema`` (DDL) lets a table that has no committed version yet
+        read as empty instead of failing."""
         self.spark = spark
         self.path = path
         self.key = key
         self.first_seen = first_seen
+        self.schema = schema
         self._fs = HadoopFS(spark, path)
         self._log = join(path, "_commits")
 
@@ -66,6 +82,8 @@ class ServingTable:
     def read(self) -> DataFrame:
         commit = self.latest_commit()
         if commit is None:
+            if self.schema is not None:
+                return self.spark.createDataFrame([], self.schema)
             raise FileNotFoundError(f"serving table {self.path} has no committed version")
         return self.spark.read.parquet(join(self.path, "data", commit["data"]))
 
@@ -214,8 +232,9 @@ def _apply_topic(
     quarantine_path: str,
     first_seen: str,
     batch_id: int | None = None,
+    schema: str | None = None,
 ) -> ServingTable:
-    table = ServingTable(spark, table_path, key="id", first_seen=first_seen)
+    table = ServingTable(spark, table_path, key="id", first_seen=first_seen, schema=schema)
     done = table.position()
     if done is not None:
         messages = messages.where(F.col("seq") > F.lit(done))
@@ -243,7 +262,7 @@ def apply_count_topic(
     """
     return _apply_topic(
         spark, messages, unwrap_counts(messages, keep_raw=True), COUNT_VALUES,
-        table_path, quarantine_path, "created_at", batch_id,
+        table_path, quarantine_path, "created_at", batch_id, COUNT_TABLE_SCHEMA,
     )
 
 
@@ -262,5 +281,5 @@ def apply_alert_topic(
     )
     return _apply_topic(
         spark, messages, unwrapped, ALERT_VALUES,
-        table_path, quarantine_path, "detected_at", batch_id,
+        table_path, quarantine_path, "detected_at", batch_id, ALERT_TABLE_SCHEMA,
     )

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from blotter.functions.time import gap_to_month_end, month_label
 from blotter.operators import codes, counts, decode
 from blotter.operators.counts import output_key
+from blotter.session import use_utc
 
 EARLY = "early"
 FINAL = "final"
@@ -38,7 +39,9 @@ def output_mode(mode: str) -> str:
 
 def enriched_stream(messages: DataFrame, dimension: DataFrame, pad_codes: bool = False) -> DataFrame:
     """Decode the incident topic and look up the codes (a stream-static join
-    with the broadcast dimension)."""
+    with the broadcast dimension). Pins the session to UTC first, since the
+    month labels and window texts built on this stream are UTC."""
+    use_utc(messages.sparkSession)
     return codes.enrich(decode.decode(messages), dimension, pad_codes=pad_codes)
 
 

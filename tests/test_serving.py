@@ -97,3 +97,16 @@ def test_first_messages_keep_nulls(spark):
     rows = serving.first_messages(topic).collect()
     assert [(r["rank"], r["seq"]) for r in rows] == [(1, 1), (2, 2), (3, 3), (4, 4), (5, 5)]
     assert rows[4]["msg_key"] is None and rows[4]["msg_value"] is None
+
+
+def test_sink_of_only_invalid_messages_is_empty(spark, scratch):
+    msgs = _batch(spark, [(1, "k", "{truncated", _t(1)), (2, None, None, _t(2))])
+    table = serving.apply_count_topic(spark, msgs, join(scratch, "t"), join(scratch, "q"))
+    assert table.read().count() == 0
+    assert table.read().columns[-1] == "created_at"
+    assert Changelog(spark, join(scratch, "q")).read().count() == 2
+
+
+def test_unwritten_table_reads_empty_with_schema(spark, scratch):
+    table = serving.ServingTable(spark, join(scratch, "none"), schema=serving.ALERT_TABLE_SCHEMA)
+    assert table.read().count() == 0 and "detected_at" in table.read().columns
