@@ -20,7 +20,7 @@ from blotter.plans.topic import DECODE_INCIDENTS_SQL, ENRICH_INCIDENTS_SQL
 from blotter.session import stage
 from blotter.sources import tables
 
-# Reference SQL (DuckDB) for the counting jobs, over enriched incidents.
+# Oracle SQL (DuckDB) for the counting jobs, over enriched incidents.
 WINDOW_CATEGORY_COUNTS_SQL = (
     "WITH e AS (" + ENRICH_INCIDENTS_SQL + "),\n"
     "w AS (SELECT *, time_bucket(INTERVAL '30 days', event_time, TIMESTAMP '1970-01-01') AS window_start FROM e)\n"

@@ -8,7 +8,7 @@ from blotter.operators import codes
 from blotter.plans.common import start
 from blotter.sources import tables
 
-# Reference SQL (DuckDB) for the code dimension over the offence_codes table.
+# Oracle SQL (DuckDB) for the code dimension over the offence_codes table.
 CODE_DIMENSION_SQL = r"""
 WITH kept AS (
   SELECT line_no,

@@ -21,7 +21,7 @@ _PAYLOAD = (
     "AND json_type(msg_value, '$.payload') = 'OBJECT' THEN msg_value END AS v"
 )
 
-# Reference SQL (DuckDB): count-topic messages as typed rows with validity.
+# Oracle SQL (DuckDB): count-topic messages as typed rows with validity.
 UNWRAP_COUNT_ENVELOPES_SQL = (
     "WITH m AS (SELECT seq, msg_key, msg_value, broker_time, " + _PAYLOAD + " FROM count_changes),\n"
     "c AS (SELECT *, coalesce(" + " AND ".join(
@@ -36,7 +36,7 @@ UNWRAP_COUNT_ENVELOPES_SQL = (
     + "  broker_time FROM c"
 )
 
-# Reference SQL (DuckDB): alert-topic messages as typed rows with validity.
+# Oracle SQL (DuckDB): alert-topic messages as typed rows with validity.
 UNWRAP_ALERT_ENVELOPES_SQL = (
     "WITH m AS (SELECT seq, msg_key, msg_value, broker_time, " + _PAYLOAD + " FROM alert_changes),\n"
     "c AS (SELECT *, coalesce(msg_key IS NOT NULL AND " + " AND ".join(

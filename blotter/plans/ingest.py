@@ -18,7 +18,7 @@ from blotter.session import join, new_workspace
 from blotter.sources import tables, topics
 from blotter.sources.csv_export import eligible_file
 
-# Reference SQL (DuckDB): classification of export rows.
+# Oracle SQL (DuckDB): classification of export rows.
 _TRIM = r"regexp_replace({c}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
 _NUM = r"regexp_full_match(" + _TRIM + r", '[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)')"
 _BOOL = "{c} IN ('true','True','TRUE','false','False','FALSE')"

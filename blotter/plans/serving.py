@@ -28,7 +28,7 @@ COUNTS_LABEL = "Aggregates"
 ALERTS_LABEL = "Anomalies"
 
 
-# Reference SQL (DuckDB): the serving tables after applying each topic.
+# Oracle SQL (DuckDB): the serving tables after applying each topic.
 COUNT_SINK_UPSERT_SQL = (
     "WITH u AS (" + UNWRAP_COUNT_ENVELOPES_SQL + ")\n"
     "SELECT id, " + ", ".join(f"arg_max({c}, seq) AS {c}" for c in COUNT_VALUES)
