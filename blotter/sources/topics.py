@@ -27,16 +27,21 @@ def read_topic(
     schema: str = MESSAGES_SCHEMA,
     max_files_per_trigger: int | None = None,
     starting_offsets: str = "earliest",
+    max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
+    """The topic's messages. In a stream, ``max_files_per_trigger`` (folders)
+    or ``max_offsets_per_trigger`` (Kafka) bound the size of a micro-batch."""
     if kafka_servers:
         reader = spark.readStream if stream else spark.read
-        raw = (
+        reader = (
             reader.format("kafka")
             .option("kafka.bootstrap.servers", kafka_servers)
             .option("subscribe", topic)
             .option("startingOffsets", starting_offsets)
-            .load()
         )
+        if stream and max_offsets_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", int(max_offsets_per_trigger))
+        raw = reader.load()
         # Kafka orders messages only inside a partition; (offset, partition)
         # is a unique order key that follows each partition's order.
         return raw.select(
