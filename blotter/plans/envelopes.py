@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from blotter.functions.numbers import narrow_int, require
 from blotter.operators import counts, envelope
 from blotter.operators.counts import output_key
+from blotter.plans.analytics import WINDOW_CATEGORY_COUNTS_SQL
 from blotter.plans.common import enriched_incidents, start
 from blotter.sources import tables
 
@@ -54,6 +55,14 @@ UNWRAP_ALERT_ENVELOPES_SQL = (
 )
 
 
+SERVING_COUNTS_PROJECTION_SQL = (
+    "WITH w AS (" + WINDOW_CATEGORY_COUNTS_SQL + ")\n"
+    "SELECT concat_ws('_', year_month, primary_description, district) AS id, window_start, year_month,\n"
+    "  primary_description, district, total_crimes::INTEGER AS total_crimes, arrest_count::INTEGER AS arrest_count,\n"
+    "  domestic_count::INTEGER AS domestic_count, fbi_index_count::INTEGER AS fbi_index_count FROM w"
+)
+
+
 def counts_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every 30-day category count as a count-topic message."""
     start(spark)
