@@ -46,11 +46,6 @@ def normalise_code(c: Column | str) -> Column:
     return F.when(t.rlike(r"^[0-9]+$"), padded).otherwise(t)
 
 
-def is_decimal_text(c: Column | str) -> Column:
-    """True when the trimmed text is a decimal number (NaN and Infinity included)."""
-    return trim_control(c).rlike(_DECIMAL)
-
-
 def decimal_value(c: Column | str) -> Column:
     """The double value of decimal text, null when it is not a number."""
     t = trim_control(c)

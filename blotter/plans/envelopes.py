@@ -4,7 +4,6 @@ counts to the serving schema."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from blotter.functions.numbers import narrow_int, require
 from blotter.operators import counts, envelope

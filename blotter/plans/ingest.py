@@ -16,7 +16,6 @@ from blotter.operators.decode import json_lines_sent
 from blotter.plans.common import start
 from blotter.session import join, new_workspace
 from blotter.sources import tables, topics
-from blotter.sources.csv_export import eligible_file
 
 # Oracle SQL (DuckDB): classification of export rows.
 _TRIM = r"regexp_replace({c}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
@@ -197,8 +196,3 @@ def incident_json_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("msg_value").isNotNull()
     )
     return json_lines_sent(lines)
-
-
-def file_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Eligible rows only (for jobs that start from the export)."""
-    return _rows(spark, data_dir).where(eligible_file("file_name"))

@@ -98,8 +98,3 @@ def decode_summary(messages: DataFrame) -> DataFrame:
         F.count_if(F.col("status") == decode.REJECTED).alias("rejected"),
         F.count_if(F.col("status") == decode.DROPPED).alias("dropped"),
     )
-
-
-def window_key() -> F.Column:
-    """Key of a category-count group across updates: window, category, district."""
-    return F.concat_ws("|", F.col("window_start").cast("string"), "primary_description", "district")
