@@ -64,6 +64,14 @@ class StreamOutput:
     def changes(self) -> DataFrame:
         return Changelog(self.spark, self.path).read(self.schema)
 
+    def compact(self) -> int | None:
+        """Fold the result changelog into one base (early mode: the latest
+        row of each group), so reading the result stays proportional to the
+        number of groups, not to the length of the stream. Safe to run while
+        the stream keeps appending batches."""
+        keys = self.keys if self.mode == queries.EARLY else None
+        return Changelog(self.spark, self.path).compact(keys)
+
     def result(self) -> DataFrame:
         """Early mode: the last update of every group. Final mode: the
         emitted rows, each group once."""

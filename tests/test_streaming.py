@@ -146,3 +146,16 @@ def test_stream_decode_is_exactly_once(spark, scratch):
     assert incidents.count() == 2 and rejects.count() == 0
     incidents, _ = run()
     assert incidents.count() == 2
+
+
+def test_compacted_changelog_reads_the_same(spark, scratch):
+    src = join(scratch, "topic")
+    _write_files(spark, src, [[r] for r in LATE_ROWS])
+    stream = topics.read_topic(spark, folder=src, schema=MSG_SCHEMA, stream=True, max_files_per_trigger=1)
+    out = jobs.district_share_stream(queries.enriched_stream(stream, _dimension(spark)), scratch)
+    before = sorted(map(tuple, out.result().collect()))
+    changes_before = out.changes().count()
+    covered = out.compact()
+    assert covered is not None
+    assert sorted(map(tuple, out.result().collect())) == before
+    assert out.changes().count() == len(before) <= changes_before
