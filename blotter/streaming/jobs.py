@@ -251,6 +251,13 @@ def file_ingest_stream(rows: DataFrame, workspace: str) -> DataFrame:
     stats = Changelog(spark, join(workspace, "stats_by_file"))
 
     def after(batch: DataFrame, batch_id: int) -> None:
+        if "seq" not in batch.columns:
+            # Rows read straight from CSV files carry no arrival number; number
+            # them by micro-batch, then by position inside the batch.
+            batch = batch.withColumn(
+                "seq",
+                F.lit(int(batch_id)).cast("bigint") * F.lit(1 << 40) + F.monotonically_increasing_id(),
+            )
         ok = F.col("status") == validate.ACCEPTED
         topic.append(publish.to_messages(batch.where(ok)), batch_id)
         quarantine.append(batch.where(~ok).drop("reason"), batch_id)

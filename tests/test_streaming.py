@@ -159,3 +159,27 @@ def test_compacted_changelog_reads_the_same(spark, scratch):
     assert covered is not None
     assert sorted(map(tuple, out.result().collect())) == before
     assert out.changes().count() == len(before) <= changes_before
+
+
+def test_csv_folder_stream_ingest_counts_each_file_once(spark, scratch):
+    from blotter.sources.csv_export import read_export_folder
+    from tests.fixtures import write_export_folder
+
+    folder = write_export_folder(join(scratch, "export"))
+    # A second incident file, made up for the test: one good row, one bad.
+    with open(os.path.join(folder, "part-00001.csv"), "w") as f:
+        f.write("ID,Date,IUCR,Arrest,Domestic,District,ComArea,Latitude,Longitude\n"
+                "21,2023-02-01T10:00:00.000Z,0110,true,false,3,1,41.9,-87.6\n"
+                "22,2023-02-01T11:00:00.000Z,0110,maybe,false,3,1,41.9,-87.6\n")
+    os.utime(os.path.join(folder, "part-00001.csv"), (3_000_000, 3_000_000))
+    work = join(scratch, "work")
+
+    def run():
+        rows = read_export_folder(spark, folder, stream=True, max_files_per_trigger=1)
+        return jobs.file_ingest_stream(rows, work)
+
+    stats = sorted(map(tuple, run().collect()))
+    assert stats == [("part-00000.csv", 11, 5), ("part-00001.csv", 1, 1)]
+    assert sorted(map(tuple, run().collect())) == stats
+    published = jobs.read_topic_log(spark, join(work, "incident_topic")).count()
+    assert published == 12
