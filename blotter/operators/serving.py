@@ -55,9 +55,19 @@ ALERT_TABLE_SCHEMA = (
 
 
 class ServingTable:
+    """A keyed table kept by upserts (see the module text).
+
+    With ``buckets``, rows are laid out by ``pmod(xxhash64(key), buckets)``
+    and each commit holds a manifest naming, per bucket, the data folder with
+    that bucket's rows. An upsert then reads and rewrites only the buckets its
+    changes touch; the others keep pointing at the folders of earlier
+    versions. Small, frequent batches (a streaming sink) then cost in
+    proportion to the keys they change rather than to the whole table.
+    """
+
     def __init__(
         self, spark: SparkSession, path: str, key: str = "id", first_seen: str | None = "created_at",
-        schema: str | None = None,
+        schema: str | None = None, buckets: int | None = None,
     ):
         """``schema`` (DDL) lets a table that has no committed version yet
         read as empty instead of failing."""
@@ -66,6 +76,7 @@ class ServingTable:
         self.key = key
         self.first_seen = first_seen
         self.schema = schema
+        self.buckets = buckets
         self._fs = HadoopFS(spark, path)
         self._log = join(path, "_commits")
 
@@ -79,19 +90,50 @@ class ServingTable:
     def exists(self) -> bool:
         return self.latest_commit() is not None
 
+    def _folders(self, commit: dict, buckets=None) -> list[str]:
+        if "buckets" not in commit:
+            return [join(self.path, "data", commit["data"])]
+        manifest = commit["buckets"]
+        chosen = manifest if buckets is None else {b: manifest[b] for b in buckets if b in manifest}
+        return [join(self.path, "data", name, f"{_BUCKET}={b}") for b, name in sorted(chosen.items())]
+
     def read(self) -> DataFrame:
         commit = self.latest_commit()
         if commit is None:
             if self.schema is not None:
                 return self.spark.createDataFrame([], self.schema)
             raise FileNotFoundError(f"serving table {self.path} has no committed version")
-        return self.spark.read.parquet(join(self.path, "data", commit["data"]))
+        folders = self._folders(commit)
+        if not folders:
+            if self.schema is None:
+                raise FileNotFoundError(f"serving table {self.path} has no rows and no schema")
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.parquet(*folders)
 
     def position(self):
         commit = self.latest_commit()
         return None if commit is None else commit.get("position")
 
     # -- writing -----------------------------------------------------------
+    def _merge(self, current: DataFrame | None, changes: DataFrame) -> DataFrame:
+        columns = [c for c in changes.columns if c != _BUCKET]
+        if current is None:
+            return changes
+        new = changes.withColumn("_new", F.lit(True))
+        both = current.select(*columns).alias("c").join(new.alias("n"), self.key, "full_outer")
+        present = F.coalesce(F.col("n._new"), F.lit(False))
+        picks = []
+        for c in columns:
+            if c == self.key:
+                picks.append(F.col(self.key))
+            elif c == self.first_seen:
+                picks.append(F.coalesce(F.col(f"c.{c}"), F.col(f"n.{c}")).alias(c))
+            else:
+                picks.append(F.when(present, F.col(f"n.{c}")).otherwise(F.col(f"c.{c}")).alias(c))
+        if _BUCKET in changes.columns:
+            picks.append(F.coalesce(F.col(f"n.{_BUCKET}"), _bucket_of(self.key, self.buckets)).alias(_BUCKET))
+        return both.select(*picks)
+
     def upsert(self, changes: DataFrame, batch_id: int | None = None, position=None) -> bool:
         """Merge ``changes`` (one row per key; columns as the table, with the
         first-seen column giving the time for keys not yet in the table).
@@ -102,32 +144,36 @@ class ServingTable:
         if commit is not None and batch_id is not None and commit.get("batch_id") is not None:
             if batch_id <= commit["batch_id"]:
                 return False
-        columns = changes.columns
-        if commit is None:
-            merged = changes
-        else:
-            current = self.read().select(*columns)
-            new = changes.withColumn("_new", F.lit(True))
-            both = current.alias("c").join(new.alias("n"), self.key, "full_outer")
-            present = F.coalesce(F.col("n._new"), F.lit(False))
-            picks = []
-            for c in columns:
-                if c == self.key:
-                    picks.append(F.col(self.key))
-                elif c == self.first_seen:
-                    picks.append(F.coalesce(F.col(f"c.{c}"), F.col(f"n.{c}")).alias(c))
-                else:
-                    picks.append(F.when(present, F.col(f"n.{c}")).otherwise(F.col(f"c.{c}")).alias(c))
-            merged = both.select(*picks)
         version = 1 if commit is None else int(commit["version"]) + 1
         data_name = f"v{version:010d}-{uuid.uuid4().hex[:12]}"
-        merged.write.parquet(join(self.path, "data", data_name))
+        target = join(self.path, "data", data_name)
         marker = {"version": version, "data": data_name, "batch_id": batch_id, "position": position}
+        if self.buckets:
+            keyed = changes.withColumn(_BUCKET, _bucket_of(self.key, self.buckets))
+            # At most ``buckets`` small values reach the driver.
+            touched = sorted(str(r[0]) for r in keyed.select(_BUCKET).distinct().collect())
+            folders = self._folders(commit, touched) if commit is not None else []
+            current = self.spark.read.parquet(*folders) if folders else None
+            merged = self._merge(current, keyed)
+            merged.write.partitionBy(_BUCKET).parquet(target)
+            manifest = dict(commit.get("buckets", {})) if commit is not None else {}
+            manifest.update({b: data_name for b in touched})
+            marker["buckets"] = manifest
+        else:
+            current = self.read() if commit is not None else None
+            self._merge(current, changes).write.parquet(target)
         self._fs.mkdirs(self._log)
         self._fs.write_text(join(self._log, f"{version:010d}.json"), json.dumps(marker))
         return True
 
 
+_BUCKET = "_bucket"
+
+
+def _bucket_of(key: str, buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(int(buckets))).cast("int")
+
+
 class Changelog:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -274,8 +320,9 @@ def _apply_topic(
     first_seen: str,
     batch_id: int | None = None,
     schema: str | None = None,
+    buckets: int | None = None,
 ) -> ServingTable:
-    table = ServingTable(spark, table_path, key="id", first_seen=first_seen, schema=schema)
+    table = ServingTable(spark, table_path, key="id", first_seen=first_seen, schema=schema, buckets=buckets)
     done = table.position()
     if done is not None:
         messages = messages.where(F.col("seq") > F.lit(done))
@@ -309,7 +356,7 @@ def apply_count_topic(
 
 def apply_alert_topic(
     spark: SparkSession, messages: DataFrame, table_path: str, quarantine_path: str,
-    batch_id: int | None = None,
+    batch_id: int | None = None, buckets: int | None = None,
 ) -> ServingTable:
     """Upsert alert-topic messages into the alert serving table, keyed by
     district: it holds the latest alert of each district.
@@ -322,5 +369,5 @@ def apply_alert_topic(
     )
     return _apply_topic(
         spark, messages, unwrapped, ALERT_VALUES,
-        table_path, quarantine_path, "detected_at", batch_id, ALERT_TABLE_SCHEMA,
+        table_path, quarantine_path, "detected_at", batch_id, ALERT_TABLE_SCHEMA, buckets,
     )

@@ -49,6 +49,9 @@ MONTH_SCHEMA = (
     "arrest_count bigint, domestic_count bigint, fbi_index_count bigint"
 )
 TOPIC_SCHEMA = "seq bigint, msg_key string, msg_value string, broker_time timestamp"
+# Key-hash buckets of serving tables that streams upsert every micro-batch:
+# a batch rewrites only the buckets of the keys it changes.
+SERVING_BUCKETS = 16
 
 
 @dataclass
@@ -129,6 +132,7 @@ def district_alert_stream(
                 serving.apply_alert_topic(
                     spark, spark.read.parquet(topic.data_path(committed[0])).drop("_batch"),
                     serving_table, join(workspace, f"{name}_quarantine"), batch_id=batch_id,
+                    buckets=SERVING_BUCKETS,
                 )
 
     run_until_done(

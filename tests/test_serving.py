@@ -110,3 +110,23 @@ def test_sink_of_only_invalid_messages_is_empty(spark, scratch):
 def test_unwritten_table_reads_empty_with_schema(spark, scratch):
     table = serving.ServingTable(spark, join(scratch, "none"), schema=serving.ALERT_TABLE_SCHEMA)
     assert table.read().count() == 0 and "detected_at" in table.read().columns
+
+
+def test_bucketed_table_rewrites_only_touched_buckets(spark, scratch):
+    schema = "id string, value bigint, created_at timestamp"
+    path = join(scratch, "bucketed")
+    table = serving.ServingTable(spark, path, schema=schema, buckets=8)
+    first = spark.createDataFrame([(f"k{i}", i, _t(1)) for i in range(40)], schema)
+    table.upsert(first, batch_id=1)
+    base = table.latest_commit()
+    assert len(base["buckets"]) == 8
+    change = spark.createDataFrame([("k3", 300, _t(2)), ("new", 1, _t(2))], schema)
+    table.upsert(change, batch_id=2)
+    commit = table.latest_commit()
+    rewritten = {b for b, name in commit["buckets"].items() if name == commit["data"]}
+    assert 1 <= len(rewritten) <= 2
+    rows = {r["id"]: r for r in table.read().collect()}
+    assert len(rows) == 41
+    assert rows["k3"]["value"] == 300 and rows["k3"]["created_at"] == _t(1)
+    assert rows["new"]["created_at"] == _t(2) and rows["k4"]["value"] == 4
+    assert table.upsert(change, batch_id=2) is False
