@@ -200,7 +200,7 @@ def test_json_decode_cases(spark):
 def test_event_time_is_utc_whatever_the_session_zone(spark):
     from blotter.functions.time import parse_event_time
 
-    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
         row = spark.createDataFrame([("2023-01-13T10:00:00.000Z",)], "d string").select(
             F.unix_timestamp(parse_event_time("d")).alias("u")).first()
