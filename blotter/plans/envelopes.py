@@ -33,7 +33,7 @@ UNWRAP_COUNT_ENVELOPES_SQL = (
               for f in ("year_month", "primary_description", "district"))
     + "".join(f"  CASE WHEN valid THEN CAST(json_extract(v, '$.payload.{f}') AS INTEGER) END AS {f},\n"
               for f in ("total_crimes", "arrest_count", "domestic_count", "fbi_index_count"))
-    + "  broker_time FROM c"
+    + "  timezone('UTC', broker_time) AS broker_time FROM c"
 )
 
 # Oracle SQL (DuckDB): alert-topic messages as typed rows with validity.
@@ -50,7 +50,7 @@ UNWRAP_ALERT_ENVELOPES_SQL = (
     + "".join(f"  CASE WHEN valid THEN CAST(json_extract(v, '$.payload.{f}') AS BIGINT) END AS {f},\n"
               for f in ("fbi_index_crimes", "total_crimes"))
     + "  CASE WHEN valid THEN CAST(json_extract(v, '$.payload.fbi_percentage') AS DOUBLE) END AS fbi_percentage,\n"
-    + "  broker_time FROM c"
+    + "  timezone('UTC', broker_time) AS broker_time FROM c"
 )
 
 
