@@ -37,3 +37,11 @@ def test_monthly_upsert_keeps_first_insert_time(spark, odd_dir, scratch):
     want = sorted(map(tuple, monthly.collect()))
     got = sorted(tuple(r[c] for c in monthly.columns) for r in rows)
     assert got == want
+
+
+def test_command_line_runs_a_job_with_parameters(spark, small_dir, scratch):
+    from blotter.__main__ import run
+
+    out = join(scratch, "alerts")
+    rows = run(spark, "analytics.district_alerts", small_dir, out, ["days=7", "threshold=60"])
+    assert rows == analytics.district_alerts(spark, small_dir).count()
