@@ -42,7 +42,11 @@ def main(argv=None) -> None:
     parser.add_argument("output", help="new folder for the result")
     parser.add_argument("params", nargs="*", help="job parameters as name=value")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"blotter {args.job}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"blotter {args.job}")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     rows = run(spark, args.job, args.data_dir, args.output, args.params)
     print(f"{args.job}: {rows} rows written to {args.output}")
 

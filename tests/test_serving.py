@@ -11,6 +11,8 @@ from blotter.session import join
 
 SCHEMA = "seq bigint, msg_key string, msg_value string, broker_time timestamp"
 
+# All topic messages below are made up for the tests, truncated ones included.
+
 
 def _count_msg(ym, cat, district, total, **extra):
     payload = {"year_month": ym, "primary_description": cat, "district": district,
