@@ -83,3 +83,14 @@ def test_code_normalisation_matches_definition(spark, codes_):
     df = spark.createDataFrame([(c,) for c in codes_], "c string")
     got = [r[0] for r in df.select(normalise_code("c")).collect()]
     assert got == [_pad(c) for c in codes_]
+
+
+def test_lookup_without_broadcast_gives_the_same_rows(spark, small_dir):
+    from blotter.plans.common import decoded_incidents, dimension
+
+    decoded = decoded_incidents(spark, small_dir)
+    dim = dimension(spark, small_dir)
+    broadcast = codes.enrich(decoded, dim)
+    # A bound of one row forces the shuffle-join path.
+    shuffled = codes.enrich(decoded, dim, broadcast_max_rows=1)
+    assert sorted(map(tuple, broadcast.collect())) == sorted(map(tuple, shuffled.collect()))
