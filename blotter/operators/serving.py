@@ -244,6 +244,8 @@ class Changelog:
         if not commits:
             return None
         covered = max(c["batch_id"] for c in commits)
+        if self._fs.exists(join(self.path, "_compacted", f"{covered:020d}.json")):
+            return covered
         rows = self.read()
         if keys:
             keys = list(keys)

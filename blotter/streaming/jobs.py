@@ -52,6 +52,8 @@ TOPIC_SCHEMA = "seq bigint, msg_key string, msg_value string, broker_time timest
 # Key-hash buckets of serving tables that streams upsert every micro-batch:
 # a batch rewrites only the buckets of the keys it changes.
 SERVING_BUCKETS = 16
+# Early-mode result changelogs are folded to one row per group this often.
+COMPACT_EVERY = 100
 
 
 @dataclass
@@ -105,8 +107,10 @@ def category_count_stream(
         queries.category_counts(enriched, days),
         checkpoint=join(workspace, "_checkpoints", name),
         output_mode=queries.output_mode(mode),
-        sink=changelog_sink(log, _topic_writer(topic, envelope.wrap_counts)),
-        name=None,
+        sink=changelog_sink(
+            log, _topic_writer(topic, envelope.wrap_counts),
+            compact_every=COMPACT_EVERY if mode == queries.EARLY else None, compact_keys=COUNT_KEYS,
+        ),
     )
     return StreamOutput(spark, log.path, COUNT_SCHEMA, COUNT_KEYS, mode)
 
@@ -146,6 +150,7 @@ def district_alert_stream(
 
 def district_share_stream(
     enriched: DataFrame, workspace: str, days: int = counts.ALERT_DAYS, name: str = "district_share",
+    compact_every: int | None = COMPACT_EVERY,
 ) -> StreamOutput:
     """Running weekly index share of every district (early mode, no threshold)."""
     spark = enriched.sparkSession
@@ -154,7 +159,7 @@ def district_share_stream(
         queries.district_share(enriched, days),
         checkpoint=join(workspace, "_checkpoints", name),
         output_mode="update",
-        sink=changelog_sink(log),
+        sink=changelog_sink(log, compact_every=compact_every, compact_keys=SHARE_KEYS),
     )
     return StreamOutput(spark, log.path, SHARE_SCHEMA, SHARE_KEYS, queries.EARLY)
 
@@ -168,7 +173,9 @@ def monthly_count_stream(
         queries.monthly_counts(enriched, mode),
         checkpoint=join(workspace, "_checkpoints", name),
         output_mode=queries.output_mode(mode),
-        sink=changelog_sink(log),
+        sink=changelog_sink(
+            log, compact_every=COMPACT_EVERY if mode == queries.EARLY else None, compact_keys=MONTH_KEYS
+        ),
     )
     return StreamOutput(spark, log.path, MONTH_SCHEMA, MONTH_KEYS, mode)
 

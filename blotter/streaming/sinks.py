@@ -29,12 +29,17 @@ from blotter.operators.serving import BATCH_COL, Changelog
 def changelog_sink(
     log: Changelog,
     after: Callable[[DataFrame, int], None] | None = None,
+    compact_every: int | None = None,
+    compact_keys=None,
 ) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function: commit the batch to ``log``, then run
     ``after`` on the committed rows (read back) for downstream outputs.
 
     ``after`` must itself be idempotent per batch id; the sinks in this
-    package are.
+    package are. With ``compact_every``, every that many batches the log is
+    folded (latest row per ``compact_keys`` when given), so an endless stream's
+    result stays proportional to its groups; a replayed batch finds the
+    compaction done and skips it.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -43,6 +48,8 @@ def changelog_sink(
             rows = log.spark.read.parquet(folder) if folder else _committed_batch(log, batch_id)
             if rows is not None:
                 after(rows.drop(BATCH_COL), batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            log.compact(compact_keys)
 
     return write
 

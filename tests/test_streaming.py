@@ -183,3 +183,13 @@ def test_csv_folder_stream_ingest_counts_each_file_once(spark, scratch):
     assert sorted(map(tuple, run().collect())) == stats
     published = jobs.read_topic_log(spark, join(work, "incident_topic")).count()
     assert published == 12
+
+
+def test_scheduled_compaction_keeps_results(spark, scratch):
+    src = join(scratch, "topic")
+    _write_files(spark, src, [[r] for r in LATE_ROWS])
+    stream = topics.read_topic(spark, folder=src, schema=MSG_SCHEMA, stream=True, max_files_per_trigger=1)
+    out = jobs.district_share_stream(queries.enriched_stream(stream, _dimension(spark)), scratch, compact_every=2)
+    assert os.listdir(join(scratch, "district_share", "_compacted"))
+    assert _share_of_first_week(out) == (3, 2)
+    assert out.changes().count() <= 4
