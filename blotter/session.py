@@ -75,6 +75,37 @@ def stage(df, label: str):
     return spark.read.parquet(path)
 
 
+class Stages:
+    """Tables that one run writes for its own later steps.
+
+    Each table goes to a folder of its own under the checkpoint root, where
+    every executor can read it, so a lost executor costs the tasks it ran and
+    not the steps before. ``retire`` deletes a table that no later step reads;
+    it only ever touches folders this object made.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark = spark
+        self._root = new_workspace(spark, label)
+        self._made: list[tuple[object, str]] = []
+        self._count = 0
+
+    def save(self, df):
+        """Write ``df`` as Parquet and return the written table."""
+        self._count += 1
+        path = join(self._root, str(self._count))
+        df.write.parquet(path)
+        table = self._spark.read.schema(df.schema).parquet(path)
+        self._made.append((table, path))
+        return table
+
+    def retire(self, *tables) -> None:
+        """Delete tables returned by :meth:`save` that nothing reads any more."""
+        for made in [m for m in self._made if any(m[0] is t for t in tables)]:
+            HadoopFS(self._spark, made[1]).delete(made[1])
+            self._made.remove(made)
+
+
 def join(base: str, *parts: str) -> str:
     out = base.rstrip("/")
     for p in parts:
@@ -106,6 +137,9 @@ class HadoopFS:
     def mkdirs(self, path: str) -> None:
         self._fs.mkdirs(self._p(path))
 
+    def delete(self, path: str) -> None:
+        self._fs.delete(self._p(path), True)
+
     def list_names(self, path: str) -> list[str]:
         p = self._p(path)
         if not self._fs.exists(p):
