@@ -6,10 +6,12 @@ operator's full result.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import cover_tree, fingerprints, line_chunks, mixture, neighbours, substrings
+from blotter.llm import cover_tree, fingerprints, line_chunks, mixture, neighbours, pieces, secrets, substrings
 from blotter.session import Stages
 from blotter.sources.tables import read_table
 
@@ -19,6 +21,8 @@ SOURCE_WEIGHTS = (1.0, 2.0, 3.0)
 MOST_REPEATS = 3.0
 #: Words of a shingle and differing bits of linked fingerprints.
 SHINGLE, BITS = 3, 2
+#: Findings of each label that the secret scanner learns from at most.
+FINDINGS = 4_000
 #: Least cosine of linked vectors.
 LEAST_COSINE = 0.93
 
@@ -55,3 +59,22 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best matches by inner product of every fiftieth vector among all others."""
     return cover_tree.top_k(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how many secrets each rule finds, a digest of those, and all spans."""
+    docs = read_table(spark, data_dir, "documents")
+    found = secrets.find(docs, secrets.fit(secrets.rule_labelled(docs, FINDINGS)))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start.cast("string"), s.end.cast("string"))), ",")
+    count = lambda kind: F.size(F.filter("rule_spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", count("assign"), count("access"), count("hex"), F.sha2(listed("rule_spans"), 256).alias("base_sha256"), listed("spans").alias("spans")
+    )
+
+
+def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: a sampled spelling in subword pieces, and whether decoding restores the text."""
+    vocabulary = pieces.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    coded = pieces.encoded(read_table(spark, data_dir, "documents"), F.col("doc_id"), vocabulary)
+    restored = pieces.decoded("pieces", vocabulary).eqNullSafe(F.col("text"))
+    return coded.select("doc_id", F.size("pieces").alias("n_pieces"), restored.alias("restored"), "pieces")
