@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import cover_tree, fingerprints, line_chunks, mixture, neighbours, pieces, secrets, substrings
+from blotter.llm import cover_tree, fingerprints, line_chunks, mixture, neighbours, pieces, quality, secrets, substrings, toxicity
 from blotter.session import Stages
 from blotter.sources.tables import read_table
 
@@ -23,6 +23,10 @@ MOST_REPEATS = 3.0
 SHINGLE, BITS = 3, 2
 #: Findings of each label that the secret scanner learns from at most.
 FINDINGS = 4_000
+#: Labelled documents that a classifier learns from at most.
+LABELLED = 8_000
+#: Vocabulary file in the tokenizer folder, which TOKENIZER_DIR names.
+PIECE_MODEL = "piece_bpe_32k.model"
 #: Least cosine of linked vectors.
 LEAST_COSINE = 0.93
 
@@ -74,7 +78,28 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: a sampled spelling in subword pieces, and whether decoding restores the text."""
-    vocabulary = pieces.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    vocabulary = pieces.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
     coded = pieces.encoded(read_table(spark, data_dir, "documents"), F.col("doc_id"), vocabulary)
     restored = pieces.decoded("pieces", vocabulary).eqNullSafe(F.col("text"))
     return coded.select("doc_id", F.size("pieces").alias("n_pieces"), restored.alias("restored"), "pieces")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the probability that it is toxic, learned without a fifth of the labels."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = toxicity.fit(toxicity.labelled_sample(docs, labels.where(~held_out), "toxic", LABELLED), Stages(spark, "toxicity"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.score("text", model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def judged_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """``docs`` judged by a model of the labelled documents; a source is a host, and its languages are paths."""
+    sample = toxicity.labelled_sample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"), "quality", LABELLED)
+    return quality.judge(docs, quality.fit(sample), F.col("source"), F.col("lang"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its quality by text and site, and whether it is accepted."""
+    judged = judged_quality(spark, read_table(spark, data_dir, "documents"), data_dir)
+    return judged.select("row.doc_id", "own", "site", "score", (F.col("score") >= 0.5).alias("accepted"))
