@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,9 +26,9 @@ SPACE = "▁"
 #: Longest run of characters treated as one word; longer ones are cut, which keeps them lossless.
 LONGEST_WORD = 256
 #: Characters worked on at once.
-SLICE = 5_000_000
+SLICE = 1_000_000
 _FACTOR, _SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
-_FILTER_BITS = 22
+_FILTER_BITS = 20
 
 
 class Vocabulary:
@@ -248,6 +249,11 @@ def encode(texts: list[str], keys: np.ndarray, vocabulary: Vocabulary) -> tuple[
     return ids, limits
 
 
+def decode(ids: np.ndarray, vocabulary: Vocabulary) -> str:
+    """The text that piece ids spell."""
+    return b"".join(map(vocabulary.texts.__getitem__, ids.tolist())).decode("utf-8", "surrogatepass")
+
+
 def _slices(sizes: list[int]) -> Iterator[tuple[int, int]]:
     first, total = 0, 0
     for i, n in enumerate(sizes):
@@ -259,34 +265,35 @@ def _slices(sizes: list[int]) -> Iterator[tuple[int, int]]:
 
 
 def encoded(docs: DataFrame, key: Column, vocabulary: Vocabulary) -> DataFrame:
-    """(doc_id, text, pieces) of every row of ``docs``; ``key`` (long) seeds its draws.
+    """(doc_id, pieces, restored) of every row of ``docs``; ``key`` (long) seeds its draws.
 
-    A null text has null pieces, an empty one none. Rows with equal keys and
+    ``restored`` tells whether the pieces decode to the very text. A null text has null pieces, an empty one none. Rows with equal keys and
     texts are encoded alike.
     """
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, keys = batch.column(1).to_pylist(), batch.column(2).to_numpy(zero_copy_only=False)
-            for a, b in _slices([len(t or "") for t in texts]):
-                ids, ends = encode([t or "" for t in texts[a:b]], keys[a:b], vocabulary)
-                missing = np.array([t is None for t in texts[a:b]] + [False])
-                pieces = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32(), mask=missing), pa.array(ids, pa.int32()))
-                yield pa.RecordBatch.from_arrays([*batch.slice(a, b - a).columns[:2], pieces], ["doc_id", "text", "pieces"])
+            keys = batch.column(2).to_numpy(zero_copy_only=False)
+            for a, b in _slices(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_pylist()):
+                part = batch.slice(a, b - a)
+                texts = [t or "" for t in part.column(1).to_pylist()]
+                ids, ends = encode(texts, keys[a:b], vocabulary)
+                missing = np.append(part.column(1).is_null().to_numpy(zero_copy_only=False), False)
+                pieces = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32(), mask=missing), pa.array(ids, pa.int32()))
+                restored = [decode(ids[i:j], vocabulary) == t for i, j, t in zip([0, *ends[:-1]], ends, texts)]
+                yield pa.RecordBatch.from_arrays([part.column(0), pieces, pa.array(restored)], ["doc_id", "pieces", "restored"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text", F.coalesce(key.cast("long"), F.lit(0)).alias("key")).mapInArrow(
-        sample, f"doc_id {kind}, text string, pieces array<int>"
+        sample, f"doc_id {kind}, pieces array<int>, restored boolean"
     )
 
 
 def decoded(pieces: str, vocabulary: Vocabulary) -> Column:
-    """The text that a column of piece ids spells."""
-    texts = vocabulary.texts
+    """The text that a column of piece ids spells; null for null."""
 
-    def join(column: pa.Array) -> pa.Array:
-        return pa.array(
-            [None if x is None else b"".join(map(texts.__getitem__, x)).decode("utf-8", "surrogatepass") for x in column.to_pylist()], pa.string()
-        )
+    def spell(column: pa.Array) -> pa.Array:
+        rows = (column[i].values for i in range(len(column)))
+        return pa.array([None if x is None else decode(x.to_numpy(), vocabulary) for x in rows], pa.string())
 
-    return F.arrow_udf(join, "string")(F.col(pieces))
+    return F.arrow_udf(spell, "string")(F.col(pieces))

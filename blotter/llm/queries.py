@@ -80,8 +80,7 @@ def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: a sampled spelling in subword pieces, and whether decoding restores the text."""
     vocabulary = pieces.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
     coded = pieces.encoded(read_table(spark, data_dir, "documents"), F.col("doc_id"), vocabulary)
-    restored = pieces.decoded("pieces", vocabulary).eqNullSafe(F.col("text"))
-    return coded.select("doc_id", F.size("pieces").alias("n_pieces"), restored.alias("restored"), "pieces")
+    return coded.select("doc_id", F.size("pieces").alias("n_pieces"), "restored", "pieces")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
