@@ -6,9 +6,13 @@ Fingerprints within a bit budget are found by a self-join over their binary
 trie: two nodes are walked down together, each differing bit is charged to the
 pair, and a pair over the budget is dropped with everything below it.
 
-The trie's top is cut where its subtrees hold few enough fingerprints for one
-task. The node pairs that survive down to the cut become groups of one
-shuffle, and each task walks its two subtrees on.
+To spread the join, the bits are split into one part more than the budget, so
+that two linked fingerprints agree in at least one part. For each part a trie is
+built that begins with it, and only node pairs that agree in all of it are
+followed. Its top is cut where subtrees hold few enough fingerprints for one
+task; each node pair that reaches the cut becomes a group of one shuffle. A
+fingerprint is thus sent once per part, however many there are, and more often
+only where a crowded part has to be cut below its own bits.
 """
 
 from __future__ import annotations
@@ -151,8 +155,8 @@ def cut_trie(marks: DataFrame, subtree: int) -> tuple[set[tuple[int, int]], list
     return inner, sorted(leaves, key=lambda x: x[1] << (64 - x[0]))
 
 
-def node_pairs(inner: set[tuple[int, int]], leaves: list[tuple[int, int]], budget: int) -> list[tuple[int, int]]:
-    """Positions in ``leaves`` of the pairs whose prefixes differ in at most ``budget`` bits."""
+def node_pairs(inner: set[tuple[int, int]], leaves: list[tuple[int, int]], budget: int, equal: int) -> list[tuple[int, int]]:
+    """Positions in ``leaves`` of the pairs whose prefixes agree in ``equal`` bits and differ in at most ``budget`` others."""
     place = {x: i for i, x in enumerate(leaves)}
     pairs, todo = [], [((0, 0), (0, 0), 0)]
     while todo:
@@ -169,46 +173,61 @@ def node_pairs(inner: set[tuple[int, int]], leaves: list[tuple[int, int]], budge
                     continue
                 # Charged only while both nodes descend by the same bit; each task compares whole values anyway.
                 charge = u[0] == v[0] and u in inner and v in inner and (x[1] ^ y[1]) & 1
-                todo.append((x, y, spent + charge))
+                todo.append((x, y, spent + charge * (1 if u[0] >= equal else budget + 1)))
     return pairs
 
 
+def _group_numbers(turned: DataFrame, budget: int, equal: int, subtree: int):
+    """A function from fingerprints (uint64) to (row, group, side) of the node pairs they belong to."""
+    inner, leaves = cut_trie(turned, subtree)
+    starts = np.array([p << (64 - d) for d, p in leaves], np.uint64)
+    pairs = np.array(node_pairs(inner, leaves, budget, equal), np.int64).reshape(-1, 2)
+    groups, other = np.arange(len(pairs)), pairs[:, 0] != pairs[:, 1]
+    leaf = np.concatenate([pairs[:, 0], pairs[other, 1]])
+    order = np.argsort(leaf, kind="stable")
+    group, side = np.concatenate([groups, groups[other]])[order], (np.arange(len(leaf)) >= len(pairs))[order]
+    first = np.searchsorted(leaf[order], np.arange(len(leaves) + 1))
+
+    def numbers(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        at = np.searchsorted(starts, values, "right") - 1
+        n = first[at + 1] - first[at]
+        place = np.repeat(first[at] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        return np.repeat(np.arange(len(values)), n), group[place], side[place]
+
+    return numbers
+
+
 def near_fingerprints(marks: DataFrame, budget: int, subtree: int = SUBTREE) -> DataFrame:
     """Edges (a, b) that connect all distinct fingerprints within ``budget`` bits of each other.
 
     Fingerprints of one connected group stay connected; edges that others
     already imply within a task are left out.
     """
-    inner, leaves = cut_trie(marks, subtree)
-    starts = np.array([p << (64 - d) for d, p in leaves], np.uint64)
-    pairs = np.array(node_pairs(inner, leaves, budget), np.int64).reshape(-1, 2)
-    sides = np.concatenate([
-        np.stack([pairs[:, 0], np.arange(len(pairs)), np.zeros(len(pairs), np.int64)], 1),
-        np.stack([pairs[:, 1], np.arange(len(pairs)), np.ones(len(pairs), np.int64)], 1)[pairs[:, 0] != pairs[:, 1]],
-    ])
-    sides = sides[np.argsort(sides[:, 0], kind="stable")]
-    first = np.searchsorted(sides[:, 0], np.arange(len(leaves) + 1))
+    width = 64 // (budget + 1)
+    turns = [part * width for part in range(budget + 1)]
+    turned = lambda bits: F.shiftleft("fingerprint", bits).bitwiseOR(F.shiftrightunsigned("fingerprint", 64 - bits)) if bits else F.col("fingerprint")
+    numbers = [_group_numbers(marks.select(turned(bits).alias("fingerprint")), budget, width, subtree) for bits in turns]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = batch.column(0).to_numpy(zero_copy_only=False)
-            leaf = np.searchsorted(starts, values.view(np.uint64), "right") - 1
-            n = first[leaf + 1] - first[leaf]
-            row = np.repeat(first[leaf] - np.cumsum(n) + n, n) + np.arange(n.sum())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(sides[row, 1]), pa.array(sides[row, 2]), pa.array(np.repeat(values, n))], ["pair", "side", "value"]
-            )
+            bits = values.view(np.uint64)
+            for part, turn in enumerate(turns):
+                row, group, side = numbers[part](bits << np.uint64(turn) | bits >> np.uint64(64 - turn) if turn else bits)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(row), part)), pa.array(group), pa.array(side), pa.array(values[row])], ["part", "pair", "side", "value"]
+                )
 
     def join(group: pa.Table) -> pa.Table:
         values, side = group["value"].to_numpy().view(np.uint64), group["side"].to_numpy()
-        a = np.sort(values[side == 0])
-        x, y = walk(a, np.sort(values[side == 1]) if side.any() else a, budget)
+        a = np.sort(values[~side])
+        x, y = walk(a, np.sort(values[side]) if side.any() else a, budget)
         x, y = stars(x.view(np.int64), y.view(np.int64))
         return pa.table({"a": x, "b": y})
 
     return (
-        marks.select("fingerprint").mapInArrow(deal, "pair long, side long, value long")
-        .groupBy("pair").applyInArrow(join, "a long, b long")
+        marks.select("fingerprint").mapInArrow(deal, "part long, pair long, side boolean, value long")
+        .groupBy("part", "pair").applyInArrow(join, "a long, b long")
     )
 
 
@@ -247,4 +266,4 @@ def one_of_each(docs: DataFrame, shingle: int, budget: int, stages: Stages) -> D
     keep = best.select(F.col("k.doc_id").alias("keep_id"), F.col("k.text_hash").alias("keep_hash"))
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("h"))
     same = F.col("row.doc_id").eqNullSafe(F.col("keep_id")) & (F.col("h") == F.col("keep_hash"))
-    return rows.join(keep, same).dropDuplicates(["keep_id", "keep_hash"]).select("row.*")
+    return rows.join(keep.hint("merge"), same).dropDuplicates(["keep_id", "keep_hash"]).select("row.*")
