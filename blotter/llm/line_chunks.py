@@ -74,10 +74,14 @@ def repeated_chunks(docs: DataFrame, stages: Stages, window: int = WINDOW, mean_
 
 
 def _with(rows: DataFrame, marks: DataFrame, how: str = "inner") -> DataFrame:
-    """``rows`` joined with the marks of their document."""
+    """``rows`` joined with the marks of their document.
+
+    Marks grow with the documents, so they are merged at every size and never
+    broadcast.
+    """
     marks = marks.select(F.col("doc_id").alias("mark_id"), F.col("text_hash").alias("mark_hash"), F.col(marks.columns[-1]))
     same = F.col("doc_id").eqNullSafe(F.col("mark_id")) & (F.col("text_hash") == F.col("mark_hash"))
-    return rows.join(marks, same, how).drop("mark_id", "mark_hash")
+    return rows.join(marks.hint("merge"), same, how).drop("mark_id", "mark_hash")
 
 
 def drop_repeated_lines(docs: DataFrame, stages: Stages, window: int = WINDOW, mean_lines: int = MEAN_LINES) -> DataFrame:

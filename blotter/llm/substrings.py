@@ -190,9 +190,10 @@ def copied_passages(docs: DataFrame, stages: Stages, window: int = 50) -> DataFr
         # One document stands for all that hold the span; the others copy it whole.
         (F.col("n").isNotNull() & (F.col("first_id") == F.col("doc_id"))).alias("partly"),
     ).where("whole or partly"))
+    # What is known of documents grows with them: it is merged with the texts at every size, never broadcast.
     of = ["doc_id", "text_hash"]
     partly = met.where("partly").groupBy(of).agg(F.collect_set("block").alias("blocks"))
-    windows = stages.save(keyed.join(partly, of).select(*of, "text", "blocks").mapInArrow(
+    windows = stages.save(keyed.join(partly.hint("merge"), of).select(*of, "text", "blocks").mapInArrow(
         _look_up_windows(window), f"doc_id {kind}, text_hash long, start long, one long, two long"
     ))
     first = windows.groupBy("one", "two").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
@@ -202,6 +203,6 @@ def copied_passages(docs: DataFrame, stages: Stages, window: int = 50) -> DataFr
         .union(single.select(*of, F.lit(None).cast("int"), "start"))
         .groupBy(of).agg(F.collect_set("block").alias("whole"), F.collect_set("start").alias("single"))
     )
-    return keyed.join(copied, of, "left").select("doc_id", "text", "whole", "single").mapInArrow(
+    return keyed.join(copied.hint("merge"), of, "left").select("doc_id", "text", "whole", "single").mapInArrow(
         _parse(window), f"doc_id {kind}, n_words long, factors array<array<long>>, kept_sha256 string"
     )
