@@ -47,11 +47,12 @@ def require(c: Column | str, name: str) -> Column:
 def success_rate(ok: Column | str, total: Column | str) -> Column:
     """``ok / total * 100`` rounded half up to two decimals, null for no rows.
 
-    Computed in decimals so the rounding is exact.
+    Computed in whole hundredths, so it is rounded once and exactly.
     """
-    o, t = _col(ok), _col(total)
-    exact = o.cast("decimal(38,0)") * F.lit(100) / t.cast("decimal(38,0)")
-    return F.when(t > 0, F.round(exact, 2)).cast("decimal(5,2)")
+    o, t = (_col(c).cast("decimal(20,0)") for c in (ok, total))
+    twice = F.when(t > 0, 2 * t)
+    hundredths = F.call_function("div", o * 20_000 + t, twice)
+    return (hundredths / 100).cast("decimal(5,2)")
 
 
 def _col(c: Column | str) -> Column:

@@ -83,7 +83,7 @@ def key_collisions(window_counts: DataFrame) -> DataFrame:
     return (
         keyed.groupBy("id")
         .agg(
-            F.count("*").alias("windows"),
+            F.countDistinct("window_start").alias("windows"),
             F.min("window_start").alias("first_window"),
             F.max("window_start").alias("last_window"),
         )

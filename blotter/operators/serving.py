@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -194,6 +195,10 @@ class Changelog:
             if n.endswith(".json")
         ]
 
+    def commit(self, batch_id: int) -> dict | None:
+        """The marker of one batch, or None when it is not committed."""
+        return self._fs.read_json(self._marker(batch_id)) if self.committed(batch_id) else None
+
     def data_path(self, commit: dict) -> str:
         return join(self.path, "data", commit["data"])
 
@@ -209,21 +214,9 @@ class Changelog:
         self._fs.write_text(self._marker(batch_id), json.dumps({"batch_id": batch_id, "data": name}))
         return folder
 
-    def _compactions(self) -> list[dict]:
-        folder = join(self.path, "_compacted")
-        return [
-            self._fs.read_json(join(folder, n))
-            for n in self._fs.list_names(folder)
-            if n.endswith(".json")
-        ]
-
     def paths(self) -> list[str]:
-        """Folders holding the committed rows: the newest compacted base, if
-        any, then every batch committed after it."""
-        compactions = self._compactions()
-        covered = compactions[-1]["covered"] if compactions else -1
-        base = [join(self.path, "data", compactions[-1]["data"])] if compactions else []
-        return base + [self.data_path(c) for c in self.commits() if c["batch_id"] > covered]
+        """Folders holding the committed rows."""
+        return [self.data_path(c) for c in self.commits()]
 
     def read(self, schema: str | None = None) -> DataFrame:
         """All committed rows. An empty log gives an empty DataFrame when a
@@ -235,33 +228,6 @@ class Changelog:
             return self.spark.createDataFrame([], f"{schema}, {BATCH_COL} bigint")
         return self.spark.read.parquet(*paths)
 
-    def compact(self, keys=None) -> int | None:
-        """Fold every committed batch into one base folder; with ``keys``,
-        keep only the latest row of each key (by batch). Readers switch to the
-        base once its marker is written; batch folders are left in place.
-        Returns the last batch id covered, or None for an empty log."""
-        commits = self.commits()
-        if not commits:
-            return None
-        covered = max(c["batch_id"] for c in commits)
-        if self._fs.exists(join(self.path, "_compacted", f"{covered:020d}.json")):
-            return covered
-        rows = self.read()
-        if keys:
-            keys = list(keys)
-            values = [c for c in rows.columns if c not in keys]
-            rows = rows.groupBy(*keys).agg(
-                F.max_by(F.struct(*values), BATCH_COL).alias("_last")
-            ).select(*keys, *[F.col(f"_last.{c}").alias(c) for c in values])
-        name = f"c{covered:020d}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(join(self.path, "data", name))
-        folder = join(self.path, "_compacted")
-        self._fs.mkdirs(folder)
-        self._fs.write_text(
-            join(folder, f"{covered:020d}.json"), json.dumps({"covered": covered, "data": name})
-        )
-        return covered
-
 
 def latest_per_key(
     rows: DataFrame,
@@ -327,8 +293,8 @@ def _apply_topic(
     table = ServingTable(spark, table_path, key="id", first_seen=first_seen, schema=schema, buckets=buckets)
     done = table.position()
     if done is not None:
-        messages = messages.where(F.col("seq") > F.lit(done))
-        unwrapped = unwrapped.where(F.col("seq") > F.lit(done))
+        after = F.col("seq") > (F.lit(done) if done < 1 << 63 else F.lit(Decimal(done)))
+        messages, unwrapped = messages.where(after), unwrapped.where(after)
     top = messages.agg(F.max("seq").alias("p")).first()["p"]
     if top is None:
         return table

@@ -48,12 +48,10 @@ MONTH_SCHEMA = (
     "id string, year_month string, primary_description string, district string, total_crimes bigint, "
     "arrest_count bigint, domestic_count bigint, fbi_index_count bigint"
 )
-TOPIC_SCHEMA = "seq bigint, msg_key string, msg_value string, broker_time timestamp"
+TOPIC_SCHEMA = "seq decimal(38,0), msg_key string, msg_value string, broker_time timestamp"
 # Key-hash buckets of serving tables that streams upsert every micro-batch:
 # a batch rewrites only the buckets of the keys it changes.
 SERVING_BUCKETS = 16
-# Early-mode result changelogs are folded to one row per group this often.
-COMPACT_EVERY = 100
 
 
 @dataclass
@@ -69,14 +67,6 @@ class StreamOutput:
     def changes(self) -> DataFrame:
         return Changelog(self.spark, self.path).read(self.schema)
 
-    def compact(self) -> int | None:
-        """Fold the result changelog into one base (early mode: the latest
-        row of each group), so reading the result stays proportional to the
-        number of groups, not to the length of the stream. Safe to run while
-        the stream keeps appending batches."""
-        keys = self.keys if self.mode == queries.EARLY else None
-        return Changelog(self.spark, self.path).compact(keys)
-
     def result(self) -> DataFrame:
         """Early mode: the last update of every group. Final mode: the
         emitted rows, each group once."""
@@ -88,8 +78,10 @@ class StreamOutput:
 
 
 def _topic_writer(topic: Changelog, wrap):
+    """Publishes a batch's updates in the order of their windows, so that a
+    key's last message is that of its latest window."""
     def after(rows: DataFrame, batch_id: int) -> None:
-        topic.append(topic_rows(wrap(rows), batch_id), batch_id)
+        topic.append(topic_rows(wrap(rows.orderBy("window_start")), batch_id), batch_id)
 
     return after
 
@@ -107,10 +99,7 @@ def category_count_stream(
         queries.category_counts(enriched, days),
         checkpoint=join(workspace, "_checkpoints", name),
         output_mode=queries.output_mode(mode),
-        sink=changelog_sink(
-            log, _topic_writer(topic, envelope.wrap_counts),
-            compact_every=COMPACT_EVERY if mode == queries.EARLY else None, compact_keys=COUNT_KEYS,
-        ),
+        sink=changelog_sink(log, _topic_writer(topic, envelope.wrap_counts)),
     )
     return StreamOutput(spark, log.path, COUNT_SCHEMA, COUNT_KEYS, mode)
 
@@ -131,10 +120,10 @@ def district_alert_stream(
     def after(rows: DataFrame, batch_id: int) -> None:
         to_topic(rows, batch_id)
         if serving_table is not None:
-            committed = [c for c in topic.commits() if c["batch_id"] == batch_id]
+            committed = topic.commit(batch_id)
             if committed:
                 serving.apply_alert_topic(
-                    spark, spark.read.parquet(topic.data_path(committed[0])).drop("_batch"),
+                    spark, spark.read.parquet(topic.data_path(committed)).drop("_batch"),
                     serving_table, join(workspace, f"{name}_quarantine"), batch_id=batch_id,
                     buckets=SERVING_BUCKETS,
                 )
@@ -150,7 +139,6 @@ def district_alert_stream(
 
 def district_share_stream(
     enriched: DataFrame, workspace: str, days: int = counts.ALERT_DAYS, name: str = "district_share",
-    compact_every: int | None = COMPACT_EVERY,
 ) -> StreamOutput:
     """Running weekly index share of every district (early mode, no threshold)."""
     spark = enriched.sparkSession
@@ -159,7 +147,7 @@ def district_share_stream(
         queries.district_share(enriched, days),
         checkpoint=join(workspace, "_checkpoints", name),
         output_mode="update",
-        sink=changelog_sink(log, compact_every=compact_every, compact_keys=SHARE_KEYS),
+        sink=changelog_sink(log),
     )
     return StreamOutput(spark, log.path, SHARE_SCHEMA, SHARE_KEYS, queries.EARLY)
 
@@ -173,9 +161,7 @@ def monthly_count_stream(
         queries.monthly_counts(enriched, mode),
         checkpoint=join(workspace, "_checkpoints", name),
         output_mode=queries.output_mode(mode),
-        sink=changelog_sink(
-            log, compact_every=COMPACT_EVERY if mode == queries.EARLY else None, compact_keys=MONTH_KEYS
-        ),
+        sink=changelog_sink(log),
     )
     return StreamOutput(spark, log.path, MONTH_SCHEMA, MONTH_KEYS, mode)
 

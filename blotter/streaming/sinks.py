@@ -19,6 +19,7 @@ stateful plan of the micro-batch runs only once.
 from __future__ import annotations
 
 from collections.abc import Callable
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,17 +30,12 @@ from blotter.operators.serving import BATCH_COL, Changelog
 def changelog_sink(
     log: Changelog,
     after: Callable[[DataFrame, int], None] | None = None,
-    compact_every: int | None = None,
-    compact_keys=None,
 ) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function: commit the batch to ``log``, then run
     ``after`` on the committed rows (read back) for downstream outputs.
 
     ``after`` must itself be idempotent per batch id; the sinks in this
-    package are. With ``compact_every``, every that many batches the log is
-    folded (latest row per ``compact_keys`` when given), so an endless stream's
-    result stays proportional to its groups; a replayed batch finds the
-    compaction done and skips it.
+    package are.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -48,17 +44,13 @@ def changelog_sink(
             rows = log.spark.read.parquet(folder) if folder else _committed_batch(log, batch_id)
             if rows is not None:
                 after(rows.drop(BATCH_COL), batch_id)
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            log.compact(compact_keys)
 
     return write
 
 
 def _committed_batch(log: Changelog, batch_id: int) -> DataFrame | None:
-    for c in log.commits():
-        if c["batch_id"] == batch_id:
-            return log.spark.read.parquet(log.data_path(c))
-    return None
+    commit = log.commit(batch_id)
+    return log.spark.read.parquet(log.data_path(commit)) if commit else None
 
 
 def latest_per_group(changes: DataFrame, keys, order_col: str = BATCH_COL) -> DataFrame:
@@ -101,9 +93,14 @@ def run_until_done(
 
 def topic_rows(messages: DataFrame, batch_id: int) -> DataFrame:
     """Messages of one batch in the topic table's shape: ``seq`` (batch, then
-    position), ``msg_key``, ``msg_value`` and the write time as ``broker_time``."""
+    position), ``msg_key``, ``msg_value`` and the write time as ``broker_time``.
+
+    Positions take all 63 bits of Spark's row numbers, so ``seq`` is a decimal:
+    numbers of different batches never meet, however many partitions one has.
+    """
+    start = F.lit(Decimal(int(batch_id) << 63)).cast("decimal(38,0)")
     return messages.select(
-        (F.lit(int(batch_id)).cast("bigint") * F.lit(1 << 40) + F.monotonically_increasing_id()).alias("seq"),
+        (start + F.monotonically_increasing_id()).cast("decimal(38,0)").alias("seq"),
         "msg_key",
         "msg_value",
         F.current_timestamp().alias("broker_time"),

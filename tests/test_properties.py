@@ -94,3 +94,19 @@ def test_lookup_without_broadcast_gives_the_same_rows(spark, small_dir):
     # A bound of one row forces the shuffle-join path.
     shuffled = codes.enrich(decoded, dim, broadcast_max_rows=1)
     assert sorted(map(tuple, broadcast.collect())) == sorted(map(tuple, shuffled.collect()))
+
+
+def test_success_rate_is_rounded_once(spark):
+    from blotter.functions.numbers import success_rate
+
+    rows = spark.createDataFrame([(123_449_996, 1_000_000_000), (1, 3), (0, 0), (7, 7)], "ok bigint, total bigint")
+    rates = [r[0] if r[0] is None else float(r[0]) for r in rows.select(success_rate("ok", "total")).collect()]
+    assert rates == [12.34, 33.33, None, 100.0]
+
+
+def test_colliding_keys_count_windows_not_rows(spark):
+    from blotter.operators.audits import key_collisions
+
+    rows = [("2023-01", "A", "B_1", 1), ("2023-01", "A_B", "1", 1), ("2023-01", "C", "1", 1), ("2023-01", "C", "1", 2)]
+    found = key_collisions(spark.createDataFrame(rows, "year_month string, primary_description string, district string, window_start int"))
+    assert [(r["id"], r["windows"]) for r in found.collect()] == [("2023-01_C_1", 2)]

@@ -12,7 +12,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from blotter.operators import codes
+from blotter.operators import codes, envelope, serving
+from blotter.operators.serving import Changelog
 from blotter.session import join
 from blotter.sources import topics
 from blotter.streaming import jobs, queries
@@ -148,19 +149,6 @@ def test_stream_decode_is_exactly_once(spark, scratch):
     assert incidents.count() == 2
 
 
-def test_compacted_changelog_reads_the_same(spark, scratch):
-    src = join(scratch, "topic")
-    _write_files(spark, src, [[r] for r in LATE_ROWS])
-    stream = topics.read_topic(spark, folder=src, schema=MSG_SCHEMA, stream=True, max_files_per_trigger=1)
-    out = jobs.district_share_stream(queries.enriched_stream(stream, _dimension(spark)), scratch)
-    before = sorted(map(tuple, out.result().collect()))
-    changes_before = out.changes().count()
-    covered = out.compact()
-    assert covered is not None
-    assert sorted(map(tuple, out.result().collect())) == before
-    assert out.changes().count() == len(before) <= changes_before
-
-
 def test_csv_folder_stream_ingest_counts_each_file_once(spark, scratch):
     from blotter.sources.csv_export import read_export_folder
     from tests.fixtures import write_export_folder
@@ -185,11 +173,18 @@ def test_csv_folder_stream_ingest_counts_each_file_once(spark, scratch):
     assert published == 12
 
 
-def test_scheduled_compaction_keeps_results(spark, scratch):
-    src = join(scratch, "topic")
-    _write_files(spark, src, [[r] for r in LATE_ROWS])
-    stream = topics.read_topic(spark, folder=src, schema=MSG_SCHEMA, stream=True, max_files_per_trigger=1)
-    out = jobs.district_share_stream(queries.enriched_stream(stream, _dimension(spark)), scratch, compact_every=2)
-    assert os.listdir(join(scratch, "district_share", "_compacted"))
-    assert _share_of_first_week(out) == (3, 2)
-    assert out.changes().count() <= 4
+def _alerts(spark, week, count):
+    rows = [(dt.datetime(2023, 1, week), dt.datetime(2023, 1, week + 7), str(d), week, 10, 10.0 * week) for d in range(400)]
+    schema = "window_start timestamp, window_end timestamp, district string, fbi_index_crimes bigint, total_crimes bigint, fbi_percentage double"
+    return spark.createDataFrame(rows, schema).repartition(count)
+
+
+def test_no_update_is_lost_in_batches_of_many_partitions(spark, scratch):
+    topic = Changelog(spark, join(scratch, "topic"))
+    publish = jobs._topic_writer(topic, envelope.wrap_alerts)
+    for batch, rows in enumerate([_alerts(spark, 1, 200), _alerts(spark, 2, 200).union(_alerts(spark, 1, 3))]):
+        publish(rows, batch)
+        messages = spark.read.parquet(topic.data_path(topic.commit(batch))).drop("_batch")
+        table = serving.apply_alert_topic(spark, messages, join(scratch, "table"), join(scratch, "bad"), batch_id=batch)
+    assert {r["fbi_index_crimes"] for r in table.read().collect()} == {2}
+    assert table.read().count() == 400
