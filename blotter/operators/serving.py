@@ -25,7 +25,6 @@ from __future__ import annotations
 
 import json
 import uuid
-from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -293,12 +292,13 @@ def _apply_topic(
     table = ServingTable(spark, table_path, key="id", first_seen=first_seen, schema=schema, buckets=buckets)
     done = table.position()
     if done is not None:
-        after = F.col("seq") > (F.lit(done) if done < 1 << 63 else F.lit(Decimal(done)))
+        after = F.col("seq") > (F.lit(done) if done < 1 << 63 else F.lit(str(done)).cast("decimal(38,0)"))
         messages, unwrapped = messages.where(after), unwrapped.where(after)
     top = messages.agg(F.max("seq").alias("p")).first()["p"]
     if top is None:
         return table
-    token = batch_id if batch_id is not None else int(top)
+    # Without batches, the table's versions number the runs.
+    token = batch_id if batch_id is not None else int((table.latest_commit() or {"version": 0})["version"]) + 1
     bad = unwrapped.where(~F.col("valid")).select("seq", "msg_key", "msg_value", "broker_time")
     Changelog(spark, quarantine_path).append(bad, token)
     good = unwrapped.where("valid")

@@ -19,7 +19,6 @@ stateful plan of the micro-batch runs only once.
 from __future__ import annotations
 
 from collections.abc import Callable
-from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -98,7 +97,7 @@ def topic_rows(messages: DataFrame, batch_id: int) -> DataFrame:
     Positions take all 63 bits of Spark's row numbers, so ``seq`` is a decimal:
     numbers of different batches never meet, however many partitions one has.
     """
-    start = F.lit(Decimal(int(batch_id) << 63)).cast("decimal(38,0)")
+    start = F.lit(str(int(batch_id) << 63)).cast("decimal(38,0)")
     return messages.select(
         (start + F.monotonically_increasing_id()).cast("decimal(38,0)").alias("seq"),
         "msg_key",
