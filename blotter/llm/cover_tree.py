@@ -21,8 +21,10 @@ from blotter.llm.vectors import finite, matrix
 
 #: Rows of a block of candidates and of a block of queries.
 BLOCK, QUERY_BLOCK = 4096, 2048
-#: Points below which a node is not split.
-LEAF = 32
+#: Points below which a node is not split, and points its parts must hold on average to be worth a visit each.
+LEAF, PART = 32, 8
+#: Candidates scored at a time.
+STRIP = 1024
 
 
 @dataclass
@@ -39,7 +41,8 @@ def cover_tree(x: np.ndarray) -> Node:
     """A tree whose nodes halve the radius from level to level.
 
     The centres below a node lie further apart than half its radius, and each
-    point belongs to the first that covers it.
+    point belongs to the first that covers it. Points so scattered that most
+    of them would be centres stay together in one node.
     """
     far = np.linalg.norm(x - x[0], axis=1)
     root = Node(x[0], float(far.max()), np.arange(len(x)))
@@ -48,47 +51,44 @@ def cover_tree(x: np.ndarray) -> Node:
         node = todo.pop()
         if len(node.points) <= LEAF or node.radius == 0:
             continue
-        left, center = node.points, node.center
-        while len(left):
+        left, center, parts = node.points, node.center, []
+        while len(left) and len(parts) * PART <= LEAF + len(node.points) - len(left):
             far = np.linalg.norm(x[left] - center, axis=1)
             near = far <= node.radius / 2
             if near.any():
-                node.children.append(Node(center, float(far[near].max()), left[near]))
+                parts.append(Node(center, float(far[near].max()), left[near]))
                 left = left[~near]
             center = x[left[0]] if len(left) else center
-        todo += node.children
+        if not len(left):
+            node.children = parts
+            todo += parts
     return root
 
 
 class _Best:
-    """The k best (score, id) of each query so far; ties go to the smaller id."""
+    """The k best scores of each query so far with their ids, best first; ties go to the smaller id."""
 
     def __init__(self, n: int, k: int):
         self.k = k
-        self.rows, self.scores, self.ids = np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64)
-        self.worst = np.full(n, -np.inf)
+        self.scores, self.ids = np.full((n, k), -np.inf), np.zeros((n, k), np.int64)
+
+    def worst(self, rows: np.ndarray) -> np.ndarray:
+        return self.scores[rows, -1]
 
     def add(self, rows: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
         """``scores`` has a row for each of ``rows`` and a column for each of ``ids``."""
-        if scores.shape[1] > self.k:
-            kth = np.partition(scores, -self.k, axis=1)[:, -self.k]
-            good = scores >= np.maximum(kth, self.worst[rows])[:, None]
-        else:
-            good = scores >= self.worst[rows][:, None]
-        i, j = np.nonzero(good & (scores > -np.inf))
-        mine = np.isin(self.rows, rows)
-        row = np.concatenate([self.rows[mine], rows[i]])
-        score = np.concatenate([self.scores[mine], scores[i, j]])
-        name = np.concatenate([self.ids[mine], ids[j]])
+        least = self.worst(rows)
+        if scores.shape[1] > self.k and np.isneginf(least).any():
+            least = np.maximum(least, np.partition(scores, -self.k, axis=1)[:, -self.k])
+        i, j = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
+        hit = np.unique(i)
+        held = rows[hit]
+        row = np.concatenate([np.repeat(hit, self.k), i])
+        score = np.concatenate([self.scores[held].ravel(), scores[i, j]])
+        name = np.concatenate([self.ids[held].ravel(), ids[j]])
         order = np.lexsort((name, -score, row))
-        row, score, name = row[order], score[order], name[order]
-        rank = np.arange(len(row)) - np.searchsorted(row, row)
-        last = rank == self.k - 1
-        self.worst[row[last]] = score[last]
-        top = rank < self.k
-        self.rows = np.concatenate([self.rows[~mine], row[top]])
-        self.scores = np.concatenate([self.scores[~mine], score[top]])
-        self.ids = np.concatenate([self.ids[~mine], name[top]])
+        top = order[np.searchsorted(row[order], hit)[:, None] + np.arange(self.k)]
+        self.scores[held], self.ids[held] = score[top], name[top]
 
 
 def search(queries: np.ndarray, query_ids: np.ndarray, data: np.ndarray, ids: np.ndarray, k: int) -> _Best:
@@ -106,15 +106,15 @@ def search(queries: np.ndarray, query_ids: np.ndarray, data: np.ndarray, ids: np
             )
             most += 1e-9 * (1 + np.abs(most))  # never rules out a tie by rounding
             order = np.argsort(-most)
-            nodes = [nodes[i] for i in order if most[i] >= best.worst[q.points].min()]
+            nodes = [nodes[i] for i in order[most[order] >= best.worst(q.points).min()]]
             if q.children:
                 break
-            points = [n.points for n in nodes if not n.children]
-            if points:
-                points = np.concatenate(points)
-                scores = queries[q.points] @ data[points].T
-                scores[query_ids[q.points][:, None] == ids[points]] = -np.inf
-                best.add(q.points, scores, ids[points])
+            points = np.concatenate([n.points for n in nodes if not n.children] or [np.zeros(0, np.int64)])
+            for start in range(0, len(points), STRIP):
+                strip = points[start:start + STRIP]
+                scores = queries[q.points] @ data[strip].T
+                scores[query_ids[q.points][:, None] == ids[strip]] = -np.inf
+                best.add(q.points, scores, ids[strip])
             nodes = [c for n in nodes for c in n.children]
         below = [c for n in nodes for c in (n.children or [n])]
         for child in q.children:
@@ -148,8 +148,11 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, scale: int = 256) -> Dat
         x, ids = np.floor(scale * matrix(group["embedding"])), group["vec_id"].to_numpy()
         if not asks.any() or asks.all():
             return pa.table({"query_id": ids[:0], "vec_id": ids[:0], "score": ids[:0]})
-        best = search(x[asks], ids[asks], x[~asks], ids[~asks], k)
-        return pa.table({"query_id": ids[asks][best.rows], "vec_id": best.ids, "score": best.scores.astype(np.int64)})
+        # Rows that share an id lie in one block; with so many places, k different ids are among the best.
+        places = k * int(np.unique(ids[~asks], return_counts=True)[1].max())
+        best = search(x[asks], ids[asks], x[~asks], ids[~asks], places)
+        row, place = np.nonzero(best.scores > -np.inf)
+        return pa.table({"query_id": ids[asks][row], "vec_id": best.ids[row, place], "score": best.scores[row, place].astype(np.int64)})
 
     found = data.unionByName(asked).groupBy("width", "part", "query_part").applyInArrow(block, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
