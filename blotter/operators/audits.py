@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from blotter.functions.numbers import index_share
 from blotter.functions.text import normalise_code
 from blotter.functions.time import DAY_MICROS, month_label
-from blotter.operators.codes import bounded_broadcast
 from blotter.operators.counts import ALERT_THRESHOLD, output_key
 
 ROW_TUPLE = ("date", "iucr", "arrest", "domestic", "district", "com_area", "latitude", "longitude")
@@ -65,10 +64,10 @@ def redeliveries(accepted_messages: DataFrame) -> DataFrame:
 def unmatched_codes(decoded: DataFrame, dimension: DataFrame) -> DataFrame:
     """Codes that miss the code table exactly, per code text (null is a group),
     with whether the trimmed, zero-padded text would match."""
-    codes = bounded_broadcast(dimension.select(F.col("code").alias("_code")))
+    codes = dimension.select(F.col("code").alias("_code"))
     misses = decoded.join(codes, decoded["iucr"] == codes["_code"], "left_anti")
     per_code = misses.groupBy("iucr").agg(F.count("*").alias("rows"))
-    padded = bounded_broadcast(dimension.select(F.col("code").alias("_padded"), F.lit(True).alias("_hit")))
+    padded = dimension.select(F.col("code").alias("_padded"), F.lit(True).alias("_hit"))
     return (
         per_code.join(padded, normalise_code("iucr") == padded["_padded"], "left")
         .select("iucr", "rows", F.coalesce("_hit", F.lit(False)).alias("pads_to_known"))
@@ -106,25 +105,30 @@ def alert_frequency(share: DataFrame, threshold: float = ALERT_THRESHOLD) -> Dat
 def threshold_sweep(enriched: DataFrame, days_options, thresholds) -> DataFrame:
     """Alerts and alerting districts for every (days, threshold) pair.
 
-    One scan and a chain of aggregates for all window lengths and thresholds:
-    each row is repeated once per window length with its window start computed
-    by arithmetic; one aggregate builds every share; a second, per window
+    One scan and a chain of aggregates for all window lengths and thresholds.
+    Rows are first counted per day and district; windows start at midnight and
+    last whole days, so only these counts are repeated per window length. The
+    next aggregate builds every share; another, per window
     length and district, counts the alerting windows at each threshold and
     keeps the largest share (a district alerts at a threshold exactly when its
-    largest share is above it); a third sums per window length. No pair of
+    largest share is above it); the last sums per window length. No pair of
     rows is ever formed. Pairs without alerts report zeros.
     """
     spark = enriched.sparkSession
     days_list = [int(d) for d in days_options]
     levels = [float(t) for t in thresholds]
-    rows = enriched.select(
-        "district", "is_index", F.unix_micros("event_time").alias("_t"),
+    time = F.unix_micros("event_time")
+    daily = enriched.groupBy((time - F.pmod(time, F.lit(DAY_MICROS))).alias("_t"), "district").agg(
+        F.count_if("is_index").alias("_idx"), F.count("*").alias("_total")
+    )
+    rows = daily.select(
+        "district", "_idx", "_total", "_t",
         F.explode(F.array(*[F.lit(d) for d in days_list])).alias("days"),
     )
     width = F.col("days").cast("bigint") * F.lit(DAY_MICROS)
     share = (
         rows.groupBy("days", (F.col("_t") - F.pmod(F.col("_t"), width)).alias("_start"), "district")
-        .agg(F.count_if("is_index").alias("_idx"), F.count("*").alias("_total"))
+        .agg(F.sum("_idx").alias("_idx"), F.sum("_total").alias("_total"))
         .select("days", "district", index_share("_idx", "_total").alias("_pct"))
     )
     per_district = share.groupBy("days", "district").agg(
@@ -159,6 +163,25 @@ def threshold_sweep(enriched: DataFrame, days_options, thresholds) -> DataFrame:
     )
 
 
+def serving_drift(served: DataFrame, window_counts: DataFrame) -> DataFrame:
+    """Keys whose serving row is missing, surplus or different from a recount.
+
+    Later windows overwrite earlier ones that share a key; within one window
+    the greatest category stands.
+    """
+    measures = ("total_crimes", "arrest_count", "domestic_count", "fbi_index_count")
+    recount = window_counts.groupBy(output_key("year_month", "primary_description", "district").alias("id")).agg(
+        F.max_by(F.struct(*measures), F.struct("window_start", "primary_description")).alias("recount")
+    )
+    stored = served.select("id", F.struct(*[F.col(m).cast("bigint").alias(m) for m in measures]).alias("served"))
+    both = stored.join(recount, "id", "full_outer")
+    drift = F.when(F.col("served").isNull(), "missing").when(F.col("recount").isNull(), "extra").otherwise("different")
+    return both.where(~F.col("served").eqNullSafe(F.col("recount"))).select(
+        "id", drift.alias("drift"),
+        *[F.col(f"{side}.{m}").alias(f"{side}_{m}") for side in ("served", "recount") for m in measures],
+    )
+
+
 def category_mix(monthly: DataFrame) -> DataFrame:
     """Each category's share of its district's incidents in a month.
 

@@ -5,9 +5,9 @@ for ``0110``), fields carry spaces or tabs, codes repeat on later lines with
 other values and some lines are short. The dimension keeps one row per
 normalised code, taken whole from its last complete line.
 
-The lookup is a left join on the exact code text. The dimension is small and
-of fixed size, so it is broadcast, but only after a row-count check: beyond
-the bound the join falls back to a regular shuffle join.
+The lookup is a left join on the exact code text. The dimension is small, so
+Spark broadcasts it as long as it stays under ``spark.sql.autoBroadcastJoinThreshold``
+and joins it by shuffle beyond that.
 """
 
 from __future__ import annotations
@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 from blotter.functions.text import normalise_code, trim_control
 
 UNKNOWN_CATEGORY = "UNKNOWN"
-# Above this many codes the dimension is joined by shuffle instead of broadcast.
-BROADCAST_MAX_ROWS = 200_000
 
 
 def complete_lines(codes: DataFrame) -> DataFrame:
@@ -62,7 +60,7 @@ def dimension_size(codes: DataFrame) -> DataFrame:
     lines = codes.select(
         "line_no",
         (F.col("secondary_description").isNull() | F.col("index_code").isNull()).alias("_short"),
-    ).join(bounded_broadcast(winners), "line_no", "left")
+    ).join(winners, "line_no", "left")
     wins = F.coalesce(F.col("_wins"), F.lit(False))
     return lines.agg(
         F.count_if(wins).alias("codes"),
@@ -91,23 +89,11 @@ def naive_flag_audit(codes: DataFrame) -> DataFrame:
     )
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
-
-    The check runs a limited count, so it stops reading after ``max_rows + 1``
-    rows however large the input is.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def enrich(
     incidents: DataFrame,
     dimension: DataFrame,
     code_col: str = "iucr",
     pad_codes: bool = False,
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Attach ``primary_description`` and ``is_index`` to every incident.
 
@@ -117,13 +103,10 @@ def enrich(
     ``UNKNOWN`` and ``is_index`` false. Rows are neither lost nor repeated,
     because the dimension has one row per code.
     """
-    dim = bounded_broadcast(
-        dimension.select(
-            F.col("code").alias("_code"),
-            F.col("primary_description").alias("_category"),
-            F.col("is_index").alias("_is_index"),
-        ),
-        broadcast_max_rows,
+    dim = dimension.select(
+        F.col("code").alias("_code"),
+        F.col("primary_description").alias("_category"),
+        F.col("is_index").alias("_is_index"),
     )
     src = incidents
     if pad_codes:

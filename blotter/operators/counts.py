@@ -75,14 +75,19 @@ def output_key(*cols) -> F.Column:
     return F.concat_ws("_", *[F.col(c) if isinstance(c, str) else c for c in cols])
 
 
-def monthly_category_counts(enriched: DataFrame) -> DataFrame:
-    """Counts per calendar month (UTC), category and district."""
+def monthly_category_counts(enriched: DataFrame, first_seen: str | None = None) -> DataFrame:
+    """Counts per calendar month (UTC), category and district.
+
+    With ``first_seen``, ``created_at`` is that column's value on the group's
+    first arrival.
+    """
+    created = [F.min_by(first_seen, "seq").alias("created_at")] if first_seen else []
     grouped = enriched.groupBy(
         month_label("event_time").alias("year_month"), "primary_description", "district"
-    ).agg(*_measures())
+    ).agg(*_measures(), *created)
     return grouped.select(
         output_key("year_month", "primary_description", "district").alias("id"),
-        *MONTHLY_COLUMNS[1:],
+        *MONTHLY_COLUMNS[1:], *(["created_at"] if first_seen else []),
     )
 
 

@@ -21,15 +21,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.envelope import is_json_number, json_kind
+from blotter.functions.envelope import json_kind
 from blotter.functions.once import with_columns_once
 from blotter.functions.text import (
     boolean_text_any_case,
     decimal_value,
-    is_blank,
     is_boolean_text_any_case,
 )
 from blotter.functions.time import parse_event_time
+from blotter.sources.tables import RAW_ROW_FIELDS
 
 # The nine fields of an incident message, in the order the producer writes them.
 INCIDENT_FIELDS = (
@@ -107,11 +107,14 @@ def classify_messages(messages: DataFrame, value_col: str = "msg_value") -> Data
     )
 
 
+def accepted(messages: DataFrame, keep=()) -> DataFrame:
+    """Accepted incidents with the message columns named in ``keep``."""
+    return classify_messages(messages).where(F.col("status") == F.lit(ACCEPTED)).select(*DECODED_COLUMNS, *keep)
+
+
 def decode(messages: DataFrame) -> DataFrame:
     """Accepted incidents; one row per accepted message, redeliveries kept."""
-    return classify_messages(messages).where(F.col("status") == F.lit(ACCEPTED)).select(
-        *DECODED_COLUMNS
-    )
+    return accepted(messages)
 
 
 def rejects(messages: DataFrame) -> DataFrame:
@@ -121,50 +124,22 @@ def rejects(messages: DataFrame) -> DataFrame:
     )
 
 
-def json_lines_sent(lines: DataFrame, value_col: str = "msg_value") -> DataFrame:
-    """Whether each JSON line of an incident file passes the export's checks
-    (``seq``, ``sent``).
+def json_lines(lines: DataFrame, value_col: str = "msg_value") -> DataFrame:
+    """JSON lines of incident files as export rows: every field as text.
 
-    Strict about JSON types, as a typed binder is: Arrest and Domestic must be
-    booleans, Latitude and Longitude numbers (or null or absent), and no field
-    outside the nine may appear. ID and Date must be present and not blank, and
-    coordinates that are present must lie in range. Each line is parsed once
-    into a variant; the checks navigate that binary value.
+    A value counts by its text, quoted or not; absent, null and empty values
+    are null. ``whole`` is false when the line is no JSON object, has a field
+    outside the nine or a value that is an object or array.
     """
+    value = F.col(value_col)
     parsed = with_columns_once(lines, {
-        "_v": F.try_parse_json(F.col(value_col)),
-        "_keys": F.json_object_keys(F.col(value_col)),
+        "_v": F.try_parse_json(value), "_keys": F.json_object_keys(value), "_j": F.from_json(value, _AS_TEXT),
     })
-    v = F.col("_v")
     allowed = F.array(*[F.lit(f) for f in INCIDENT_FIELDS])
-
-    def kind(field: str) -> Column:
-        return json_kind(v, f"$.{field}")
-
-    def absent_or_null(field: str) -> Column:
-        return kind(field).isNull() | (kind(field) == F.lit("VOID"))
-
-    def bool_ok(field: str) -> Column:
-        return absent_or_null(field) | (kind(field) == F.lit("BOOLEAN"))
-
-    def number_ok(field: str) -> Column:
-        return absent_or_null(field) | is_json_number(v, f"$.{field}")
-
-    def text_of(field: str) -> Column:
-        return F.try_variant_get(v, f"$.{field}", "string")
-
-    lat = F.try_variant_get(v, "$.Latitude", "double")
-    lon = F.try_variant_get(v, "$.Longitude", "double")
-    ok = (
-        F.col("_keys").isNotNull()
-        & F.forall("_keys", lambda k: F.array_contains(allowed, k))
-        & ~is_blank(text_of("ID"))
-        & ~is_blank(text_of("Date"))
-        & bool_ok("Arrest")
-        & bool_ok("Domestic")
-        & number_ok("Latitude")
-        & number_ok("Longitude")
-        & (lat.isNull() | lat.between(-90.0, 90.0))
-        & (lon.isNull() | lon.between(-180.0, 180.0))
+    whole = F.col("_v").isNotNull() & F.forall("_keys", lambda k: F.array_contains(allowed, k))
+    for field in INCIDENT_FIELDS:
+        whole &= ~F.coalesce(json_kind(F.col("_v"), f"$.{field}").rlike("^(OBJECT|ARRAY)"), F.lit(False))
+    return parsed.select(
+        "seq", F.coalesce(whole, F.lit(False)).alias("whole"),
+        *[F.nullif(F.col("_j")[f], F.lit("")).alias(c) for f, c in zip(INCIDENT_FIELDS, RAW_ROW_FIELDS)],
     )
-    return parsed.select("seq", F.coalesce(ok, F.lit(False)).alias("sent"))

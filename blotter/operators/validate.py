@@ -70,8 +70,13 @@ def eligible_rows(rows: DataFrame) -> DataFrame:
 
 def classify(rows: DataFrame) -> DataFrame:
     """Add ``status`` and ``reason`` (null when accepted) to eligible rows."""
+    return judge(eligible_rows(rows))
+
+
+def judge(rows: DataFrame) -> DataFrame:
+    """Add ``status`` and ``reason`` to every row, whatever its file."""
     bad_shape, bad_value = malformed_reason(), invalid_reason()
-    checked = _checked(eligible_rows(rows))
+    checked = _checked(rows)
     return (
         checked
         .withColumn(

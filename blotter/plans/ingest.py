@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions.numbers import success_rate
 from blotter.functions.time import month_label, parse_event_time
 from blotter.operators import audits, publish, validate
-from blotter.operators.decode import json_lines_sent
+from blotter.operators.decode import INCIDENT_FIELDS, json_lines
 from blotter.plans.common import start
-from blotter.session import join, new_workspace
+from blotter.session import join, new_workspace, stage
 from blotter.sources import tables, topics
+from blotter.sources.tables import RAW_ROW_FIELDS
 
 # Oracle SQL (DuckDB): classification of export rows.
 _TRIM = r"regexp_replace({c}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
@@ -83,25 +85,20 @@ REJECTED_INCIDENTS_SQL = (
     "SELECT seq, file_name, line_no, id, date, iucr, arrest, domestic, district, com_area, latitude, longitude, status\n"
     "FROM c WHERE status <> 'accepted'"
 )
-_KIND = "json_type(msg_value, '$.{f}')"
+_FIELDS = dict(zip(RAW_ROW_FIELDS, INCIDENT_FIELDS))
 INCIDENT_JSON_FILE_INGEST_SQL = (
-    "WITH l AS (SELECT seq, msg_value,\n"
-    "  CASE WHEN json_valid(msg_value) THEN json_type(msg_value) = 'OBJECT' ELSE false END AS obj\n"
+    "WITH o AS (SELECT seq, CASE WHEN json_valid(msg_value) THEN CASE WHEN json_type(msg_value) = 'OBJECT' THEN msg_value END END AS line\n"
     "  FROM incident_messages WHERE msg_value IS NOT NULL),\n"
-    "o AS (SELECT seq, CASE WHEN obj THEN msg_value END AS msg_value FROM l)\n"
-    "SELECT seq, coalesce(msg_value IS NOT NULL\n"
-    "  AND len(list_filter(json_keys(msg_value), lambda k: NOT list_contains(\n"
-    "    ['ID','Date','IUCR','Arrest','Domestic','District','ComArea','Latitude','Longitude'], k))) = 0\n"
-    "  AND regexp_replace(coalesce(json_extract_string(msg_value, '$.ID'), ''), '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') <> ''\n"
-    "  AND regexp_replace(coalesce(json_extract_string(msg_value, '$.Date'), ''), '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') <> ''\n"
-    + "".join(f"  AND coalesce({_KIND.format(f=f)}, 'NULL') IN ('NULL', 'BOOLEAN')\n" for f in ("Arrest", "Domestic"))
-    + "".join(f"  AND coalesce({_KIND.format(f=f)}, 'NULL') IN ('NULL', 'UBIGINT', 'BIGINT', 'DOUBLE')\n"
-              for f in ("Latitude", "Longitude"))
-    + "  AND coalesce(TRY_CAST(json_extract(msg_value, '$.Latitude') AS DOUBLE) BETWEEN -90 AND 90, true)\n"
-    "  AND coalesce(TRY_CAST(json_extract(msg_value, '$.Longitude') AS DOUBLE) BETWEEN -180 AND 180, true)\n"
-    "  , false) AS sent FROM o"
+    "json_rows AS (SELECT seq, 'part-' AS file_name, 1 AS line_no,\n  "
+    + ", ".join(f"nullif(json_extract_string(line, '$.{f}'), '') AS {c}" for c, f in _FIELDS.items())
+    + ",\n  line IS NOT NULL AND len(list_filter(json_keys(line), lambda k: NOT list_contains("
+    + str(list(_FIELDS.values())) + ", k))) = 0\n"
+    + "".join(f"  AND coalesce(json_type(line, '$.{f}'), 'NULL') NOT IN ('OBJECT', 'ARRAY')\n" for f in _FIELDS.values())
+    + "  AS whole FROM o),\nc AS (" + CLASSIFIED_ROWS_SQL.replace("incident_rows", "json_rows") + ")\n"
+    "SELECT seq, coalesce(whole, false) AND status = 'accepted' AS sent FROM c"
 )
 
+
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.incident_rows(spark, data_dir)
 
@@ -129,9 +126,10 @@ def validate_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Malformed and invalid rows with their raw text, for inspection."""
+    """Writes malformed and invalid rows with their raw text to a quarantine
+    table, for inspection, and returns it."""
     start(spark)
-    return validate.rejected(_rows(spark, data_dir))
+    return stage(validate.rejected(_rows(spark, data_dir)), "row-quarantine")
 
 
 def publish_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,10 +187,29 @@ def incident_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(paths["topic"])
 
 
+def run_json_ingest(lines: DataFrame, out_dir: str) -> dict:
+    """Ingest JSON lines (``seq``, ``msg_value``) by the rules of export rows.
+
+    Writes ``<out>/lines`` (fields, and whether each line was sent),
+    ``<out>/topic`` (messages) and ``<out>/summary`` (sent, skipped, rate).
+    """
+    spark = lines.sparkSession
+    paths = {name: join(out_dir, name) for name in ("lines", "topic", "summary")}
+    judged = validate.judge(json_lines(lines))
+    judged.withColumn("sent", F.col("whole") & (F.col("status") == validate.ACCEPTED)).write.parquet(paths["lines"])
+    judged = spark.read.parquet(paths["lines"])
+    topics.write_topic(publish.to_messages(judged.where("sent")), folder=paths["topic"])
+    totals = judged.agg(F.count_if("sent").alias("sent"), F.count_if(~F.col("sent")).alias("skipped"))
+    rate = success_rate(F.col("sent"), F.col("sent") + F.col("skipped"))
+    totals.withColumn("success_rate", rate).write.parquet(paths["summary"])
+    return paths
+
+
 def incident_json_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """JSON lines of incident files: which are sent and which skipped."""
+    """Ingest JSON lines of incident files; which were sent and which skipped."""
     start(spark)
     lines = tables.incident_messages(spark, data_dir, ["seq", "msg_value"]).where(
         F.col("msg_value").isNotNull()
     )
-    return json_lines_sent(lines)
+    paths = run_json_ingest(lines, new_workspace(spark, "json-ingest"))
+    return spark.read.parquet(paths["lines"]).select("seq", "sent")

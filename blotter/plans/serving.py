@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.numbers import narrow_int, serving_percentage
-from blotter.operators import counts, serving
+from blotter.operators import audits, codes, counts, decode, serving
 from blotter.operators.serving import ALERT_VALUES, COUNT_VALUES, apply_alert_topic, apply_count_topic
-from blotter.plans.analytics import DISTRICT_ALERTS_SQL
-from blotter.plans.common import enriched_incidents, start
+from blotter.plans.analytics import DISTRICT_ALERTS_SQL, WINDOW_CATEGORY_COUNTS_SQL
+from blotter.plans.common import dimension, enriched_incidents, start
 from blotter.plans.envelopes import UNWRAP_ALERT_ENVELOPES_SQL, UNWRAP_COUNT_ENVELOPES_SQL
 from blotter.session import join, new_workspace
 from blotter.sources import tables
@@ -62,6 +62,19 @@ ALERT_HISTORY_BY_WINDOW_SQL = (
 )
 
 
+_MEASURES = ("total_crimes", "arrest_count", "domestic_count", "fbi_index_count")
+SERVING_TABLE_DRIFT_SQL = (
+    "WITH s AS (" + COUNT_SINK_UPSERT_SQL + "), w AS (" + WINDOW_CATEGORY_COUNTS_SQL + "),\n"
+    "k AS (SELECT *, concat_ws('_', year_month, primary_description, district) AS id FROM w),\n"
+    "r AS (SELECT * FROM k QUALIFY row_number() OVER (PARTITION BY id ORDER BY window_start DESC, primary_description DESC) = 1)\n"
+    "SELECT coalesce(s.id, r.id) AS id,\n"
+    "  CASE WHEN s.id IS NULL THEN 'missing' WHEN r.id IS NULL THEN 'extra' ELSE 'different' END AS drift,\n  "
+    + ", ".join(f"{side[0]}.{m}::BIGINT AS {side}_{m}" for side in ("served", "recount") for m in _MEASURES)
+    + "\nFROM s FULL JOIN r ON s.id = r.id WHERE s.id IS NULL OR r.id IS NULL OR "
+    + " OR ".join(f"s.{m} <> r.{m}" for m in _MEASURES)
+)
+
+
 def _count_table(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = new_workspace(spark, "count-sink")
     table = apply_count_topic(
@@ -139,13 +152,14 @@ def upsert_monthly_counts(
     """Merge calendar-month counts into their serving table by id.
 
     Counts are narrowed to int (beyond 32 bits fails the job); ``created_at``
-    is ``now`` for new ids and kept for existing ones.
+    is that of ``monthly`` if it has one, else ``now``, for new ids and kept
+    for existing ones.
     """
-    stamp = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    stamp = F.lit(now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp")
     rows = monthly.select(
         "id", "year_month", "primary_description", "district",
         *[narrow_int(c, c).alias(c) for c in ("total_crimes", "arrest_count", "domestic_count", "fbi_index_count")],
-        F.lit(stamp).cast("timestamp").alias("created_at"),
+        F.col("created_at") if "created_at" in monthly.columns else stamp.alias("created_at"),
     )
     table = serving.ServingTable(spark, table_path, key="id", first_seen="created_at")
     table.upsert(rows, batch_id=batch_id)
@@ -153,10 +167,12 @@ def upsert_monthly_counts(
 
 
 def monthly_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Calendar-month counts merged into their serving table."""
+    """Calendar-month counts merged into their serving table; a row counts as
+    created when the broker stored its first incident, so reruns agree."""
     start(spark)
     ws = new_workspace(spark, "monthly-serving")
-    monthly = counts.monthly_category_counts(enriched_incidents(spark, data_dir))
+    accepted = decode.accepted(tables.incident_messages(spark, data_dir), keep=["broker_time"])
+    monthly = counts.monthly_category_counts(codes.enrich(accepted, dimension(spark, data_dir)), "broker_time")
     return upsert_monthly_counts(spark, monthly, join(ws, "monthly_counts")).read()
 
 
@@ -177,3 +193,10 @@ def alert_history_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
     table = serving.ServingTable(spark, join(ws, "alert_history"), key="id", first_seen=None)
     table.upsert(rows)
     return table.read()
+
+
+def serving_table_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys whose count serving row differs from a recount of the incident topic."""
+    start(spark)
+    recount = counts.window_category_counts(enriched_incidents(spark, data_dir))
+    return audits.serving_drift(_count_table(spark, data_dir), recount)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from blotter.plans import analytics, ingest, serving
 from blotter.session import join, new_workspace
 from blotter.sources import tables
@@ -45,3 +47,31 @@ def test_command_line_runs_a_job_with_parameters(spark, small_dir, scratch):
     out = join(scratch, "alerts")
     rows = run(spark, "analytics.district_alerts", small_dir, out, ["days=7", "threshold=60"])
     assert rows == analytics.district_alerts(spark, small_dir).count()
+
+
+def test_current_incidents_do_not_depend_on_the_order_of_files(spark, odd_dir, scratch):
+    from blotter.operators import incidents, validate
+
+    rows = validate.accepted(tables.incident_rows(spark, odd_dir)).where("seq < 4000")
+    path = join(scratch, "current")
+    for part in (1, 0, 1):
+        table = incidents.merge_current(spark, rows.where(F.col("seq") % 2 == part), path)
+    want = incidents.latest(incidents.typed(rows))
+    assert sorted(map(str, table.read().select(*want.columns).collect())) == sorted(map(str, want.collect()))
+
+
+def test_monthly_serving_rows_are_the_same_in_every_run(spark, odd_dir):
+    first, second = (sorted(map(str, serving.monthly_counts_upsert(spark, odd_dir).collect())) for _ in range(2))
+    assert first == second
+
+
+def test_json_lines_count_values_by_their_text(spark, scratch):
+    # Made-up lines.
+    values = [
+        '{"ID": 1, "Date": "x", "Arrest": "True", "Latitude": "41.5"}', '{"ID": "1", "Date": "x", "Arrest": true, "Latitude": 41.5}',
+        '{"ID": "1", "Date": "x", "Arrest": "yes"}', '{"ID": "1", "Date": "x", "ComArea": [1]}', '{"ID": "", "Date": "x"}', "[]",
+        '{"ID": "1", "Date": "x", "Beat": "1"}', '{"ID": "1", "Date": "x", "Domestic": "", "Longitude": null}',
+    ]
+    paths = ingest.run_json_ingest(spark.createDataFrame(list(enumerate(values)), "seq long, msg_value string"), scratch + "/out")
+    assert {r["seq"] for r in spark.read.parquet(paths["topic"]).collect()} == {0, 1, 7}
+    assert tuple(spark.read.parquet(paths["summary"]).first())[:2] == (3, 5)

@@ -91,9 +91,13 @@ def test_lookup_without_broadcast_gives_the_same_rows(spark, small_dir):
     decoded = decoded_incidents(spark, small_dir)
     dim = dimension(spark, small_dir)
     broadcast = codes.enrich(decoded, dim)
-    # A bound of one row forces the shuffle-join path.
-    shuffled = codes.enrich(decoded, dim, broadcast_max_rows=1)
-    assert sorted(map(tuple, broadcast.collect())) == sorted(map(tuple, shuffled.collect()))
+    expected = sorted(map(tuple, broadcast.collect()))
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert sorted(map(tuple, codes.enrich(decoded, dim).collect())) == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
 
 
 def test_success_rate_is_rounded_once(spark):
