@@ -10,11 +10,13 @@ function would compute in a single task. Here it is computed in parallel:
 1. rows are cut into blocks of consecutive ``seq`` values; because ``seq`` is
    unique, a block never holds more than ``block_width`` rows, so no task is
    ever larger than that, whatever the skew of keys or districts;
-2. one shuffle by block, then a running maximum inside each block;
-3. the maximum of each block, then the running maximum over blocks (one row
-   per block, a table far smaller than the data);
-4. the two combine into the stream time of every row through a join whose big
-   side is already partitioned by block, so only the small side moves.
+2. each task sends the largest time of its blocks, and a running maximum over
+   blocks follows (one row per block, a table far smaller than the data);
+3. one shuffle of the rows by block gives the running maximum inside each, and
+   the small table of blocks is joined to it.
+
+The ``seq`` of a topic read from Kafka leaves gaps; give a width of
+``BLOCK_WIDTH * KAFKA_SEQ_STEP`` there.
 """
 
 from __future__ import annotations
@@ -33,22 +35,24 @@ def with_stream_time(
     order_col: str = "seq",
     time_col: str = "event_time",
     block_width: int = BLOCK_WIDTH,
+    since: int | None = None,
 ) -> DataFrame:
     """Add ``stream_time``: the largest ``time_col`` among rows with a smaller
-    ``order_col`` (null for the first row)."""
+    ``order_col`` (null for the first row). ``since`` is the largest time of
+    rows that came before these, in microseconds."""
     blocked = rows.withColumn("_block", F.floor(F.col(order_col) / F.lit(int(block_width))))
     inside = Window.partitionBy("_block").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy("_block")
-    ranked = blocked.withColumn("_before_in_block", F.max(time_col).over(inside)).withColumn(
-        "_block_max", F.max(time_col).over(whole)
-    )
-    blocks = ranked.groupBy("_block").agg(F.max("_block_max").alias("_block_max"))
     over_blocks = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = blocks.select("_block", F.max("_block_max").over(over_blocks).alias("_before_block"))
+    prefix = blocked.groupBy("_block").agg(F.max(time_col).alias("_block_max")).select(
+        "_block", F.max("_block_max").over(over_blocks).alias("_before_block")
+    )
     return (
-        ranked.join(prefix, "_block", "left")
-        .withColumn("stream_time", F.greatest("_before_block", "_before_in_block"))
-        .drop("_block", "_before_in_block", "_block_max", "_before_block")
+        blocked.withColumn("_before_in_block", F.max(time_col).over(inside))
+        .join(prefix, "_block", "left")
+        .withColumn("stream_time", F.greatest(
+            "_before_block", "_before_in_block", F.timestamp_micros(F.lit(since).cast("bigint"))
+        ))
+        .drop("_block", "_before_in_block", "_before_block")
     )
 
 

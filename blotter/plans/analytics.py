@@ -189,8 +189,8 @@ def stream_late_drop(spark: SparkSession, data_dir: str, days: int = counts.ALER
 def late_rows_by_window(spark: SparkSession, data_dir: str, days: int = counts.ALERT_DAYS) -> DataFrame:
     """Per weekly window and district: rows, late rows and the largest delay."""
     start(spark)
-    enriched = stage(enriched_incidents(spark, data_dir).select("seq", "event_time", "district"), "late-rows")
-    return lateness.late_rows_by_window(enriched, days)
+    decoded = stage(decoded_incidents(spark, data_dir).select("seq", "event_time", "district"), "late-rows")
+    return lateness.late_rows_by_window(decoded, days)
 
 
 def file_category_counts(spark: SparkSession, data_dir: str, days: int = counts.COUNT_DAYS) -> DataFrame:

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from blotter.sources.tables import MESSAGES_SCHEMA
 
+# Numbers between consecutive offsets of a Kafka partition: room for its partitions.
+KAFKA_SEQ_STEP = 1 << 16
+
 
 def read_topic(
     spark: SparkSession,
@@ -45,7 +48,7 @@ def read_topic(
         # Kafka orders messages only inside a partition; (offset, partition)
         # is a unique order key that follows each partition's order.
         return raw.select(
-            (F.col("offset") * F.lit(1 << 16) + F.col("partition")).alias("seq"),
+            (F.col("offset") * F.lit(KAFKA_SEQ_STEP) + F.col("partition")).alias("seq"),
             F.col("partition").alias("msg_partition"),
             F.col("offset").alias("msg_offset"),
             F.col("key").cast("string").alias("msg_key"),

@@ -7,10 +7,9 @@ folder, which holds its checkpoints, changelogs and topics. Running a job
 again with the same workspace resumes it where it stopped; a new workspace
 reprocesses from the start with empty state.
 
-Jobs run with ``availableNow``: they process what is there and stop, which is
-how backfills, tests and scheduled runs use them. For a service that runs
-forever, pass the same DataFrames to ``writeStream`` with a processing-time
-trigger and the same sinks.
+Jobs process what is there and stop, which is how backfills and scheduled runs
+use them. :func:`incident_app` can also run as a service: with ``every``, both
+of its streams go on at that interval until they are stopped.
 """
 
 from __future__ import annotations
@@ -19,13 +18,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from blotter.functions.numbers import success_rate
 from blotter.operators import counts, decode, envelope, publish, serving, validate
 from blotter.operators.serving import Changelog
 from blotter.session import join
 from blotter.streaming import queries
-from blotter.streaming.sinks import changelog_sink, latest_per_group, run_until_done, topic_rows
+from blotter.streaming.sinks import (
+    batch_numbers, changelog_sink, finish, latest_per_group, run_until_done, start_query, topic_rows,
+)
 
 COUNT_KEYS = ("window_start", "primary_description", "district")
 SHARE_KEYS = ("window_start", "district")
@@ -63,6 +65,7 @@ class StreamOutput:
     schema: str
     keys: tuple
     mode: str
+    query: StreamingQuery | None = None
 
     def changes(self) -> DataFrame:
         return Changelog(self.spark, self.path).read(self.schema)
@@ -86,28 +89,43 @@ def _topic_writer(topic: Changelog, wrap):
     return after
 
 
-def category_count_stream(
+def category_count_stream(enriched: DataFrame, workspace: str, *args, **options) -> StreamOutput:
+    """Runs :func:`start_category_counts` over what is there."""
+    out = start_category_counts(enriched, workspace, *args, **options)
+    finish(out.query)
+    return out
+
+
+def start_category_counts(
     enriched: DataFrame, workspace: str, mode: str = queries.EARLY, days: int = counts.COUNT_DAYS,
-    name: str = "category_counts",
+    name: str = "category_counts", every: str | None = None,
 ) -> StreamOutput:
     """30-day category counts. Writes the result changelog and the count
     topic (enveloped updates keyed ``yearMonth_category_district``)."""
     spark = enriched.sparkSession
     log = Changelog(spark, join(workspace, name))
     topic = Changelog(spark, join(workspace, f"{name}_topic"))
-    run_until_done(
+    query = start_query(
         queries.category_counts(enriched, days),
         checkpoint=join(workspace, "_checkpoints", name),
         output_mode=queries.output_mode(mode),
         sink=changelog_sink(log, _topic_writer(topic, envelope.wrap_counts)),
+        every=every,
     )
-    return StreamOutput(spark, log.path, COUNT_SCHEMA, COUNT_KEYS, mode)
+    return StreamOutput(spark, log.path, COUNT_SCHEMA, COUNT_KEYS, mode, query)
+
 
+def district_alert_stream(enriched: DataFrame, workspace: str, *args, **options) -> StreamOutput:
+    """Runs :func:`start_district_alerts` over what is there."""
+    out = start_district_alerts(enriched, workspace, *args, **options)
+    finish(out.query)
+    return out
 
-def district_alert_stream(
+
+def start_district_alerts(
     enriched: DataFrame, workspace: str, mode: str = queries.FINAL, days: int = counts.ALERT_DAYS,
     threshold: float = counts.ALERT_THRESHOLD, name: str = "district_alerts",
-    serving_table: str | None = None,
+    serving_table: str | None = None, every: str | None = None,
 ) -> StreamOutput:
     """District alerts. Writes the alert changelog and the alert topic
     (enveloped, keyed by district); with ``serving_table``, also upserts every
@@ -128,13 +146,14 @@ def district_alert_stream(
                     buckets=SERVING_BUCKETS,
                 )
 
-    run_until_done(
+    query = start_query(
         queries.district_alerts(enriched, days, threshold),
         checkpoint=join(workspace, "_checkpoints", name),
         output_mode=queries.output_mode(mode),
         sink=changelog_sink(log, after),
+        every=every,
     )
-    return StreamOutput(spark, log.path, ALERT_SCHEMA, ALERT_KEYS, mode)
+    return StreamOutput(spark, log.path, ALERT_SCHEMA, ALERT_KEYS, mode, query)
 
 
 def district_share_stream(
@@ -169,16 +188,22 @@ def monthly_count_stream(
 def incident_app(
     messages: DataFrame, dimension: DataFrame, workspace: str, mode: str = queries.FINAL,
     days: int = counts.ALERT_DAYS, threshold: float = counts.ALERT_THRESHOLD,
-    alert_serving_table: str | None = None,
+    alert_serving_table: str | None = None, every: str | None = None,
 ) -> tuple[StreamOutput, StreamOutput]:
     """The analysis service: one decoded, enriched incident stream feeding the
     category-count stream and the district-alert stream, each with its own
-    checkpoint."""
+    checkpoint, side by side.
+
+    With ``every`` the service goes on at that interval; stop it by stopping
+    the ``query`` of both outputs.
+    """
     enriched = queries.enriched_stream(messages, dimension)
-    counts_out = category_count_stream(enriched, workspace, mode)
-    alerts_out = district_alert_stream(
-        enriched, workspace, mode, days, threshold, serving_table=alert_serving_table
+    counts_out = start_category_counts(enriched, workspace, mode, every=every)
+    alerts_out = start_district_alerts(
+        enriched, workspace, mode, days, threshold, serving_table=alert_serving_table, every=every
     )
+    if every is None:
+        finish(counts_out.query, alerts_out.query)
     return counts_out, alerts_out
 
 
@@ -251,10 +276,7 @@ def file_ingest_stream(rows: DataFrame, workspace: str) -> DataFrame:
         if "seq" not in batch.columns:
             # Rows read straight from CSV files carry no arrival number; number
             # them by micro-batch, then by position inside the batch.
-            batch = batch.withColumn(
-                "seq",
-                F.lit(int(batch_id)).cast("bigint") * F.lit(1 << 40) + F.monotonically_increasing_id(),
-            )
+            batch = batch.withColumn("seq", batch_numbers(batch_id))
         ok = F.col("status") == validate.ACCEPTED
         topic.append(publish.to_messages(batch.where(ok)), batch_id)
         quarantine.append(batch.where(~ok).drop("reason"), batch_id)

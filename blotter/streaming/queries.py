@@ -71,6 +71,9 @@ def monthly_counts(enriched: DataFrame, mode: str = EARLY) -> DataFrame:
     """
     if mode == EARLY:
         return counts.monthly_category_counts(enriched)
+    # Each task merges the sessions of its own rows, so a busy district sends
+    # one session a month and not one an incident.
+    enriched.sparkSession.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
     timed = enriched.withWatermark("event_time", GRACE)
     grouped = timed.groupBy(
         month_label("event_time").alias("year_month"),

@@ -20,8 +20,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from blotter.operators.serving import BATCH_COL, Changelog
 
@@ -62,44 +63,61 @@ def latest_per_group(changes: DataFrame, keys, order_col: str = BATCH_COL) -> Da
     ).select(*keys, *[F.col(f"_last.{c}").alias(c) for c in values])
 
 
-def run_until_done(
+def start_query(
     df: DataFrame,
     *,
     checkpoint: str,
     output_mode: str,
     sink: Callable[[DataFrame, int], None],
-    name: str | None = None,
-) -> None:
-    """Process everything available, then stop (``availableNow``).
+    every: str | None = None,
+) -> StreamingQuery:
+    """Start a query that processes everything available and then stops or,
+    with ``every`` (such as ``"10 seconds"``), goes on at that interval.
 
     Rerunning with the same checkpoint resumes after the last completed batch:
     the source's offsets and the operators' state come from the checkpoint.
     """
-    writer = (
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return (
         df.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .foreachBatch(sink)
+        .start()
     )
-    if name:
-        writer = writer.queryName(name)
-    query = writer.start()
-    query.awaitTermination()
-    error = query.exception()
-    if error is not None:
-        raise RuntimeError(f"streaming query {name or query.id} failed: {error}")
 
 
-def topic_rows(messages: DataFrame, batch_id: int) -> DataFrame:
-    """Messages of one batch in the topic table's shape: ``seq`` (batch, then
-    position), ``msg_key``, ``msg_value`` and the write time as ``broker_time``.
+def finish(*started: StreamingQuery) -> None:
+    """Wait for all queries to end. When one fails, the others are stopped."""
+    try:
+        for query in started:
+            query.awaitTermination()
+    finally:
+        for query in started:
+            query.stop()
+
+
+def run_until_done(df: DataFrame, **options) -> None:
+    """Process everything available, then stop; options as for :func:`start_query`."""
+    finish(start_query(df, **options))
+
 
-    Positions take all 63 bits of Spark's row numbers, so ``seq`` is a decimal:
-    numbers of different batches never meet, however many partitions one has.
+def batch_numbers(batch_id: int) -> Column:
+    """A number for each row of a batch: the batch, then the position in it.
+
+    Positions take all 63 bits of Spark's row numbers, so the number is a
+    decimal: those of different batches never meet, however many partitions
+    one has.
     """
     start = F.lit(str(int(batch_id) << 63)).cast("decimal(38,0)")
+    return (start + F.monotonically_increasing_id()).cast("decimal(38,0)")
+
+
+def topic_rows(messages: DataFrame, batch_id: int) -> DataFrame:
+    """Messages of one batch in the topic table's shape: ``seq`` (batch, then
+    position), ``msg_key``, ``msg_value`` and the write time as ``broker_time``."""
     return messages.select(
-        (start + F.monotonically_increasing_id()).cast("decimal(38,0)").alias("seq"),
+        batch_numbers(batch_id).alias("seq"),
         "msg_key",
         "msg_value",
         F.current_timestamp().alias("broker_time"),

@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -188,3 +189,25 @@ def test_no_update_is_lost_in_batches_of_many_partitions(spark, scratch):
         table = serving.apply_alert_topic(spark, messages, join(scratch, "table"), join(scratch, "bad"), batch_id=batch)
     assert {r["fbi_index_crimes"] for r in table.read().collect()} == {2}
     assert table.read().count() == 400
+
+
+def test_service_advances_both_outputs_until_stopped(spark, scratch):
+    src = join(scratch, "topic")
+    _write_files(spark, src, [LATE_ROWS[:1]])
+    stream = topics.read_topic(spark, folder=src, schema=MSG_SCHEMA, stream=True)
+    outputs = jobs.incident_app(stream, _dimension(spark), join(scratch, "work"), queries.EARLY, every="1 second")
+
+    def wait_for(total):
+        until = time.monotonic() + 60
+        while any((out.changes().agg(F.max("total_crimes")).first()[0] or 0) < total for out in outputs):
+            assert time.monotonic() < until and all(out.query.isActive for out in outputs)
+            time.sleep(0.5)
+
+    try:
+        wait_for(1)
+        spark.createDataFrame([_message(9, "2023-01-13T11:00:00.000Z", True)], MSG_SCHEMA).write.mode("append").parquet(src)
+        wait_for(2)
+    finally:
+        for out in outputs:
+            out.query.stop()
+    assert not any(out.query.isActive or out.query.exception() for out in outputs)
