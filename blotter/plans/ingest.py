@@ -17,6 +17,7 @@ from blotter.operators.decode import INCIDENT_FIELDS, json_lines
 from blotter.plans.common import start
 from blotter.session import join, new_workspace, stage
 from blotter.sources import tables, topics
+from blotter.sources.csv_export import read_mixed_export
 from blotter.sources.tables import RAW_ROW_FIELDS
 
 # Oracle SQL (DuckDB): classification of export rows.
@@ -179,6 +180,22 @@ def run_file_ingest(rows: DataFrame, out_dir: str, topic_kwargs: dict | None = N
     return {name: join(out_dir, name) for name in ("topic", "quarantine", "stats_by_file", "summary")}
 
 
+def run_folder_ingest(
+    spark: SparkSession, folder: str, out_dir: str, skip_unreadable: bool = False, number: str | None = None,
+) -> dict:
+    """The ingest job on a folder whose files each have their own header.
+
+    Writes what :func:`run_file_ingest` does, and ``<out>/files``: each file
+    with whether it could be read and its rows sent and skipped.
+    """
+    rows, files = read_mixed_export(spark, folder, skip_unreadable, number)
+    paths = run_file_ingest(rows, out_dir)
+    stats = spark.read.parquet(paths["stats_by_file"])
+    paths["files"] = join(out_dir, "files")
+    files.join(stats, "file_name", "left").fillna(0, ["sent", "skipped"]).write.parquet(paths["files"])
+    return paths
+
+
 def incident_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ingest job over the export and return the published messages."""
     start(spark)

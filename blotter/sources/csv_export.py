@@ -8,15 +8,22 @@ marker files such as ``_SUCCESS`` or ``.part-00000.csv.crc`` are ignored.
 Every field is read as text so that validation, not the reader, decides what a
 malformed row is. Columns are bound by the header's names: ``enforceSchema`` is
 off, so a file whose header names other columns fails instead of being read by
-position. A missing folder fails at the start; a folder without incident files
+position. :func:`read_mixed_export` reads a folder whose files order columns
+differently. A missing folder fails at the start; a folder without incident files
 gives an empty DataFrame.
 """
 
 from __future__ import annotations
 
+import csv
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.session import HadoopFS, join
 from blotter.sources.tables import RAW_ROW_FIELDS
 
 # Header names of the export files, in file order, and the column each binds to.
@@ -62,3 +69,52 @@ def read_export_folder(
     if not stream:
         rows = rows.withColumn("seq", F.monotonically_increasing_id())
     return rows
+
+
+def read_mixed_export(
+    spark: SparkSession, folder: str, skip_unreadable: bool = False, number: str | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Incident rows of part files that each have their own header, and the files.
+
+    A field that a file's header lacks is null; ``has_district`` tells whether
+    it names the district. ``seq`` is the column ``number`` if given, else as in
+    :func:`read_export_folder`. Only first lines are read to learn the layouts;
+    the files of one layout are then read together.
+
+    The second table has ``file_name`` and ``readable``. A file whose first
+    line cannot be read stops the run unless ``skip_unreadable`` is set; damage
+    further down always does, since part of a file must not pass for the whole.
+    """
+    fs = HadoopFS(spark, folder)
+    names = [n for n in fs.list_names(folder) if n.startswith("part-") and "iucr" not in n.lower()]
+
+    def header(name: str) -> tuple | None:
+        try:
+            line = fs.first_line(join(folder, name))
+        except Py4JJavaError:
+            if skip_unreadable:
+                return None
+            raise
+        return tuple(next(csv.reader([line.removeprefix("\ufeff")]))) if line else ()
+
+    with ThreadPoolExecutor(16) as pool:
+        headers = dict(zip(names, pool.map(header, names)))
+    layouts = defaultdict(list)
+    for name, found in headers.items():
+        if found:
+            layouts[found].append(join(folder, name))
+    fields = ", ".join(f"{n} string" for n in RAW_ROW_FIELDS)
+    rows = spark.createDataFrame([], f"file_name string, {fields}, has_district boolean, seq bigint")
+    for layout, paths in layouts.items():
+        raw = spark.read.schema(", ".join(f"c{i} string" for i in range(len(layout)))).options(header=True, escape='"').csv(paths)
+        field = lambda h: F.col(f"c{layout.index(h)}") if h in layout else F.lit(None).cast("string")
+        rows = rows.unionByName(raw.select(
+            F.col("_metadata.file_name").alias("file_name"),
+            *[field(h).alias(n) for h, n in zip(EXPORT_HEADER, RAW_ROW_FIELDS)],
+            F.lit("District" in layout).alias("has_district"),
+            (field(number).cast("bigint") if number else F.lit(None).cast("bigint")).alias("seq"),
+        ))
+    if not number:
+        rows = rows.withColumn("seq", F.monotonically_increasing_id())
+    files = spark.createDataFrame([(n, h is not None) for n, h in headers.items()], "file_name string, readable boolean")
+    return rows, files

@@ -43,3 +43,28 @@ def test_published_values_match_rows(spark, odd_dir):
                 assert value[field] is None
             else:
                 assert math.isclose(value[field], want, rel_tol=0, abs_tol=0)
+
+
+def test_each_file_binds_by_its_own_header(spark, scratch):
+    import gzip
+
+    import pytest
+
+    from blotter.sources.csv_export import read_mixed_export
+
+    # Made-up files; the last one is not compressed data.
+    for name, text in {
+        "part-0.csv": "ID,Date,District\n1,x,7\n", "part-1.csv": "District,ID,Extra,Date\n8,2,?,y\n", "part-2.csv": "Date,ID\nz,3\n",
+        "part-3.csv": "", "part-IUCR.csv": "IUCR\n0110\n",
+    }.items():
+        open(f"{scratch}/{name}", "w").write(text)
+    gzip.open(f"{scratch}/part-4.csv.gz", "wt").write("ID,Date\n4,w\n")
+    rows, files = read_mixed_export(spark, scratch)
+    got = sorted((r["id"], r["date"], r["district"], r["has_district"]) for r in rows.collect())
+    assert got == [("1", "x", "7", True), ("2", "y", "8", True), ("3", "z", None, False), ("4", "w", None, False)]
+    assert files.count() == 5 and files.where("readable").count() == 5
+    open(f"{scratch}/part-5.csv.gz", "w").write("not compressed data")
+    with pytest.raises(Exception):
+        read_mixed_export(spark, scratch)
+    rows, files = read_mixed_export(spark, scratch, skip_unreadable=True)
+    assert rows.count() == 4 and [r["file_name"] for r in files.where("not readable").collect()] == ["part-5.csv.gz"]
