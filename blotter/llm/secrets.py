@@ -24,7 +24,7 @@ KINDS = ("assign", "access", "hex", "network")
 _ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-_CANDIDATE = re.compile(r"(?=[A-Za-z+/_.=-]*[0-9])[A-Za-z0-9+/_.=-]{12,}")
+_RUN, _DIGIT = re.compile(r"[A-Za-z0-9+/_.=-]{12,}"), re.compile(r"[0-9]")
 
 Span = tuple[int, int, str]
 
@@ -50,7 +50,14 @@ def rule_spans(text: str) -> list[Span]:
 
 def candidates(text: str) -> list[tuple[int, int]]:
     """Runs of 12 or more key characters that hold a digit."""
-    return [m.span() for m in _CANDIDATE.finditer(text)]
+    return [m.span() for m in _RUN.finditer(text) if _DIGIT.search(text, *m.span())]
+
+
+def overlap(found: list[tuple[int, int]], spans: list[Span]) -> np.ndarray:
+    """Whether each candidate overlaps a span: more of them start before its end than end before its start."""
+    start, end = np.array(found, np.int64).reshape(-1, 2).T
+    starts, ends = (np.sort([s[k] for s in spans]) for k in (0, 1))
+    return np.searchsorted(starts, end, "left") > np.searchsorted(ends, start, "right")
 
 
 def _symbols() -> np.ndarray:
@@ -182,10 +189,9 @@ def rule_labelled(docs: DataFrame, most: int) -> pd.DataFrame:
             views, labels = [], []
             for text in batch.column(0).to_pylist():
                 found = candidates(text)
-                spans = rule_spans(text) if found else []
-                for a, b in found:
-                    views.append(view(text, a, b).tobytes())
-                    labels.append(int(any(s < b and a < e for s, e, _ in spans)))
+                if found:
+                    views += [view(text, a, b).tobytes() for a, b in found]
+                    labels += overlap(found, rule_spans(text)).astype(int).tolist()
             yield pa.RecordBatch.from_arrays([pa.array(views, pa.binary()), pa.array(labels, pa.int32())], ["view", "label"])
 
     found = docs.where("text is not null").select("text").mapInArrow(label, "view binary, label int")
@@ -210,8 +216,9 @@ def find(docs: DataFrame, network: Network) -> DataFrame:
             ruled, views, places = [], [], []
             for i, text in enumerate(batch.column(1).to_pylist()):
                 ruled.append(rule_spans(text or ""))
-                for a, b in candidates(text or ""):
-                    if not any(s < b and a < e for s, e, _ in ruled[-1]):
+                found = candidates(text or "")
+                for (a, b), known in zip(found, overlap(found, ruled[-1]) if found else []):
+                    if not known:
                         views.append(view(text, a, b))
                         places.append((i, a, b))
             every = [list(x) for x in ruled]
