@@ -65,8 +65,9 @@ def repeated_chunks(docs: DataFrame, stages: Stages, window: int = WINDOW, mean_
     )
     # Bytes are compared by grouping on the text itself.
     texts = stages.save(
-        _cut(_with(_keyed(docs), suspects), window, mean_lines).select("doc_id", "text_hash", F.explode("suspects").alias("chunk"), "chunks")
-        .select("doc_id", "text_hash", "chunk", F.get("chunks", F.col("chunk"))["text"].alias("text"))
+        _cut(_with(_keyed(docs), suspects), window, mean_lines).select(
+            "doc_id", "text_hash", F.inline(F.transform("suspects", lambda k: F.struct(k.alias("chunk"), F.get("chunks", k)["text"].alias("text"))))
+        )
     )
     place = F.struct("doc_id", "text_hash", "chunk")
     first = texts.groupBy("text").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
@@ -99,13 +100,11 @@ def drop_repeated_lines(docs: DataFrame, stages: Stages, window: int = WINDOW, m
     rows = docs.select(F.struct("*").alias("row"), "doc_id", F.col("text").alias("whole"), F.xxhash64("text").alias("text_hash"))
     # Only texts that lose something are cut again; the others pass as they are.
     marked = _with(rows, removed, "left").withColumn("text", F.when(F.col("removed").isNotNull(), F.col("whole")))
-    kept = F.filter("chunks", lambda c, k: ~F.array_contains("removed", k))
-    gone = F.aggregate(
-        F.filter("chunks", lambda c, k: F.array_contains("removed", k)), F.lit(0).cast("long"), lambda n, c: n + c.n_lines
-    )
+    kept = F.array_except(F.sequence(F.lit(0), F.size("chunks") - 1), "removed")
+    gone = F.aggregate("removed", F.lit(0).cast("long"), lambda n, k: n + F.get("chunks", k)["n_lines"])
     return _cut(marked, window, mean_lines).select(
         "row",
-        F.coalesce(F.array_join(F.transform(kept, lambda c: c.text), "\n"), "whole").alias("text"),
+        F.coalesce(F.array_join(F.transform(kept, lambda k: F.get("chunks", k)["text"]), "\n"), "whole").alias("text"),
         F.coalesce(F.regexp_count("whole", F.lit("\n")) + 1, F.lit(0)).cast("long").alias("n_lines"),
         F.coalesce(gone, F.lit(0)).alias("n_removed"),
     )
