@@ -1,13 +1,14 @@
 """Removing passages of lines that repeat across documents.
 
-Documents are cut into chunks of whole lines where a rolling hash over the
-last lines hits a fixed residue. The cuts depend on nearby content only, so a
-passage shared by two documents is cut alike in both, wherever it stands, but
-for its first and last lines. Chunks of several lines whose hashes occur more
-than once are compared byte by byte; the first occurrence of each text stays.
-
-Only hashes and the texts of repeated chunks are grouped, so a passage that a
-third of all documents holds arrives as one partial result per task.
+A passage is two or more consecutive lines with words. Every two such lines
+that follow one another are looked up among all others, with the blank lines
+between them, so a repeated passage is found wherever it stands and ends at the
+exact line. Its first occurrence stays. A line that repeats alone stays too: it
+is as likely a heading or a phrase as a copy.
+
+Pairs of lines are told apart by SHA-256, so texts are not sent to be compared.
+Only digests are grouped, so a passage that a third of all documents holds
+arrives as one partial result per task.
 """
 
 from __future__ import annotations
@@ -16,95 +17,71 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.once import with_columns_once
+from blotter.llm.text import WORD
 from blotter.session import Stages
 
-#: Lines that a cut looks back on, and mean lines between cuts.
-WINDOW = 2
-MEAN_LINES = 4
+#: A line end before a line with words.
+_BREAK = r"\n(?=[\x20\x09\x0B-\x0D]*[^\x20\x09-\x0D])"
 
 
-def _cut(rows: DataFrame, window: int, mean_lines: int) -> DataFrame:
-    """``rows`` (with ``text``) plus ``chunks``: consecutive parts of the text, whole lines each."""
-    lines = with_columns_once(rows, {"lines": F.split("text", "\n", -1)})
-    hashed = with_columns_once(lines, {"hashes": F.transform("lines", lambda x: F.xxhash64(x))})
+def _parts(text: str) -> Column:
+    """Lines with words, each with the blank lines behind it; blank lines at the start are a part of their own."""
+    return F.split(text, _BREAK, -1)
 
-    def rolling(i: Column) -> Column:
-        # Null, and so no cut, where the window would reach over the first line.
-        parts = [F.get("hashes", i - k) for k in range(window)]
-        return F.xxhash64(*parts) if window == 1 else F.when(i >= window - 1, F.xxhash64(*parts))
 
-    ends = F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda i: F.pmod(rolling(i), F.lit(mean_lines)) == 0)
-    cuts = with_columns_once(hashed, {"ends": F.array_union(ends, F.array(F.size("lines") - 1))})
+def repeated_pairs(docs: DataFrame, stages: Stages) -> DataFrame:
+    """(doc_id, text_hash, part): parts that repeat an earlier one together with the line behind them.
 
-    def chunk(end: Column, k: Column) -> Column:
-        start = F.when(k == 0, F.lit(0)).otherwise(F.get("ends", k - 1) + 1)
-        return F.struct(
-            (end - start + 1).alias("n_lines"),
-            F.array_join(F.slice("lines", start + 1, end - start + 1), "\n").alias("text"),
-        )
-
-    return with_columns_once(cuts, {"chunks": F.transform("ends", chunk)}).drop("lines", "hashes", "ends")
+    Earlier means a smaller (doc_id, text_hash, part), null ids first.
+    """
+    keyed = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    parts = with_columns_once(keyed, {"parts": _parts("text")})
 
+    def digest(following: Column, k: Column) -> Column:
+        part = F.get("parts", k)
+        pair = F.concat(part, F.lit("\n"), F.substring_index(following, "\n", 1))
+        return F.when(part.rlike(WORD), F.unhex(F.sha2(pair, 256)))
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    digests = F.transform(F.slice("parts", F.lit(2), F.size("parts")), digest)
+    places = stages.save(parts.select("doc_id", "text_hash", F.posexplode(digests).alias("part", "digest")).where("digest is not null"))
+    place = F.struct("doc_id", "text_hash", "part")
+    first = places.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    return places.join(first, "digest").where(~place.eqNullSafe(F.col("first"))).select("doc_id", "text_hash", "part")
 
 
-def repeated_chunks(docs: DataFrame, stages: Stages, window: int = WINDOW, mean_lines: int = MEAN_LINES) -> DataFrame:
-    """(doc_id, text_hash, chunk): positions of the chunks of several lines that repeat an earlier one.
-
-    Earlier means a smaller (doc_id, text_hash, position), null ids first.
-    """
-    chunks = _cut(_keyed(docs), window, mean_lines).select(
-        "doc_id", "text_hash", F.posexplode(F.transform("chunks", lambda c: F.struct(c.n_lines, F.xxhash64(c.text).alias("hash")))).alias("chunk", "c")
-    ).where("c.n_lines > 1").select("doc_id", "text_hash", "chunk", F.col("c.hash").alias("hash"))
-    places = stages.save(chunks)
-    often = places.groupBy("hash").count().where("count > 1").select("hash")
-    suspects = stages.save(
-        places.join(often, "hash").groupBy("doc_id", "text_hash").agg(F.collect_set("chunk").alias("suspects"))
-    )
-    # Bytes are compared by grouping on the text itself.
-    texts = stages.save(
-        _cut(_with(_keyed(docs), suspects), window, mean_lines).select(
-            "doc_id", "text_hash", F.inline(F.transform("suspects", lambda k: F.struct(k.alias("chunk"), F.get("chunks", k)["text"].alias("text"))))
-        )
-    )
-    place = F.struct("doc_id", "text_hash", "chunk")
-    first = texts.groupBy("text").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    return texts.join(first, "text").where(~place.eqNullSafe(F.col("first"))).select("doc_id", "text_hash", "chunk")
-
-
-def _with(rows: DataFrame, marks: DataFrame, how: str = "inner") -> DataFrame:
-    """``rows`` joined with the marks of their document.
+def _with(rows: DataFrame, marks: DataFrame) -> DataFrame:
+    """``rows`` joined with the marks of their document, if it has any.
 
     Marks grow with the documents, so they are merged at every size and never
     broadcast.
     """
     marks = marks.select(F.col("doc_id").alias("mark_id"), F.col("text_hash").alias("mark_hash"), F.col(marks.columns[-1]))
     same = F.col("doc_id").eqNullSafe(F.col("mark_id")) & (F.col("text_hash") == F.col("mark_hash"))
-    return rows.join(marks.hint("merge"), same, how).drop("mark_id", "mark_hash")
+    return rows.join(marks.hint("merge"), same, "left").drop("mark_id", "mark_hash")
 
 
-def drop_repeated_lines(docs: DataFrame, stages: Stages, window: int = WINDOW, mean_lines: int = MEAN_LINES) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, stages: Stages) -> DataFrame:
     """(row, text, n_lines, n_removed) for every row of ``docs``.
 
     ``row`` is the row as it was and ``text`` what is left of its text. A null
     text stays null with no lines; an empty text is one empty line. Rows equal
-    in id and text are one document: they keep the same lines. A text whose
-    chunks all repeat earlier ones becomes empty.
+    in id and text are one document: they keep the same lines. Blank lines
+    behind a removed line go with it, and so do those before the first line,
+    so a text whose lines all repeat earlier ones becomes empty.
     """
-    removed = stages.save(
-        repeated_chunks(docs, stages, window, mean_lines).distinct()
-        .groupBy("doc_id", "text_hash").agg(F.collect_set("chunk").alias("removed"))
-    )
+    repeated = repeated_pairs(docs, stages).distinct()
+    removed = stages.save(repeated.groupBy("doc_id", "text_hash").agg(F.collect_set("part").alias("removed")))
     rows = docs.select(F.struct("*").alias("row"), "doc_id", F.col("text").alias("whole"), F.xxhash64("text").alias("text_hash"))
     # Only texts that lose something are cut again; the others pass as they are.
-    marked = _with(rows, removed, "left").withColumn("text", F.when(F.col("removed").isNotNull(), F.col("whole")))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("chunks") - 1), "removed")
-    gone = F.aggregate("removed", F.lit(0).cast("long"), lambda n, k: n + F.get("chunks", k)["n_lines"])
-    return _cut(marked, window, mean_lines).select(
-        "row",
-        F.coalesce(F.array_join(F.transform(kept, lambda k: F.get("chunks", k)["text"]), "\n"), "whole").alias("text"),
-        F.coalesce(F.regexp_count("whole", F.lit("\n")) + 1, F.lit(0)).cast("long").alias("n_lines"),
-        F.coalesce(gone, F.lit(0)).alias("n_removed"),
+    marked = _with(rows, removed).withColumn("text", F.when(F.col("removed").isNotNull(), F.col("whole")))
+    cut = with_columns_once(marked, {"parts": _parts("text")})
+    both = F.array_union("removed", F.transform("removed", lambda k: k + 1))
+    blank_start = (F.array_min("removed") == 1) & ~F.get("parts", F.lit(0)).rlike(WORD)
+    places = F.sequence(F.lit(0), F.size("parts") - 1)
+    kept = with_columns_once(cut, {"kept": F.array_except(places, F.when(blank_start, F.array_union(both, F.array(F.lit(0)))).otherwise(both))})
+    left = with_columns_once(kept, {"left": F.coalesce(F.array_join(F.transform("kept", lambda k: F.get("parts", k)), "\n"), "whole")})
+    lines = lambda text: F.coalesce(F.regexp_count(text, F.lit("\n")) + 1, F.lit(0)).cast("long")
+    return left.select(
+        "row", F.col("left").alias("text"), lines("whole").alias("n_lines"),
+        (lines("whole") - F.when(F.size("kept") == 0, 0).otherwise(lines("left"))).alias("n_removed"),
     )
