@@ -3,7 +3,9 @@
 Every vector keeps a short list of its nearest neighbours. Lists start from
 the vectors on the same side of random planes and are refined by comparing the
 neighbours of each vector with one another. Edges over the threshold are
-links, and links form components.
+links, and links form components. A list holds a vector's nearest only, so what
+all links among the compared vectors connect is kept apart from the lists, as
+bridges: two tight groups stay joined though every list fills with its own.
 
 A list is saturated when all its entries are links: more may exist. Lists are
 therefore enlarged to the whole component and its links counted in blocks,
@@ -38,7 +40,8 @@ AUDITED, RECALL = 512, 0.98
 #: Rounds after which the last result stands whatever the audit says.
 MOST_ROUNDS = 8
 
-_EDGES = "a long, b long, cosine double"
+#: A bridge joins two vectors that links connect; its cosine is null unless it is on a list.
+_EDGES = "a long, b long, cosine double, bridge boolean"
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
@@ -46,28 +49,45 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _nearest(ids: np.ndarray, unit: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each vector's nearest others with a cosine of at least ``least``, LIST at most."""
+def _joined(linked: np.ndarray) -> np.ndarray:
+    """The first member of each one's component, from a symmetric matrix of links with a true diagonal."""
+    root = np.arange(len(linked))
+    while True:
+        low = np.where(linked, root, len(root)).min(axis=1)
+        low = low[low]
+        if (low == root).all():
+            return root
+        root = low
+
+
+def _nearest(ids: np.ndarray, unit: np.ndarray, reach: float, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each vector's nearest others with a cosine of at least ``reach``, LIST at most, and bridges, without a cosine."""
     cosine = unit @ unit.T
+    np.fill_diagonal(cosine, 2)
+    root = _joined(cosine >= least)
+    far = np.flatnonzero(root != np.arange(len(ids)))
     np.fill_diagonal(cosine, -2)
     if len(ids) > LIST:
         kth = np.partition(cosine, -LIST, axis=1)[:, -LIST]
         cosine[cosine < kth[:, None]] = -2
-    i, j = np.nonzero(cosine >= least)
-    return ids[i], ids[j], cosine[i, j]
+    i, j = np.nonzero(cosine >= reach)
+    return np.append(ids[i], ids[far]), np.append(ids[j], ids[root[far]]), np.append(cosine[i, j], np.full(len(far), np.nan))
 
 
 def _edge_table(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.Table:
     a, b, cosine = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 2 + (np.zeros(0),)
-    return pa.table({"a": a, "b": b, "cosine": cosine})
+    return pa.table({"a": a, "b": b, "cosine": pa.array(cosine, from_pandas=True), "bridge": np.isnan(cosine)})
 
 
 def _trim(edges: DataFrame) -> DataFrame:
+    """The nearest of each vector, and all bridges."""
     order = Window.partitionBy("a").orderBy(F.desc("cosine"), "b")
-    return edges.groupBy("a", "b").agg(F.max("cosine").alias("cosine")).withColumn("n", F.row_number().over(order)).where(F.col("n") <= LIST).drop("n")
+    pairs = edges.groupBy("a", "b").agg(F.max("cosine").alias("cosine"), F.bool_or("bridge").alias("bridge"))
+    listed = pairs.withColumn("cosine", F.when(F.row_number().over(order) <= LIST, F.col("cosine")))
+    return listed.where("cosine is not null or bridge")
 
 
-def _seed(nodes: DataFrame, bits: int, round_no: int, least: float) -> DataFrame:
+def _seed(nodes: DataFrame, bits: int, round_no: int, reach: float, least: float) -> DataFrame:
     """Edges between vectors that random planes do not part."""
 
     def side(batches):
@@ -88,13 +108,14 @@ def _seed(nodes: DataFrame, bits: int, round_no: int, least: float) -> DataFrame
     sizes = dealt.groupBy(cell).agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     block = F.pmod(F.xxhash64("id", "planes", F.lit(round_no)), F.col("blocks"))
     return dealt.join(sizes, cell).groupBy(*cell, block.alias("block")).applyInArrow(
-        lambda group: _edge_table([_nearest(group["id"].to_numpy(), _unit(matrix(group["embedding"])), least)]), _EDGES
+        lambda group: _edge_table([_nearest(group["id"].to_numpy(), _unit(matrix(group["embedding"])), reach, least)]), _EDGES
     )
 
 
-def _descend(nodes: DataFrame, lists: DataFrame, least: float) -> DataFrame:
+def _descend(nodes: DataFrame, lists: DataFrame, reach: float, least: float) -> DataFrame:
     """Edges between the neighbours of each vector, found through it."""
-    back = lists.select(F.col("b").alias("a"), F.col("a").alias("b"), "cosine")
+    lists = lists.where("cosine is not null")
+    back = lists.select(F.col("b").alias("a"), F.col("a").alias("b"), "cosine", F.lit(False).alias("bridge"))
     around = lists.union(_trim(back)).select(F.col("a").alias("middle"), F.col("b").alias("id")).distinct()
     around = around.join(nodes.select("id", "embedding"), "id")
 
@@ -102,7 +123,7 @@ def _descend(nodes: DataFrame, lists: DataFrame, least: float) -> DataFrame:
         order = np.argsort(middle := group["middle"].to_numpy(), kind="stable")
         ids, unit = group["id"].to_numpy()[order], _unit(matrix(group["embedding"]))[order]
         cuts = np.flatnonzero(np.diff(middle[order])) + 1
-        return _edge_table([_nearest(i, u, least) for i, u in zip(np.split(ids, cuts), np.split(unit, cuts))])
+        return _edge_table([_nearest(i, u, reach, least) for i, u in zip(np.split(ids, cuts), np.split(unit, cuts))])
 
     blocks = max(1, lists.count() // BLOCK)
     return around.groupBy(F.pmod(F.xxhash64("middle"), F.lit(blocks)).alias("block")).applyInArrow(meet, _EDGES)
@@ -192,11 +213,11 @@ def near_duplicates(vectors: DataFrame, least: float, stages: Stages) -> DataFra
     reach = 2 * least * least - 1  # two neighbours of one vector are linked only if both are at least as near
     lists = None
     for round_no in range(MOST_ROUNDS):
-        seeds = _seed(nodes, bits, round_no, reach)
+        seeds = _seed(nodes, bits, round_no, reach, least)
         seeded = stages.save(_trim(seeds if lists is None else lists.union(seeds)))
-        lists = stages.save(_trim(seeded.union(_descend(nodes, seeded, reach))))
+        lists = stages.save(_trim(seeded.union(_descend(nodes, seeded, reach, least))))
         stages.retire(seeded)
-        links = lists.where(F.col("cosine") >= least).select("a", "b")
+        links = lists.where(F.col("bridge") | (F.col("cosine") >= least)).select("a", "b")
         roots = components(links, stages)
         rooted = stages.save(nodes.join(roots, F.col("id") == F.col("node"), "left").select(nodes["*"], F.coalesce("root", "id").alias("root")))
         if _audit(rooted, least) >= RECALL:
