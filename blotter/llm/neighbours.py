@@ -13,13 +13,15 @@ without writing pairs out. Members close enough to the component's centre are
 all linked with each other by the triangle inequality for angles, so a large
 tight group is counted and not compared.
 
-An audit compares a bounded sample of vectors with all others. While it finds
-too few of their links inside components, further rounds with fresh planes
-follow.
+An audit compares a bounded sample of vectors with all others. While too small
+a share of a vector's links lies inside components, on average over those that
+have links, further rounds with fresh planes follow. A pair thus counts as much
+as a member of a large group.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 
 import numpy as np
@@ -33,12 +35,10 @@ from blotter.session import Stages
 
 #: Neighbours on a list, and vectors compared with each other at once.
 LIST, BLOCK = 10, 1024
-#: Sets of random planes in a round.
-TABLES = 6
-#: Vectors that the audit compares with all others, and the share of their links to be found.
+#: Sets of random planes in a round at least, and the share of links that one round's planes may part in all sets.
+TABLES, PARTED = 6, 0.01
+#: Vectors that the audit compares with all others, and the average share of a vector's links to be found.
 AUDITED, RECALL = 512, 0.98
-#: Rounds after which the last result stands whatever the audit says.
-MOST_ROUNDS = 8
 
 #: A bridge joins two vectors that links connect; its cosine is null unless it is on a list.
 _EDGES = "a long, b long, cosine double, bridge boolean"
@@ -87,13 +87,20 @@ def _trim(edges: DataFrame) -> DataFrame:
     return listed.where("cosine is not null or bridge")
 
 
+def _tables(bits: int, least: float) -> int:
+    """Sets of ``bits`` planes that leave a pair with cosine ``least`` together at least once, but for PARTED of such pairs."""
+    together = (1 - math.acos(least) / math.pi) ** bits
+    return TABLES if together == 1 else max(TABLES, math.ceil(math.log(PARTED) / math.log1p(-together)))
+
+
 def _seed(nodes: DataFrame, bits: int, round_no: int, reach: float, least: float) -> DataFrame:
     """Edges between vectors that random planes do not part."""
+    tables = _tables(bits, least)
 
     def side(batches):
         for batch in batches:
             x = _unit(matrix(batch.column(2)))
-            for table in range(TABLES):
+            for table in range(tables):
                 planes = np.random.default_rng([round_no, table]).standard_normal((x.shape[1], max(bits, 1)))
                 key = ((x @ planes > 0) @ (1 << np.arange(max(bits, 1)))) * (bits > 0)
                 yield pa.RecordBatch.from_arrays(
@@ -175,7 +182,7 @@ def _count_links(members: DataFrame, least: float, stages: Stages) -> DataFrame:
 
 
 def _audit(rooted: DataFrame, least: float) -> float:
-    """Share of the links of a sample of vectors that lie inside components."""
+    """Share of a vector's links that lie inside its component, on average over those of a sample that have links."""
     sample = rooted.orderBy(F.xxhash64("id"), "id").limit(AUDITED).select("id", "part", "embedding", "root").toArrow()
     if not sample.num_rows:
         return 1.0
@@ -185,12 +192,15 @@ def _audit(rooted: DataFrame, least: float) -> float:
     def compare(batches):
         for batch in batches:
             other, part = batch.column(0).to_numpy(), np.array(batch.column(1).to_pylist(), object)
-            linked = (unit @ _unit(matrix(batch.column(2))).T >= least) & (parts[:, None] == part) & (ids[:, None] != other)
+            # Just over the threshold, where rounding can't make a link that the search does not see.
+            linked = (unit @ _unit(matrix(batch.column(2))).T >= least + 1e-9) & (parts[:, None] == part) & (ids[:, None] != other)
             found = linked & (roots[:, None] == batch.column(3).to_numpy())
-            yield pa.RecordBatch.from_arrays([pa.array([int(linked.sum())]), pa.array([int(found.sum())])], ["all", "found"])
+            some = np.flatnonzero(linked.any(axis=1))
+            yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(linked[some].sum(axis=1)), pa.array(found[some].sum(axis=1))], ["id", "all", "found"])
 
-    total, found = rooted.select("id", "part", "embedding", "root").mapInArrow(compare, "all long, found long").agg(F.sum("all"), F.sum("found")).first()
-    return found / total if total else 1.0
+    counted = rooted.select("id", "part", "embedding", "root").mapInArrow(compare, "id long, all long, found long")
+    share = counted.groupBy("id").agg((F.sum("found") / F.sum("all")).alias("share")).agg(F.avg("share")).first()[0]
+    return 1.0 if share is None else share
 
 
 def near_duplicates(vectors: DataFrame, least: float, stages: Stages) -> DataFrame:
@@ -212,7 +222,7 @@ def near_duplicates(vectors: DataFrame, least: float, stages: Stages) -> DataFra
     bits = min(40, max(0, math.ceil(math.log2(largest / BLOCK * 2))))
     reach = 2 * least * least - 1  # two neighbours of one vector are linked only if both are at least as near
     lists = None
-    for round_no in range(MOST_ROUNDS):
+    for round_no in itertools.count():
         seeds = _seed(nodes, bits, round_no, reach, least)
         seeded = stages.save(_trim(seeds if lists is None else lists.union(seeds)))
         lists = stages.save(_trim(seeded.union(_descend(nodes, seeded, reach, least))))
