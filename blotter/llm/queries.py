@@ -11,8 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import cover_tree, fingerprints, line_chunks, mixture, neighbours, pieces, quality, secrets, substrings, toxicity
-from blotter.session import Stages
+from blotter.llm import (
+    cover_tree, fingerprints, lexical, line_chunks, mixture, neighbours, pieces, quality, secrets, substrings, toxicity, warc, whitening,
+)
+from blotter.session import Stages, new_workspace
 from blotter.sources.tables import read_table
 
 #: Weights that sources take in turn.
@@ -29,6 +31,12 @@ LABELLED = 8_000
 PIECE_MODEL = "piece_bpe_32k.model"
 #: Least cosine of linked vectors.
 LEAST_COSINE = 0.93
+#: Documents that a search returns for each item.
+MATCHES = 10
+#: Components of whitened vectors.
+COMPONENTS = 8
+#: Bytes from which an archive stores equal pages once.
+LEAST_REVISIT = 1000
 
 
 def copied_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,3 +110,25 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its quality by text and site, and whether it is accepted."""
     judged = judged_quality(spark, read_table(spark, data_dir, "documents"), data_dir)
     return judged.select("row.doc_id", "own", "site", "score", (F.col("score") >= 0.5).alias("accepted"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, weighted by how rare the words are."""
+    docs, items = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    return lexical.rank(docs, items, MATCHES, Stages(spark, "lexical"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector and component: its whitened coordinate. ``deviation`` is null where a long can't hold it, ``exact_deviation`` never is."""
+    white = whitening.whiten(read_table(spark, data_dir, "embeddings"), COMPONENTS, Stages(spark, "whitening"))
+    return white.select(
+        "vec_id", "component", "n", F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened", "explained", "identity_error", F.col("deviation").alias("exact_deviation"),
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes all pages to web archives and returns what these hold of each."""
+    folder = new_workspace(spark, "archives")
+    warc.write_pages(read_table(spark, data_dir, "pages"), folder, LEAST_REVISIT, Stages(spark, "pages"))
+    return warc.read_pages(spark, folder)
