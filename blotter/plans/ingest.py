@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.numbers import success_rate
+from blotter.functions.text import decimal_value
 from blotter.functions.time import month_label, parse_event_time
-from blotter.operators import audits, publish, validate
+from blotter.operators import audits, codes, publish, validate
 from blotter.operators.decode import INCIDENT_FIELDS, json_lines
 from blotter.plans.common import start
 from blotter.session import join, new_workspace, stage
 from blotter.sources import tables, topics
+from blotter.sources.code_file import read_code_file
 from blotter.sources.csv_export import read_mixed_export
 from blotter.sources.tables import RAW_ROW_FIELDS
 
@@ -181,14 +183,16 @@ def run_file_ingest(rows: DataFrame, out_dir: str, topic_kwargs: dict | None = N
 
 
 def run_folder_ingest(
-    spark: SparkSession, folder: str, out_dir: str, skip_unreadable: bool = False, number: str | None = None,
+    spark: SparkSession, folder: str, out_dir: str, skip_damaged: bool = False, number: str | None = None,
 ) -> dict:
     """The ingest job on a folder whose files each have their own header.
 
     Writes what :func:`run_file_ingest` does, and ``<out>/files``: each file
-    with whether it could be read and its rows sent and skipped.
+    with whether its header could be read, whether it is complete, and its
+    rows sent and skipped. With ``skip_damaged`` the rows before the damage
+    in a file are ingested too.
     """
-    rows, files = read_mixed_export(spark, folder, skip_unreadable, number)
+    rows, files = read_mixed_export(spark, folder, skip_damaged, number)
     paths = run_file_ingest(rows, out_dir)
     stats = spark.read.parquet(paths["stats_by_file"])
     paths["files"] = join(out_dir, "files")
@@ -196,6 +200,25 @@ def run_folder_ingest(
     return paths
 
 
+def incidents_with_details(spark: SparkSession, folder: str, code_file: str, number: str | None = None) -> DataFrame:
+    """Accepted incidents of an export folder with the details of their offence codes.
+
+    Both kinds of file may hold commas, double quotes, backslashes and line
+    breaks in quoted fields. Codes match exactly; without a match the category
+    is ``UNKNOWN``, the detail null and the index flag false.
+    """
+    rows = validate.accepted(read_mixed_export(spark, folder, number=number, multi_line=True)[0])
+    dimension = codes.code_dimension(read_code_file(spark, code_file, multi_line=True))
+    details = dimension.select(F.col("code").alias("iucr"), "primary_description", "secondary_description", "is_index")
+    unmatched = F.col("is_index").isNull()
+    return rows.join(details, "iucr", "left").select(
+        "seq", F.coalesce("com_area", F.lit("")).alias("com_area"),
+        decimal_value("latitude").alias("latitude"), decimal_value("longitude").alias("longitude"),
+        F.when(unmatched, codes.UNKNOWN_CATEGORY).otherwise(F.col("primary_description")).alias("primary_description"),
+        "secondary_description", F.coalesce("is_index", F.lit(False)).alias("is_index"),
+    )
+
+
 def incident_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ingest job over the export and return the published messages."""
     start(spark)

@@ -150,18 +150,6 @@ class HadoopFS:
         if not self._fs.rename(self._p(source), self._p(target)):
             raise OSError(f"could not move {source} to {target}")
 
-    def first_line(self, path: str) -> str | None:
-        """The first line of a text file, decompressed as its name says; None
-        for an empty file."""
-        p = self._p(path)
-        codec = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._conf).getCodec(p)
-        stream = self._fs.open(p)
-        try:
-            text = stream if codec is None else codec.createInputStream(stream)
-            return self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(text, "UTF-8")).readLine()
-        finally:
-            stream.close()
-
     def write_text(self, path: str, text: str) -> None:
         """Write a small file so that readers see all of it or none of it."""
         final = self._p(path)

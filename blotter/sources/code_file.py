@@ -16,16 +16,20 @@ from pyspark.sql import functions as F
 CODE_FILE_HEADER = ("IUCR", "PRIMARY DESCRIPTION", "SECONDARY DESCRIPTION", "INDEX CODE")
 
 
-def read_code_file(spark: SparkSession, path: str) -> DataFrame:
+def read_code_file(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """The code file in the shape of the ``offence_codes`` table.
 
-    A missing or unreadable file fails here, at the start of the job.
+    A missing or unreadable file fails here, at the start of the job. Double
+    quotes inside a quoted field are doubled; with ``multi_line`` such fields
+    may hold line breaks.
     """
     schema = ", ".join(f"`{h}` string" for h in CODE_FILE_HEADER)
     raw = (
         spark.read.schema(schema)
         .option("header", True)
         .option("mode", "PERMISSIVE")
+        .option("escape", '"')
+        .option("multiLine", multi_line)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

@@ -15,15 +15,13 @@ gives an empty DataFrame.
 
 from __future__ import annotations
 
-import csv
-from collections import defaultdict
-from concurrent.futures import ThreadPoolExecutor
+import re
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.session import HadoopFS, join
+from blotter.session import HadoopFS, new_workspace, stage
+from blotter.sources.files import RESCUED, headers
 from blotter.sources.tables import RAW_ROW_FIELDS
 
 # Header names of the export files, in file order, and the column each binds to.
@@ -44,12 +42,17 @@ def read_export_folder(
     folder: str,
     stream: bool = False,
     max_files_per_trigger: int | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Incident rows of the folder's part files, as text.
 
     Columns: ``file_name``, ``id`` ... ``longitude`` and, in batch, ``seq``:
     an id that is unique and rises with the line inside a file split (Spark
     assigns it per split, so it orders lines within a file, not across files).
+
+    Double quotes inside a quoted field are doubled; a backslash is a character
+    like others. Quoted fields may hold line breaks with ``multi_line``, for
+    which a file is no longer split among tasks.
     """
     reader = spark.readStream if stream else spark.read
     reader = (
@@ -57,6 +60,8 @@ def read_export_folder(
         .option("header", True)
         .option("enforceSchema", False)
         .option("mode", "PERMISSIVE")
+        .option("escape", '"')
+        .option("multiLine", multi_line)
         .option("pathGlobFilter", "part-*")
     )
     if stream and max_files_per_trigger:
@@ -72,49 +77,48 @@ def read_export_folder(
 
 
 def read_mixed_export(
-    spark: SparkSession, folder: str, skip_unreadable: bool = False, number: str | None = None,
+    spark: SparkSession, folder: str, skip_damaged: bool = False, number: str | None = None, multi_line: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Incident rows of part files that each have their own header, and the files.
 
     A field that a file's header lacks is null; ``has_district`` tells whether
     it names the district. ``seq`` is the column ``number`` if given, else as in
-    :func:`read_export_folder`. Only first lines are read to learn the layouts;
-    the files of one layout are then read together.
+    :func:`read_export_folder`.
 
-    The second table has ``file_name`` and ``readable``. A file whose first
-    line cannot be read stops the run unless ``skip_unreadable`` is set; damage
-    further down always does, since part of a file must not pass for the whole.
+    The second table has ``file_name``, ``readable`` (its first line is) and
+    ``complete``. A damaged file stops the run unless ``skip_damaged`` is set;
+    then the rows before the damage are read. Tasks look for it, which unpacks
+    compressed files once more.
     """
-    fs = HadoopFS(spark, folder)
-    names = [n for n in fs.list_names(folder) if n.startswith("part-") and "iucr" not in n.lower()]
-
-    def header(name: str) -> tuple | None:
-        try:
-            line = fs.first_line(join(folder, name))
-        except Py4JJavaError:
-            if skip_unreadable:
-                return None
-            raise
-        return tuple(next(csv.reader([line.removeprefix("\ufeff")]))) if line else ()
-
-    with ThreadPoolExecutor(16) as pool:
-        headers = dict(zip(names, pool.map(header, names)))
-    layouts = defaultdict(list)
-    for name, found in headers.items():
-        if found:
-            layouts[found].append(join(folder, name))
-    fields = ", ".join(f"{n} string" for n in RAW_ROW_FIELDS)
-    rows = spark.createDataFrame([], f"file_name string, {fields}, has_district boolean, seq bigint")
-    for layout, paths in layouts.items():
-        raw = spark.read.schema(", ".join(f"c{i} string" for i in range(len(layout)))).options(header=True, escape='"').csv(paths)
-        field = lambda h: F.col(f"c{layout.index(h)}") if h in layout else F.lit(None).cast("string")
-        rows = rows.unionByName(raw.select(
-            F.col("_metadata.file_name").alias("file_name"),
-            *[field(h).alias(n) for h, n in zip(EXPORT_HEADER, RAW_ROW_FIELDS)],
-            F.lit("District" in layout).alias("has_district"),
-            (field(number).cast("bigint") if number else F.lit(None).cast("bigint")).alias("seq"),
-        ))
+    rescue = None
+    if skip_damaged:
+        rescue = new_workspace(spark, "rescued")
+        HadoopFS(spark, rescue).mkdirs(rescue)
+    found = stage(headers(spark, folder, "part-*", rescue).where(eligible_file("file_name")), "export-files")
+    width, hidden = found.agg(F.max(F.size("header")), F.min(F.when(F.col("header").isNull(), F.col("file_name")))).first()
+    if hidden is not None and not skip_damaged:
+        raise ValueError(f"the header of {hidden} can't be read")
+    reader = spark.read.schema(", ".join(f"c{i} string" for i in range(max(width or 0, 1))))
+    reader = reader.options(header=True, escape='"', multiLine=multi_line, ignoreCorruptFiles=skip_damaged, pathGlobFilter="part-*")
+    wanted = (*EXPORT_HEADER, number) if number else EXPORT_HEADER
+    places = found.where(F.size("header") > 0).select(
+        "file_name",
+        F.array(*[F.array_position("header", h).cast("int") - 1 for h in wanted]).alias("_at"),
+        F.array_contains("header", "District").alias("has_district"), "complete",
+    )
+
+    def lines_of(where: str, complete: bool) -> DataFrame:
+        raw, name = reader.csv(where), F.col("_metadata.file_name")
+        name = name if complete else F.regexp_replace(name, re.escape(RESCUED) + "$", "")
+        return raw.select(name.alias("file_name"), F.array(*raw.columns).alias("_fields"), F.lit(complete).alias("complete"))
+
+    # Spark's reader loses some rows before damage, so those come from the copies.
+    lines = lines_of(folder, True).union(lines_of(rescue, False)) if rescue else lines_of(folder, True)
     if not number:
-        rows = rows.withColumn("seq", F.monotonically_increasing_id())
-    files = spark.createDataFrame([(n, h is not None) for n, h in headers.items()], "file_name string, readable boolean")
-    return rows, files
+        lines = lines.withColumn("seq", F.monotonically_increasing_id())
+    field = lambda i: F.get("_fields", F.get("_at", F.lit(i)))
+    rows = lines.join(places, ["file_name", "complete"]).select(
+        "file_name", *[field(i).alias(n) for i, n in enumerate(RAW_ROW_FIELDS)], "has_district",
+        field(len(EXPORT_HEADER)).cast("bigint").alias("seq") if number else "seq",
+    )
+    return rows, found.select("file_name", F.col("header").isNotNull().alias("readable"), "complete")

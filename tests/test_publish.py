@@ -66,5 +66,5 @@ def test_each_file_binds_by_its_own_header(spark, scratch):
     open(f"{scratch}/part-5.csv.gz", "w").write("not compressed data")
     with pytest.raises(Exception):
         read_mixed_export(spark, scratch)
-    rows, files = read_mixed_export(spark, scratch, skip_unreadable=True)
+    rows, files = read_mixed_export(spark, scratch, skip_damaged=True)
     assert rows.count() == 4 and [r["file_name"] for r in files.where("not readable").collect()] == ["part-5.csv.gz"]
