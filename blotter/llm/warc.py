@@ -28,7 +28,8 @@ from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSource
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from blotter.session import Stages, join
+from blotter.session import Stages
+from blotter.sources.files import open_path
 
 MAGIC, HEADER = b"\x1f\x8b\x08", b"WARC/"
 #: Bytes of a range, bytes read from a file at a time, and bytes unpacked at a time.
@@ -42,16 +43,6 @@ FIELDS = (
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def _open(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a Hadoop path or local path, and the path in it."""
-    scheme, colon, rest = path.partition(":")
-    if not colon or "/" in scheme:
-        return fs.LocalFileSystem(), path
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    return fs.FileSystem.from_uri(("s3" if scheme == "s3a" else scheme) + ":" + rest)
-
-
 def record(record_id: str | None, uri: str | None, refers_to: str | None, payload: bytes, date: str) -> bytes:
     """One record as a gzip member; a null payload is empty, a record without id gets one from its content."""
     digest = hashlib.sha1(payload).digest()
@@ -219,7 +210,7 @@ class _Reader(DataSourceReader):
         self.path, self.split, self.schema = path, split, schema
 
     def partitions(self) -> list[Range]:
-        system, path = _open(self.path)
+        system, path = open_path(self.path)
         found = system.get_file_info(fs.FileSelector(path, recursive=True)) if system.get_file_info(path).type == fs.FileType.Directory else [system.get_file_info(path)]
         files = sorted((f.path, f.size) for f in found if f.type == fs.FileType.File and f.path.endswith(".warc.gz"))
         scheme = self.path.partition(":")[0] + "://" if ":" in self.path and not isinstance(system, fs.LocalFileSystem) else ""
@@ -230,7 +221,7 @@ class _Reader(DataSourceReader):
         schema = to_arrow_schema(self.schema)
         if not part.path:
             return
-        system, path = _open(part.path)
+        system, path = open_path(part.path)
         with system.open_input_file(path) as file:
             rows = []
             for row in records(file, part.start, part.end):
@@ -248,11 +239,11 @@ class _Writer(DataSourceArrowWriter):
 
     def write(self, batches: Iterator[pa.RecordBatch]) -> WriterCommitMessage:
         """Writes the task's archive under a name of this attempt and then gives it the task's name."""
-        system, folder = _open(self.path)
+        system, folder = open_path(self.path)
         system.create_dir(folder)
         final = f"{folder}/part-{TaskContext.get().partitionId():05d}.warc.gz"
         made = f"{final}.{uuid.uuid4().hex}"
-        with system.open_output_stream(made) as out:
+        with system.open_output_stream(made, compression=None) as out:
             for batch in batches:
                 for row in zip(*(batch.column(c).to_pylist() for c in ("record_id", "target_uri", "refers_to", "payload"))):
                     out.write(record(*row[:3], row[3] or b"", self.date))
