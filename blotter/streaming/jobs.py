@@ -14,6 +14,7 @@ of its streams go on at that interval until they are stopped.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,12 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.functions.numbers import success_rate
-from blotter.operators import counts, decode, envelope, publish, serving, validate
+from blotter.operators import codes, counts, decode, envelope, publish, serving, validate
 from blotter.operators.serving import Changelog
-from blotter.session import join
+from blotter.session import join, use_utc
+from blotter.sources.tables import RAW_ROW_FIELDS
 from blotter.streaming import queries
 from blotter.streaming.sinks import (
-    batch_numbers, changelog_sink, finish, latest_per_group, run_until_done, start_query, topic_rows,
+    changelog_sink, finish, latest_per_group, run_until_done, start_query, start_table, topic_rows,
 )
 
 COUNT_KEYS = ("window_start", "primary_description", "district")
@@ -51,6 +53,14 @@ MONTH_SCHEMA = (
     "arrest_count bigint, domestic_count bigint, fbi_index_count bigint"
 )
 TOPIC_SCHEMA = "seq decimal(38,0), msg_key string, msg_value string, broker_time timestamp"
+CLASSIFIED_SCHEMA = (
+    "seq bigint, id string, event_time timestamp, iucr string, arrest boolean, domestic boolean, district string, "
+    "com_area string, latitude double, longitude double, reason string, msg_key string, msg_value string, status string"
+)
+INGESTED_SCHEMA = (
+    "seq bigint, file_name string, " + ", ".join(f"{c} string" for c in RAW_ROW_FIELDS)
+    + ", reason string, msg_key string, msg_value string, status string"
+)
 # Key-hash buckets of serving tables that streams upsert every micro-batch:
 # a batch rewrites only the buckets of the keys it changes.
 SERVING_BUCKETS = 16
@@ -126,10 +136,12 @@ def start_district_alerts(
     enriched: DataFrame, workspace: str, mode: str = queries.FINAL, days: int = counts.ALERT_DAYS,
     threshold: float = counts.ALERT_THRESHOLD, name: str = "district_alerts",
     serving_table: str | None = None, every: str | None = None,
+    on_alerts: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamOutput:
     """District alerts. Writes the alert changelog and the alert topic
     (enveloped, keyed by district); with ``serving_table``, also upserts every
-    batch's alerts into that table keyed by district."""
+    batch's alerts into that table keyed by district. ``on_alerts`` is called
+    with each batch of alerts and its number."""
     spark = enriched.sparkSession
     log = Changelog(spark, join(workspace, name))
     topic = Changelog(spark, join(workspace, f"{name}_topic"))
@@ -145,6 +157,8 @@ def start_district_alerts(
                     serving_table, join(workspace, f"{name}_quarantine"), batch_id=batch_id,
                     buckets=SERVING_BUCKETS,
                 )
+        if on_alerts is not None:
+            on_alerts(rows, batch_id)
 
     query = start_query(
         queries.district_alerts(enriched, days, threshold),
@@ -185,61 +199,80 @@ def monthly_count_stream(
     return StreamOutput(spark, log.path, MONTH_SCHEMA, MONTH_KEYS, mode)
 
 
+@dataclass
+class IncidentApp:
+    """The running analysis service: its two outputs, and the decoding that feeds them."""
+
+    counts: StreamOutput
+    alerts: StreamOutput
+    decoding: StreamingQuery
+
+    def __iter__(self) -> Iterator[StreamOutput]:
+        return iter((self.counts, self.alerts))
+
+    def wait(self) -> None:
+        """Returns when the service has ended. If a part of it fails, all others stop and the error is raised."""
+        finish(self.decoding, self.counts.query, self.alerts.query)
+
+    def stop(self) -> None:
+        for query in (self.decoding, self.counts.query, self.alerts.query):
+            query.stop()
+
+
 def incident_app(
     messages: DataFrame, dimension: DataFrame, workspace: str, mode: str = queries.FINAL,
     days: int = counts.ALERT_DAYS, threshold: float = counts.ALERT_THRESHOLD,
     alert_serving_table: str | None = None, every: str | None = None,
-) -> tuple[StreamOutput, StreamOutput]:
-    """The analysis service: one decoded, enriched incident stream feeding the
+    on_alerts: Callable[[DataFrame, int], None] | None = None,
+) -> IncidentApp:
+    """The analysis service: one decoded incident stream feeding the
     category-count stream and the district-alert stream, each with its own
     checkpoint, side by side.
 
-    With ``every`` the service goes on at that interval; stop it by stopping
-    the ``query`` of both outputs.
+    Each message is decoded once, into the table that :func:`decode_stream`
+    writes; both analyses read that table as a stream. ``on_alerts`` is called
+    with each batch of alerts and its number, again if a restart repeats it.
+
+    With ``every`` the service goes on at that interval until ``stop`` is
+    called; call ``wait`` to learn of failures. Otherwise it has processed
+    what is there when this returns, or raises the error of the part that
+    failed after stopping the other.
     """
-    enriched = queries.enriched_stream(messages, dimension)
+    spark = messages.sparkSession
+    use_utc(spark)
+    decoding = start_decoding(messages, workspace, every)
+    if every is None:
+        finish(decoding)
+    decoded = spark.readStream.schema(CLASSIFIED_SCHEMA).parquet(join(workspace, "decoded"))
+    incidents = decoded.where(F.col("status") == decode.ACCEPTED).select(*decode.DECODED_COLUMNS)
+    enriched = codes.enrich(incidents, dimension)
     counts_out = start_category_counts(enriched, workspace, mode, every=every)
     alerts_out = start_district_alerts(
-        enriched, workspace, mode, days, threshold, serving_table=alert_serving_table, every=every
+        enriched, workspace, mode, days, threshold, serving_table=alert_serving_table, every=every, on_alerts=on_alerts
     )
+    app = IncidentApp(counts_out, alerts_out, decoding)
     if every is None:
-        finish(counts_out.query, alerts_out.query)
-    return counts_out, alerts_out
+        app.wait()
+    return app
 
 
-def decode_stream(messages: DataFrame, workspace: str) -> tuple[DataFrame, DataFrame]:
-    """Decode the topic continuously into an incident table and a reject
-    (quarantine) table; exactly once across restarts."""
-    spark = messages.sparkSession
-    incidents = Changelog(spark, join(workspace, "incidents"))
-    rejects = Changelog(spark, join(workspace, "rejects"))
-    classified_log = Changelog(spark, join(workspace, "classified"))
+def start_decoding(messages: DataFrame, workspace: str, every: str | None = None) -> StreamingQuery:
+    """Decode the topic into one table, each message once, with its status."""
+    return start_table(
+        decode.classify_messages(messages), path=join(workspace, "decoded"),
+        checkpoint=join(workspace, "_checkpoints", "decode"), partition_by="status", every=every,
+    )
 
-    def after(rows: DataFrame, batch_id: int) -> None:
-        incidents.append(
-            rows.where(F.col("status") == decode.ACCEPTED).select(*decode.DECODED_COLUMNS), batch_id
-        )
-        rejects.append(
-            rows.where(F.col("status") != decode.ACCEPTED).select(
-                "seq", "status", "reason", "msg_key", "msg_value"
-            ),
-            batch_id,
-        )
 
-    run_until_done(
-        decode.classify_messages(messages),
-        checkpoint=join(workspace, "_checkpoints", "decode"),
-        output_mode="append",
-        sink=changelog_sink(classified_log, after),
-    )
-    decoded_schema = (
-        "seq bigint, id string, event_time timestamp, iucr string, arrest boolean, domestic boolean, "
-        "district string, com_area string, latitude double, longitude double"
-    )
-    reject_schema = "seq bigint, status string, reason string, msg_key string, msg_value string"
+def decode_stream(messages: DataFrame, workspace: str) -> tuple[DataFrame, DataFrame]:
+    """Decode the topic continuously into an incident table and a reject
+    (quarantine) table, partitions of one table; exactly once across restarts."""
+    finish(start_decoding(messages, workspace))
+    rows = messages.sparkSession.read.schema(CLASSIFIED_SCHEMA).parquet(join(workspace, "decoded"))
+    good = F.col("status") == decode.ACCEPTED
     return (
-        incidents.read(decoded_schema).drop("_batch"),
-        rejects.read(reject_schema).drop("_batch"),
+        rows.where(good).select(*decode.DECODED_COLUMNS),
+        rows.where(~good).select("seq", "status", "reason", "msg_key", "msg_value"),
     )
 
 
@@ -260,38 +293,27 @@ def decode_summary_stream(messages: DataFrame, workspace: str) -> DataFrame:
 
 
 def file_ingest_stream(rows: DataFrame, workspace: str) -> DataFrame:
-    """Ingest export files as they land: validate, publish accepted rows to
-    the incident topic, quarantine the rest, and count per file.
+    """Ingest export files as they land: validate, publish accepted rows as
+    messages, keep the rest for inspection, and count per file.
 
-    The file source records processed files in the checkpoint, so a file is
-    ingested once even across restarts. Returns sent and skipped per file.
+    All go to one table, which :func:`ingested_rows` reads. The file source
+    records processed files in the checkpoint, so a file is ingested once even
+    across restarts. Returns sent and skipped per file.
     """
-    spark = rows.sparkSession
-    classified_log = Changelog(spark, join(workspace, "classified"))
-    topic = Changelog(spark, join(workspace, "incident_topic"))
-    quarantine = Changelog(spark, join(workspace, "quarantine"))
-    stats = Changelog(spark, join(workspace, "stats_by_file"))
-
-    def after(batch: DataFrame, batch_id: int) -> None:
-        if "seq" not in batch.columns:
-            # Rows read straight from CSV files carry no arrival number; number
-            # them by micro-batch, then by position inside the batch.
-            batch = batch.withColumn("seq", batch_numbers(batch_id))
-        ok = F.col("status") == validate.ACCEPTED
-        topic.append(publish.to_messages(batch.where(ok)), batch_id)
-        quarantine.append(batch.where(~ok).drop("reason"), batch_id)
-        stats.append(publish.stats_by_file(batch), batch_id)
-
-    run_until_done(
-        validate.classify(rows),
-        checkpoint=join(workspace, "_checkpoints", "file_ingest"),
-        output_mode="append",
-        sink=changelog_sink(classified_log, after),
-    )
-    per_batch = stats.read("file_name string, sent bigint, skipped bigint")
-    return per_batch.groupBy("file_name").agg(
-        F.sum("sent").cast("bigint").alias("sent"), F.sum("skipped").cast("bigint").alias("skipped")
-    )
+    classified = validate.classify(rows if "seq" in rows.columns else rows.withColumn("seq", F.lit(None).cast("bigint")))
+    sent = F.col("status") == validate.ACCEPTED
+    finish(start_table(
+        publish.with_messages(classified, sent), path=join(workspace, "ingested"),
+        checkpoint=join(workspace, "_checkpoints", "file_ingest"), partition_by="status",
+    ))
+    return publish.stats_by_file(ingested_rows(rows.sparkSession, workspace))
+
+
+def ingested_rows(spark: SparkSession, workspace: str) -> DataFrame:
+    """Rows that :func:`file_ingest_stream` ingested, with their status; the
+    accepted ones have the ``msg_key`` and ``msg_value`` of their messages.
+    ``seq`` is null for rows read straight from CSV files."""
+    return spark.read.schema(INGESTED_SCHEMA).parquet(join(workspace, "ingested"))
 
 
 def read_topic_log(spark: SparkSession, path: str) -> DataFrame:

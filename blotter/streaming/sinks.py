@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.operators.serving import BATCH_COL, Changelog
+from blotter.session import HadoopFS
 
 
 def changelog_sink(
@@ -40,6 +41,10 @@ def changelog_sink(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         folder = log.append(batch, batch_id)
+        if folder is None:
+            # Written before a stop that came too early for the query's state,
+            # which is saved as the batch is computed.
+            batch.write.format("noop").mode("overwrite").save()
         if after is not None:
             rows = log.spark.read.parquet(folder) if folder else _committed_batch(log, batch_id)
             if rows is not None:
@@ -63,6 +68,10 @@ def latest_per_group(changes: DataFrame, keys, order_col: str = BATCH_COL) -> Da
     ).select(*keys, *[F.col(f"_last.{c}").alias(c) for c in values])
 
 
+def _trigger(every: str | None) -> dict:
+    return {"processingTime": every} if every else {"availableNow": True}
+
+
 def start_query(
     df: DataFrame,
     *,
@@ -77,21 +86,29 @@ def start_query(
     Rerunning with the same checkpoint resumes after the last completed batch:
     the source's offsets and the operators' state come from the checkpoint.
     """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         df.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
+        .trigger(**_trigger(every))
         .foreachBatch(sink)
         .start()
     )
 
 
+def start_table(df: DataFrame, *, path: str, checkpoint: str, partition_by: str, every: str | None = None) -> StreamingQuery:
+    """Start writing every row once to a Parquet folder with Spark's own file sink; ``every`` as for :func:`start_query`."""
+    HadoopFS(df.sparkSession, path).mkdirs(path)
+    return (
+        df.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
+        .partitionBy(partition_by).trigger(**_trigger(every)).start()
+    )
+
+
 def finish(*started: StreamingQuery) -> None:
-    """Wait for all queries to end. When one fails, the others are stopped."""
+    """Wait for all queries to end. When one fails, the others are stopped at once and its error is raised."""
     try:
-        for query in started:
-            query.awaitTermination()
+        while not all([query.awaitTermination(1) for query in started]):
+            pass
     finally:
         for query in started:
             query.stop()

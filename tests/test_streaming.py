@@ -11,6 +11,8 @@ import json
 import os
 import time
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from blotter.operators import codes, envelope, serving
@@ -170,8 +172,10 @@ def test_csv_folder_stream_ingest_counts_each_file_once(spark, scratch):
     stats = sorted(map(tuple, run().collect()))
     assert stats == [("part-00000.csv", 11, 5), ("part-00001.csv", 1, 1)]
     assert sorted(map(tuple, run().collect())) == stats
-    published = jobs.read_topic_log(spark, join(work, "incident_topic")).count()
-    assert published == 12
+    ingested = jobs.ingested_rows(spark, work)
+    sent = ingested.where("status = 'accepted'")
+    assert sent.count() == 12 and ingested.where("msg_value is not null").count() == 12 and ingested.count() == 18
+    assert json.loads(sent.where("id = '21'").first()["msg_value"])["District"] == "3"
 
 
 def _alerts(spark, week, count):
@@ -208,6 +212,27 @@ def test_service_advances_both_outputs_until_stopped(spark, scratch):
         spark.createDataFrame([_message(9, "2023-01-13T11:00:00.000Z", True)], MSG_SCHEMA).write.mode("append").parquet(src)
         wait_for(2)
     finally:
-        for out in outputs:
-            out.query.stop()
+        outputs.stop()
+    outputs.wait()
     assert not any(out.query.isActive or out.query.exception() for out in outputs)
+
+
+def test_service_stops_whole_when_one_output_fails(spark, scratch):
+    src, work = join(scratch, "topic"), join(scratch, "work")
+    _write_files(spark, src, [LATE_ROWS[:1]])
+    stream = topics.read_topic(spark, folder=src, schema=MSG_SCHEMA, stream=True)
+
+    def fail(alerts, batch_id):
+        raise RuntimeError("made up for the test")
+
+    app = jobs.incident_app(stream, _dimension(spark), work, queries.EARLY, every="1 second", on_alerts=fail)
+    with pytest.raises(StreamingQueryException):
+        app.wait()
+    assert app.alerts.query.exception() and not app.counts.query.exception()
+    assert not any(query.isActive for query in (app.decoding, app.counts.query, app.alerts.query))
+    with pytest.raises(StreamingQueryException):
+        jobs.incident_app(stream, _dimension(spark), work, queries.EARLY, on_alerts=fail)
+    seen = []
+    counted, alerts = jobs.incident_app(stream, _dimension(spark), work, queries.EARLY, on_alerts=lambda rows, n: seen.append(rows.count()))
+    assert sum(seen) == 1 and alerts.changes().count() == 1 and counted.changes().count() == 1
+    assert spark.read.parquet(join(work, "decoded")).count() == 1
