@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.text import text_bytes
+from blotter.session import stage
 
 _UPPER, _LOWER, _DIGIT = (list(range(*map(ord, x))) for x in ("A[", "a{", "0:"))
 _STOPS, _SIGNS = [ord(c) for c in ".,;:!?'\"-()"], [ord(c) for c in "#$%&*+/<=>@[\\]^_`{|}~"]
@@ -88,9 +89,10 @@ def site_shares(scored: DataFrame, host: Column, path: Column) -> DataFrame:
 
     ``prior_path`` is the host's share of good documents, itself drawn
     towards that of all documents. Null hosts and paths are sites like others.
+    Texts are scored once for it.
     """
     good = 1 / (1 + F.exp(-F.col("own")))
-    paths = scored.groupBy(host.alias("host"), path.alias("path")).agg(F.count("*").alias("n_path"), F.sum(good).alias("sum_path"))
+    paths = stage(scored.groupBy(host.alias("host"), path.alias("path")).agg(F.count("*").alias("n_path"), F.sum(good).alias("sum_path")), "sites")
     hosts = paths.groupBy("host").agg(F.sum("n_path").alias("n_host"), F.sum("sum_path").alias("sum_host"))
     n, total = hosts.agg(F.sum("n_host"), F.sum("sum_host")).first()
     overall = F.lit(float(total / n) if n else 0.5)
@@ -98,7 +100,8 @@ def site_shares(scored: DataFrame, host: Column, path: Column) -> DataFrame:
     hosts = hosts.select(F.col("host").alias("of"), prior.alias("prior_path"))
     nested = paths.join(hosts, F.col("host").eqNullSafe(F.col("of"))).drop("of")
     strength = _strength(nested, "n_path", "sum_path", F.col("prior_path"))
-    return nested.withColumn("strength", F.lit(strength)).withColumn("overall", overall)
+    # Written, so that Spark knows its size and needn't move texts to join it.
+    return stage(nested.withColumn("strength", F.lit(strength)).withColumn("overall", overall), "site-shares")
 
 
 def judge(docs: DataFrame, weights: np.ndarray, host: Column, path: Column) -> DataFrame:
@@ -106,7 +109,8 @@ def judge(docs: DataFrame, weights: np.ndarray, host: Column, path: Column) -> D
 
     ``own`` is the probability from the text alone, ``site`` the share of good
     documents expected on its path without this one, and ``score`` both
-    combined. A null text counts as empty.
+    combined. A null text counts as empty, repeated rows are judged each, and an
+    empty table gives no rows.
     """
     own = evidence("text", weights)
     sites = site_shares(docs.select(host.alias("h"), path.alias("p"), own.alias("own")), F.col("h"), F.col("p"))
