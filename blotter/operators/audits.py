@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.numbers import index_share
+from blotter.functions.once import with_columns_once
 from blotter.functions.text import normalise_code
 from blotter.functions.time import DAY_MICROS, month_label
 from blotter.operators.counts import ALERT_THRESHOLD, output_key
+from blotter.operators.decode import INCIDENT_FIELDS
 
 ROW_TUPLE = ("date", "iucr", "arrest", "domestic", "district", "com_area", "latitude", "longitude")
 
@@ -214,3 +216,35 @@ def share_trend(enriched: DataFrame) -> DataFrame:
         "district", "year_month", "fbi_index_crimes", "total_crimes", "fbi_percentage",
         (F.col("fbi_percentage") - previous).alias("change_from_previous"),
     )
+
+
+def delivery_audit(expected: DataFrame, topic: DataFrame) -> DataFrame:
+    """Messages that a topic holds more or less often than expected.
+
+    ``expected`` has seq, msg_key and msg_value, ``topic`` msg_key and
+    msg_value. Messages are the same when all fields of their values are:
+    their order and the notation of numbers make no difference. A value that
+    is no incident counts by its text. Returns one row per such message with
+    its first expected ``seq`` (null if none is expected), its ``id``, both
+    counts, and its key and value.
+    """
+    side = lambda df, wanted, seq: df.select(seq.cast("bigint").alias("seq"), "msg_key", "msg_value", F.lit(wanted).alias("wanted"))
+    both = side(expected, True, F.col("seq")).unionByName(side(topic, False, F.lit(None)))
+    fields = with_columns_once(both, {"_m": F.from_json("msg_value", ", ".join(f"`{name}` string" for name in INCIDENT_FIELDS))})
+    field = lambda name: F.col(f"_m.{name}")
+    number = lambda name: F.coalesce(field(name).try_cast("double").cast("string"), field(name))
+    same = [(number if name in ("Latitude", "Longitude") else field)(name).alias(f"_{name}") for name in INCIDENT_FIELDS]
+    other = F.when(F.coalesce(*map(field, INCIDENT_FIELDS)).isNull(), F.col("msg_value")).alias("_text")
+    counted = fields.groupBy(*same, other).agg(
+        F.min("seq").alias("first_seq"), F.count_if("wanted").alias("expected"), F.count_if(~F.col("wanted")).alias("delivered"),
+        F.min(F.struct("msg_value", "msg_key")).alias("_message"),
+    )
+    return counted.where("expected <> delivered").select(
+        "first_seq", F.col("_ID").alias("id"), "expected", "delivered", "_message.msg_key", "_message.msg_value"
+    )
+
+
+def lost_messages(audit: DataFrame) -> DataFrame:
+    """The messages that a :func:`delivery_audit` misses, each as often as it is missing."""
+    lost = audit.where("delivered < expected").withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("expected") - F.col("delivered"))))
+    return lost.select(F.col("first_seq").alias("seq"), "msg_key", "msg_value")

@@ -227,6 +227,19 @@ def incident_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(paths["topic"])
 
 
+def republish_lost(rows: DataFrame, topic: DataFrame, out_dir: str, topic_kwargs: dict | None = None) -> dict:
+    """Compares a topic with what the export ``rows`` should have put there, and sends lost messages again.
+
+    Writes ``<out>/audit`` (see :func:`audits.delivery_audit`) and
+    ``<out>/resent`` (messages; or Kafka when ``topic_kwargs`` names a broker).
+    """
+    paths = {name: join(out_dir, name) for name in ("audit", "resent")}
+    audits.delivery_audit(publish.to_messages(validate.accepted(rows)), topic).write.parquet(paths["audit"])
+    lost = audits.lost_messages(rows.sparkSession.read.parquet(paths["audit"]))
+    topics.write_topic(lost, **(topic_kwargs or {"folder": paths["resent"]}))
+    return paths
+
+
 def run_json_ingest(lines: DataFrame, out_dir: str) -> dict:
     """Ingest JSON lines (``seq``, ``msg_value``) by the rules of export rows.
 

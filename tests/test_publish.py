@@ -68,3 +68,16 @@ def test_each_file_binds_by_its_own_header(spark, scratch):
         read_mixed_export(spark, scratch)
     rows, files = read_mixed_export(spark, scratch, skip_damaged=True)
     assert rows.count() == 4 and [r["file_name"] for r in files.where("not readable").collect()] == ["part-5.csv.gz"]
+
+
+def test_lost_messages_are_sent_again_as_often_as_missing(spark):
+    from blotter.operators import audits
+
+    message = lambda name, lat: '{"ID": "%s", "District": "7", "Latitude": %s}' % (name, lat)
+    expected = [(4, "7", message("a", 41.5)), (2, "7", message("a", 41.5)), (3, "7", message("b", 1)), (5, "7", "no json"), (6, "7", None)]
+    topic = [("7", '{"Latitude": 41.50, "District": "7", "ID": "a"}'), ("8", message("c", 2)), ("7", message("b", 1.0)), ("7", None)]
+    audit = audits.delivery_audit(spark.createDataFrame(expected, "seq long, msg_key string, msg_value string"), spark.createDataFrame(topic, "msg_key string, msg_value string"))
+    found = sorted((tuple(r)[:4] for r in audit.collect()), key=str)
+    assert found == sorted([(2, "a", 2, 1), (5, None, 1, 0), (None, "c", 0, 1)], key=str)
+    assert sorted((r["seq"], r["msg_value"]) for r in audits.lost_messages(audit).collect())[0][0] == 2
+    assert audits.lost_messages(audit).count() == 2
