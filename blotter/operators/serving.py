@@ -17,8 +17,10 @@ nothing, and a sink job resumes from the committed position.
 A :class:`Changelog` is the append-only counterpart, used for quarantines and
 micro-batch outputs: each batch id is written once and committed by a marker.
 
-No file is ever deleted or overwritten: a failed upsert leaves an unreferenced
-data folder that no reader looks at.
+No file is overwritten: a failed upsert leaves an unreferenced data folder that
+no reader looks at. A long-running sink deletes the data of its own upserts
+once newer versions have replaced it and readers had time to finish; what
+other runs wrote stays.
 """
 
 from __future__ import annotations
@@ -26,12 +28,12 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.numbers import serving_percentage
 from blotter.operators.envelope import unwrap_alerts, unwrap_counts
-from blotter.session import HadoopFS, join
+from blotter.session import HadoopFS, Stages, join
 
 COUNT_VALUES = (
     "year_month", "primary_description", "district",
@@ -54,6 +56,12 @@ ALERT_TABLE_SCHEMA = (
 )
 
 
+#: Versions whose data stays for readers that began earlier.
+KEPT = 20
+# Data folders that upserts of this process wrote and that still exist, by table.
+_MADE: dict[str, list[str]] = {}
+
+
 class ServingTable:
     """A keyed table kept by upserts (see the module text).
 
@@ -164,8 +172,17 @@ class ServingTable:
             self._merge(current, changes).write.parquet(target)
         self._fs.mkdirs(self._log)
         self._fs.write_text(join(self._log, f"{version:010d}.json"), json.dumps(marker))
+        self._retire(data_name, {data_name, *marker.get("buckets", {}).values()})
         return True
 
+    def _retire(self, newest: str, in_use: set[str]) -> None:
+        """Delete data of this process's own upserts that the last ``KEPT`` of them no longer need."""
+        made = _MADE.setdefault(self.path, [])
+        made.append(newest)
+        for name in [n for n in made[:-KEPT] if n not in in_use]:
+            self._fs.delete(join(self.path, "data", name))
+            made.remove(name)
+
 
 _BUCKET = "_bucket"
 
@@ -279,7 +296,6 @@ def first_messages(topic: DataFrame, n: int = 5, order_col: str = "seq") -> Data
 
 def _apply_topic(
     spark: SparkSession,
-    messages: DataFrame,
     unwrapped: DataFrame,
     values,
     table_path: str,
@@ -292,18 +308,19 @@ def _apply_topic(
     table = ServingTable(spark, table_path, key="id", first_seen=first_seen, schema=schema, buckets=buckets)
     done = table.position()
     if done is not None:
-        after = F.col("seq") > (F.lit(done) if done < 1 << 63 else F.lit(str(done)).cast("decimal(38,0)"))
-        messages, unwrapped = messages.where(after), unwrapped.where(after)
-    top = messages.agg(F.max("seq").alias("p")).first()["p"]
-    if top is None:
-        return table
-    # Without batches, the table's versions number the runs.
-    token = batch_id if batch_id is not None else int((table.latest_commit() or {"version": 0})["version"]) + 1
-    bad = unwrapped.where(~F.col("valid")).select("seq", "msg_key", "msg_value", "broker_time")
-    Changelog(spark, quarantine_path).append(bad, token)
-    good = unwrapped.where("valid")
-    changes = latest_per_key(good, values, first_seen=first_seen)
-    table.upsert(changes, batch_id=token, position=int(top))
+        unwrapped = unwrapped.where(F.col("seq") > (F.lit(done) if done < 1 << 63 else F.lit(str(done)).cast("decimal(38,0)")))
+    # Parsed once; what follows reads the parsed rows.
+    stages, seen = Stages(spark, "topic"), Observation()
+    parsed = stages.save(unwrapped.observe(seen, F.max("seq").alias("top")))
+    top = seen.get["top"]
+    if top is not None:
+        # Without batches, the table's versions number the runs.
+        token = batch_id if batch_id is not None else int((table.latest_commit() or {"version": 0})["version"]) + 1
+        bad = parsed.where(~F.col("valid")).select("seq", "msg_key", "msg_value", "broker_time")
+        Changelog(spark, quarantine_path).append(bad, token)
+        changes = latest_per_key(parsed.where("valid"), values, first_seen=first_seen)
+        table.upsert(changes, batch_id=token, position=int(top))
+    stages.retire(parsed)
     return table
 
 
@@ -317,7 +334,7 @@ def apply_count_topic(
     the broker time of the key's first valid message.
     """
     return _apply_topic(
-        spark, messages, unwrap_counts(messages, keep_raw=True), COUNT_VALUES,
+        spark, unwrap_counts(messages, keep_raw=True), COUNT_VALUES,
         table_path, quarantine_path, "created_at", batch_id, COUNT_TABLE_SCHEMA,
     )
 
@@ -336,6 +353,6 @@ def apply_alert_topic(
         "fbi_percentage", serving_percentage("fbi_percentage")
     )
     return _apply_topic(
-        spark, messages, unwrapped, ALERT_VALUES,
+        spark, unwrapped, ALERT_VALUES,
         table_path, quarantine_path, "detected_at", batch_id, ALERT_TABLE_SCHEMA, buckets,
     )

@@ -132,3 +132,19 @@ def test_bucketed_table_rewrites_only_touched_buckets(spark, scratch):
     assert rows["k3"]["value"] == 300 and rows["k3"]["created_at"] == _t(1)
     assert rows["new"]["created_at"] == _t(2) and rows["k4"]["value"] == 4
     assert table.upsert(change, batch_id=2) is False
+
+
+def test_old_versions_of_a_long_run_go(spark, scratch, monkeypatch):
+    import os
+
+    from blotter.operators import serving
+
+    monkeypatch.setattr(serving, "KEPT", 3)
+    for buckets in (None, 2):
+        path = os.path.join(scratch, str(buckets))
+        rows = lambda i: spark.createDataFrame([(str(i % 4), i)], "id string, n int")
+        for i in range(8):
+            table = serving.ServingTable(spark, path, first_seen=None, buckets=buckets)
+            table.upsert(rows(i), batch_id=i)
+            assert {r["n"] for r in table.read().collect()} == set(range(max(0, i - 3), i + 1))
+        assert len(os.listdir(os.path.join(path, "data"))) <= 5
