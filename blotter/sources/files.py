@@ -120,7 +120,7 @@ def headers(spark: SparkSession, folder: str, pattern: str, rescue: str | None =
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [_test(path, rescue) for path in batch.column(1).to_pylist()]
-            fields = [None if line is None else next(csv.reader([line.removeprefix("﻿").rstrip("\r")]), []) for line, _ in found]
+            fields = [None if line is None else next(csv.reader([line.removeprefix("\ufeff").rstrip("\r")]), []) for line, _ in found]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(fields, pa.list_(pa.string())), pa.array([c for _, c in found], pa.bool_())], ["file_name", "header", "complete"]
             )

@@ -10,7 +10,7 @@ import zlib
 
 import pytest
 
-from blotter.sources import csv_export, files
+from blotter.sources import csv_export
 
 
 def _text(lines, seed=1):
