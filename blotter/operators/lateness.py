@@ -7,53 +7,68 @@ or before that stream time minus the grace; a streaming job drops such rows.
 Stream time is a running maximum over the arrival order, which a plain window
 function would compute in a single task. Here it is computed in parallel:
 
-1. rows are cut into blocks of consecutive ``seq`` values; because ``seq`` is
-   unique, a block never holds more than ``block_width`` rows, so no task is
-   ever larger than that, whatever the skew of keys or districts;
+1. rows are cut into blocks of consecutive ``seq`` values. Approximate
+   quantiles of ``seq`` give their borders, so blocks hold about ``BLOCK_ROWS``
+   rows each, whatever gaps the numbers have and whatever the skew of keys;
 2. each task sends the largest time of its blocks, and a running maximum over
    blocks follows (one row per block, a table far smaller than the data);
 3. one shuffle of the rows by block gives the running maximum inside each, and
    the small table of blocks is joined to it.
 
-The ``seq`` of a topic read from Kafka leaves gaps; give a width of
-``BLOCK_WIDTH * KAFKA_SEQ_STEP`` there.
+The rows are read once more for their count and borders; pass a written table
+rather than a parse.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.time import DAY_MICROS, window_end_of
 
 GRACE_DAYS = 1
-BLOCK_WIDTH = 1 << 20
+#: Rows of a block of arrival order, about.
+BLOCK_ROWS = 1 << 22
+
+
+def with_blocks(rows: DataFrame, order_col: str = "seq", block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Add ``block``: rows cut by ``order_col`` into parts that follow one another.
+
+    A part holds at most twice ``block_rows`` rows if no two share a number.
+    """
+    parts = -(-rows.count() // block_rows)
+    cuts = rows.approxQuantile(order_col, [i / parts for i in range(1, parts)], 1 / (4 * parts)) if parts > 1 else []
+    if not cuts:
+        return rows.withColumn("block", F.lit(0.0))
+    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
+    return Bucketizer(splits=splits, inputCol=order_col, outputCol="block").transform(rows)
 
 
 def with_stream_time(
     rows: DataFrame,
     order_col: str = "seq",
     time_col: str = "event_time",
-    block_width: int = BLOCK_WIDTH,
     since: int | None = None,
 ) -> DataFrame:
     """Add ``stream_time``: the largest ``time_col`` among rows with a smaller
     ``order_col`` (null for the first row). ``since`` is the largest time of
-    rows that came before these, in microseconds."""
-    blocked = rows.withColumn("_block", F.floor(F.col(order_col) / F.lit(int(block_width))))
-    inside = Window.partitionBy("_block").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    over_blocks = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = blocked.groupBy("_block").agg(F.max(time_col).alias("_block_max")).select(
-        "_block", F.max("_block_max").over(over_blocks).alias("_before_block")
+    rows that came before these, in microseconds. ``rows`` that have no
+    ``block`` are cut into blocks first."""
+    blocked = rows if "block" in rows.columns else with_blocks(rows, order_col)
+    inside = Window.partitionBy("block").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    over_blocks = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = blocked.groupBy("block").agg(F.max(time_col).alias("_block_max")).select(
+        "block", F.max("_block_max").over(over_blocks).alias("_before_block")
     )
-    return (
+    timed = (
         blocked.withColumn("_before_in_block", F.max(time_col).over(inside))
-        .join(prefix, "_block", "left")
+        .join(prefix, "block", "left")
         .withColumn("stream_time", F.greatest(
             "_before_block", "_before_in_block", F.timestamp_micros(F.lit(since).cast("bigint"))
         ))
-        .drop("_block", "_before_in_block", "_before_block")
     )
+    return timed.select(*rows.columns, "stream_time")
 
 
 def late_flags(rows: DataFrame, days: int, grace_days: int = GRACE_DAYS, **kwargs) -> DataFrame:

@@ -27,7 +27,7 @@ GROUP = ("id", "window_start", "window_end", "district")
 
 
 def advance(state: ServingTable, rows: DataFrame, batch_id: int, days: int, threshold: float,
-            block_width: int = lateness.BLOCK_WIDTH) -> None:
+            block_rows: int = lateness.BLOCK_ROWS) -> None:
     """Add one batch of enriched incidents; a batch that was added before changes nothing.
 
     The table's position is the largest event time so far, in microseconds;
@@ -40,10 +40,11 @@ def advance(state: ServingTable, rows: DataFrame, batch_id: int, days: int, thre
     newest = rows.agg(F.max(F.unix_micros("event_time"))).first()[0]
     if newest is None:
         return
-    kept = lateness.late_flags(rows, days, since=before, block_width=block_width).where(~F.col("is_late")).select(
+    blocked = lateness.with_blocks(rows, block_rows=block_rows)
+    kept = lateness.late_flags(blocked, days, since=before).where(~F.col("is_late")).select(
         F.concat_ws("_", "district", F.unix_micros("window_end")).alias("id"),
         (F.col("window_end") - F.expr(f"INTERVAL {int(days)} DAYS")).alias("window_start"), "window_end", "district",
-        "seq", F.col("is_index").cast("bigint").alias("index"), F.floor(F.col("seq") / F.lit(block_width)).alias("block"),
+        "seq", "block", F.col("is_index").cast("bigint").alias("index"),
     )
     held = state.read().select("id", *[F.col(c).alias(f"held_{c}") for c in ("total_crimes", "fbi_index_crimes", "alert_seq", "withdrawals")])
     earlier = Window.partitionBy("id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
