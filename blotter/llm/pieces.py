@@ -6,13 +6,17 @@ then draws one way, each with its exact probability. The draws are hashes of the
 row's key and the position in the text, so an encoding is the same in every
 run, however rows are dealt over tasks.
 
-Pieces hold a space only at their start, so the lattice falls apart before
-every space. Distinct words are filtered once per slice
-of texts, and all words of a slice are sampled together.
+Where no piece of the vocabulary holds a space behind another character, the
+lattice falls apart before every run of spaces. Distinct words, each with the
+spaces before it, are then filtered once per slice of texts, and all words of a
+slice are sampled together. Words may have any length: a text without spaces is
+one word, and so is any text if pieces reach across words. Long ones are cut
+between characters that no piece holds side by side, which changes no lattice.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,8 +27,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-#: Longest run of characters treated as one word; longer ones are cut, which keeps them lossless.
-LONGEST_WORD = 256
+#: Characters from which a word is looked through for places that no piece spans.
+LONG_WORD = 64
 #: Characters worked on at once.
 SLICE = 1_000_000
 _FACTOR, _SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
@@ -43,7 +47,9 @@ class Vocabulary:
         self.size = len(pieces)
         self.bytes_at = np.array([bytes_at.get(b, self.size + b) for b in range(256)], np.int32)
         spelled = set(bytes_at.values())
-        usable = [(p.replace(SPACE, " "), i) for i, p in enumerate(pieces) if p and SPACE not in p[1:] and scores[i] > -1e8 and i not in spelled]
+        usable = [(p.replace(SPACE, " "), i) for i, p in enumerate(pieces) if p and scores[i] > -1e8 and i not in spelled]
+        #: Whether a piece reaches from one word into the next.
+        self.joins_words = any(re.search("[^ ] ", text) for text, _ in usable)
         self.texts = [b""] * (self.size + 256)
         for text, i in usable:
             self.texts[i] = text.encode()
@@ -53,6 +59,8 @@ class Vocabulary:
         if (weights == np.round(weights)).all():
             weights = -np.log(2 - weights)
         codes = [_codes(text) for text, _ in usable]
+        #: All two characters that stand side by side in a piece.
+        self.neighbours = np.unique(np.concatenate([np.zeros(0, np.uint64), *map(_neighbours, codes)]))
         prefixes = [_hashes(c) for c in codes]
         hashes = np.array([x[-1] for x in prefixes], np.uint64)
         order = np.argsort(hashes)
@@ -91,6 +99,11 @@ def _codes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
 
 
+def _neighbours(codes: np.ndarray) -> np.ndarray:
+    """Every two characters that follow one another, as one number."""
+    return codes[:-1] << np.uint64(32) | codes[1:]
+
+
 def _hashes(codes: np.ndarray) -> np.ndarray:
     """Hashes of all beginnings of a piece."""
     values = [np.zeros(1, np.uint64)]
@@ -185,25 +198,31 @@ class _Lattice:
         return upto
 
 
-def _words(text: str) -> list[str]:
-    """The text cut before every space; over-long words are cut further."""
-    if "\0" in text:
-        first, *rest = text.split(" ")
-        words = [first] * bool(first) + [" " + x for x in rest]
+def _words(text: str, vocabulary: Vocabulary) -> list[str]:
+    """The text cut where no piece reaches across: before runs of spaces, and inside long words."""
+    if vocabulary.joins_words:
+        words = [text] * bool(text)
+    elif "\0" in text or "  " in text:
+        words = re.findall(" *[^ ]+| +", text)
     else:
         words = text.replace(" ", "\0 ").split("\0")
-        if not words[0]:
-            del words[0]
-    if len(text) > LONGEST_WORD and max(map(len, words)) > LONGEST_WORD:
-        words = [w[i : i + LONGEST_WORD] for w in words for i in range(0, len(w), LONGEST_WORD)]
-    return words
+        words = words if words[0] else words[1:]
+    if len(text) <= LONG_WORD or max(map(len, words)) <= LONG_WORD:
+        return words
+    parts = []
+    for word in words:
+        cuts = [0, len(word)]
+        if len(word) > LONG_WORD:
+            cuts[1:1] = (1 + np.flatnonzero(~np.isin(_neighbours(_codes(word)), vocabulary.neighbours))).tolist()
+        parts += [word[i:j] for i, j in zip(cuts, cuts[1:])]
+    return parts
 
 
 def encode(texts: list[str], keys: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """Piece ids of all texts, end to end, and where each text's ids end."""
     words, ends = [], []
     for text in texts:
-        words += _words(text)
+        words += _words(text, vocabulary)
         ends.append(len(words))
     if not words:
         return np.zeros(0, np.int32), np.zeros(len(texts), np.int64)
