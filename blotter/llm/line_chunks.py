@@ -3,8 +3,9 @@
 A passage is two or more consecutive lines with words. Every two such lines
 that follow one another are looked up among all others, with the blank lines
 between them, so a repeated passage is found wherever it stands and ends at the
-exact line. Its first occurrence stays. A line that repeats alone stays too: it
-is as likely a heading or a phrase as a copy.
+exact line. Its first occurrence stays, also where a document repeats itself; of
+one line many times in a row, two stay. A line that repeats alone stays too: it is
+as likely a heading or a phrase as a copy.
 
 Pairs of lines are told apart by SHA-256, so texts are not sent to be compared.
 Only digests are grouped, so a passage that a third of all documents holds
@@ -30,9 +31,10 @@ def _parts(text: str) -> Column:
 
 
 def repeated_pairs(docs: DataFrame, stages: Stages) -> DataFrame:
-    """(doc_id, text_hash, part): parts that repeat an earlier one together with the line behind them.
+    """(doc_id, text_hash, gone): parts that repeat earlier ones, two at a time.
 
-    Earlier means a smaller (doc_id, text_hash, part), null ids first.
+    Earlier means a smaller (doc_id, text_hash, part), null ids first. A part
+    that both occurrences share belongs to the first and is not ``gone``.
     """
     keyed = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     parts = with_columns_once(keyed, {"parts": _parts("text")})
@@ -46,7 +48,9 @@ def repeated_pairs(docs: DataFrame, stages: Stages) -> DataFrame:
     places = stages.save(parts.select("doc_id", "text_hash", F.posexplode(digests).alias("part", "digest")).where("digest is not null"))
     place = F.struct("doc_id", "text_hash", "part")
     first = places.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return places.join(first, "digest").where(~place.eqNullSafe(F.col("first"))).select("doc_id", "text_hash", "part")
+    before = F.struct("doc_id", "text_hash", (F.col("part") - 1).alias("part"))
+    gone = F.when(before.eqNullSafe(F.col("first")), F.array(F.col("part") + 1)).otherwise(F.array(F.col("part"), F.col("part") + 1))
+    return places.join(first, "digest").where(~place.eqNullSafe(F.col("first"))).select("doc_id", "text_hash", gone.alias("gone"))
 
 
 def _with(rows: DataFrame, marks: DataFrame) -> DataFrame:
@@ -69,16 +73,15 @@ def drop_repeated_lines(docs: DataFrame, stages: Stages) -> DataFrame:
     behind a removed line go with it, and so do those before the first line,
     so a text whose lines all repeat earlier ones becomes empty.
     """
-    repeated = repeated_pairs(docs, stages).distinct()
-    removed = stages.save(repeated.groupBy("doc_id", "text_hash").agg(F.collect_set("part").alias("removed")))
+    gone = repeated_pairs(docs, stages).groupBy("doc_id", "text_hash").agg(F.collect_set("gone").alias("gone"))
+    removed = stages.save(gone.select("doc_id", "text_hash", F.array_distinct(F.flatten("gone")).alias("removed")))
     rows = docs.select(F.struct("*").alias("row"), "doc_id", F.col("text").alias("whole"), F.xxhash64("text").alias("text_hash"))
     # Only texts that lose something are cut again; the others pass as they are.
     marked = _with(rows, removed).withColumn("text", F.when(F.col("removed").isNotNull(), F.col("whole")))
     cut = with_columns_once(marked, {"parts": _parts("text")})
-    both = F.array_union("removed", F.transform("removed", lambda k: k + 1))
     blank_start = (F.array_min("removed") == 1) & ~F.get("parts", F.lit(0)).rlike(WORD)
     places = F.sequence(F.lit(0), F.size("parts") - 1)
-    kept = with_columns_once(cut, {"kept": F.array_except(places, F.when(blank_start, F.array_union(both, F.array(F.lit(0)))).otherwise(both))})
+    kept = with_columns_once(cut, {"kept": F.array_except(places, F.when(blank_start, F.array_append("removed", F.lit(0))).otherwise(F.col("removed")))})
     left = with_columns_once(kept, {"left": F.coalesce(F.array_join(F.transform("kept", lambda k: F.get("parts", k)), "\n"), "whole")})
     lines = lambda text: F.coalesce(F.regexp_count(text, F.lit("\n")) + 1, F.lit(0)).cast("long")
     return left.select(
