@@ -34,8 +34,8 @@ HASH_SEED = 42
 #: Fingerprints below one node of the cut, unless that would take over MOST_NODES nodes.
 SUBTREE = 16_384
 MOST_NODES = 4_096
-#: Bits by which a heavy node of the cut is refined at once.
-STEP = 12
+#: Bits by which a heavy node of the cut is refined at once, fewer where that would give over MOST_COUNTS counts.
+STEP, MOST_COUNTS = 12, 65_536
 _LOW_BITS = np.uint64(0x0101010101010101)
 
 
@@ -135,7 +135,7 @@ def cut_trie(marks: DataFrame, subtree: int) -> tuple[set[tuple[int, int]], list
     most = max(subtree, marks.count() // MOST_NODES)
     inner, leaves, heavy, depth = set(), [], [0], 0
     while heavy:
-        step = min(STEP, 64 - depth)
+        step = min(STEP, 64 - depth, max(1, (MOST_COUNTS // len(heavy)).bit_length() - 1))
         prefix = lambda bits: F.shiftrightunsigned("fingerprint", 64 - bits) if bits else F.lit(0).cast("long")
         rows = marks.where(prefix(depth).isin(heavy)).groupBy(prefix(depth + step).alias("p")).count().collect()
         counts = [{(r["p"] % 2**64) >> (step - d): 0 for r in rows} for d in range(step + 1)]
