@@ -70,7 +70,7 @@ def monthly_forecasts(incidents: DataFrame) -> DataFrame:
     return told.withColumns(wrong).select(label.alias("year_month"), "district", "incidents", forecast.alias("forecast"))
 
 
-def _on_sphere(latitude: str, longitude: str) -> list[Column]:
+def on_sphere(latitude: str | Column, longitude: str | Column) -> list[Column]:
     """Coordinates in metres from the centre of the earth."""
     a, b = F.radians(latitude), F.radians(longitude)
     return [EARTH_RADIUS * F.cos(a) * F.cos(b), EARTH_RADIUS * F.cos(a) * F.sin(b), EARTH_RADIUS * F.sin(a)]
@@ -93,7 +93,7 @@ def near_repeats(incidents: DataFrame, days: int = 7, metres: float = 200.0) ->
     # Straight through the earth, and a micrometre for rounding.
     reach = 2 * EARTH_RADIUS * math.sin(min(metres / (2 * EARTH_RADIUS), math.pi / 2)) + 1e-6
     width = max(reach, 1.0) * (1 + 1e-9)
-    axes = dict(zip("xyz", _on_sphere("latitude", "longitude")))
+    axes = dict(zip("xyz", on_sphere("latitude", "longitude")))
     places = located.select(*place).distinct().withColumns(axes).withColumns({f"cell_{a}": F.floor(F.col(a) / width) for a in "xyz"})
     around = places
     for a in "xyz":
