@@ -21,8 +21,8 @@ from blotter.session import Stages
 HASH_BITS = 60
 #: Bits of the hash that one histogram resolves.
 BUCKET_BITS = 10
-#: Share of its target that a source may miss while smaller documents could make up for it, and cuts tried for that.
-MISS, MOST_CUTS = 0.001, 6
+#: Share of its target that a source may miss while smaller documents could make up for it.
+MISS = 0.001
 ANY_SIZE = (1 << 63) - 1
 
 
@@ -127,7 +127,7 @@ def thresholds(sized: DataFrame, targets: DataFrame, stages: Stages) -> DataFram
         "*", whole.alias("whole"), (F.col("target") - whole * F.col("source_size")).alias("rest"), F.lit(0).cast("long").alias("since"),
         F.lit(ANY_SIZE).alias("most"), F.array().cast("array<struct<most: long, below: long, end: long, excess: double>>").alias("cuts"),
     ))
-    for _ in range(MOST_CUTS):
+    while True:  # each cut looks at smaller documents than the one before
         short = state.where((F.col("rest") > F.col("target") * MISS) & (F.col("most") > 0))
         if short.isEmpty():
             break
