@@ -13,7 +13,8 @@ without writing pairs out. Members close enough to the component's centre are
 all linked with each other by the triangle inequality for angles, so a large
 tight group is counted and not compared.
 
-An audit compares a bounded sample of vectors with all others. While too small
+An audit compares a bounded sample of vectors with all others, a larger one
+where few of them have links. While too small
 a share of a vector's links lies inside components, on average over those that
 have links, further rounds with fresh planes follow. A pair thus counts as much
 as a member of a large group.
@@ -22,6 +23,7 @@ as a member of a large group.
 from __future__ import annotations
 
 import itertools
+import logging
 import math
 
 import numpy as np
@@ -37,8 +39,10 @@ from blotter.session import Stages
 LIST, BLOCK = 10, 1024
 #: Sets of random planes in a round at least, and the share of links that one round's planes may part in all sets.
 TABLES, PARTED = 6, 0.01
-#: Vectors that the audit compares with all others, and the average share of a vector's links to be found.
-AUDITED, RECALL = 512, 0.98
+#: Vectors that the audit compares with all others, at first and at most, and how many of them should have links.
+AUDITED, MOST_AUDITED, LINKED = 512, 32768, 100
+#: The average share of a vector's links to be found.
+RECALL = 0.98
 
 #: A bridge joins two vectors that links connect; its cosine is null unless it is on a list.
 _EDGES = "a long, b long, cosine double, bridge boolean"
@@ -181,26 +185,38 @@ def _count_links(members: DataFrame, least: float, stages: Stages) -> DataFrame:
     return inside.union(across).groupBy("id").agg(F.sum("n").alias("n_links"))
 
 
-def _audit(rooted: DataFrame, least: float) -> float:
-    """Share of a vector's links that lie inside its component, on average over those of a sample that have links."""
-    sample = rooted.orderBy(F.xxhash64("id"), "id").limit(AUDITED).select("id", "part", "embedding", "root").toArrow()
+def _audit(rooted: DataFrame, least: float, audited: int = AUDITED) -> tuple[float, int]:
+    """Share of a vector's links that lie inside its component, on average over those of a sample that have links, and their number.
+
+    The sample grows until enough of its vectors have links. The share is 1 if none has.
+    """
+    sample = rooted.orderBy(F.xxhash64("id"), "id").limit(audited).select("id", "part", "embedding", "root").toArrow()
     if not sample.num_rows:
-        return 1.0
+        return 1.0, 0
     ids, parts, roots = sample["id"].to_numpy(), np.array(sample["part"].to_pylist(), object), sample["root"].to_numpy()
     unit = _unit(matrix(sample["embedding"]))
 
     def compare(batches):
         for batch in batches:
             other, part = batch.column(0).to_numpy(), np.array(batch.column(1).to_pylist(), object)
-            # Just over the threshold, where rounding can't make a link that the search does not see.
-            linked = (unit @ _unit(matrix(batch.column(2))).T >= least + 1e-9) & (parts[:, None] == part) & (ids[:, None] != other)
-            found = linked & (roots[:, None] == batch.column(3).to_numpy())
-            some = np.flatnonzero(linked.any(axis=1))
-            yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(linked[some].sum(axis=1)), pa.array(found[some].sum(axis=1))], ["id", "all", "found"])
+            others, root = _unit(matrix(batch.column(2))), batch.column(3).to_numpy()
+            for start in range(0, len(ids), AUDITED):
+                own = slice(start, start + AUDITED)
+                # Just over the threshold, where rounding can't make a link that the search does not see.
+                i, j = np.nonzero(unit[own] @ others.T >= least + 1e-9)
+                i += start
+                linked = (parts[i] == part[j]) & (ids[i] != other[j])
+                i, j = i[linked], j[linked]
+                every, found = np.bincount(i, minlength=len(ids)), np.bincount(i[roots[i] == root[j]], minlength=len(ids))
+                some = np.flatnonzero(every)
+                yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(every[some]), pa.array(found[some])], ["id", "all", "found"])
 
     counted = rooted.select("id", "part", "embedding", "root").mapInArrow(compare, "id long, all long, found long")
-    share = counted.groupBy("id").agg((F.sum("found") / F.sum("all")).alias("share")).agg(F.avg("share")).first()[0]
-    return 1.0 if share is None else share
+    shares = counted.groupBy("id").agg((F.sum("found") / F.sum("all")).alias("share"))
+    share, linked = shares.agg(F.avg("share"), F.count("*")).first()
+    if linked < LINKED and len(ids) == audited < MOST_AUDITED:
+        return _audit(rooted, least, audited * 8)
+    return (1.0 if share is None else share), linked
 
 
 def near_duplicates(vectors: DataFrame, least: float, stages: Stages) -> DataFrame:
@@ -230,7 +246,9 @@ def near_duplicates(vectors: DataFrame, least: float, stages: Stages) -> DataFra
         links = lists.where(F.col("bridge") | (F.col("cosine") >= least)).select("a", "b")
         roots = components(links, stages)
         rooted = stages.save(nodes.join(roots, F.col("id") == F.col("node"), "left").select(nodes["*"], F.coalesce("root", "id").alias("root")))
-        if _audit(rooted, least) >= RECALL:
+        recall, linked = _audit(rooted, least)
+        logging.getLogger(__name__).info("round %d: recall %.4f over %d audited vectors with links", round_no + 1, recall, linked)
+        if recall >= RECALL:
             break
     counts = _count_links(rooted, least, stages)
     classes = rooted.join(counts, "id").select("part", "embedding", "n_links", F.col("root").alias("component_id"))
