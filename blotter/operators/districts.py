@@ -39,6 +39,7 @@ def nearest(places: DataFrame, known: DataFrame, stages: Stages, few: int = FEW)
     from the centre of the earth. Of places equally near, the one with the
     smallest ``seq`` counts. Without known places there are no rows.
     """
+    # The first step meets 64 cubes with 64 at most, as the earth has no more of that width.
     root = F.struct(*[F.lit(0).alias(a) for a in AXES])
     pairs, found = places.sparkSession.range(1).select(root.alias("wide"), root.alias("wide_known")), []
     for bits in range(WIDEST - STEP, -1, -STEP):

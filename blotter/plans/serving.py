@@ -73,6 +73,12 @@ SERVING_TABLE_DRIFT_SQL = (
     + "\nFROM s FULL JOIN r ON s.id = r.id WHERE s.id IS NULL OR r.id IS NULL OR "
     + " OR ".join(f"s.{m} <> r.{m}" for m in _MEASURES)
 )
+SERVING_MONITOR_REPORT_SQL = (
+    "SELECT 'row_counts' AS section, NULL::INT AS rank, table_name AS id, record_count, NULL::TIMESTAMP AS first_inserted\n"
+    "FROM (" + SERVING_ROW_COUNTS_SQL + ")\n"
+    "UNION ALL SELECT 'newest_counts', rank, id, NULL, created_at FROM (" + NEWEST_COUNTS_SQL + ")\n"
+    "UNION ALL SELECT 'newest_alerts', rank, id, NULL, detected_at FROM (" + NEWEST_ALERTS_SQL + ")"
+)
 
 
 def _count_table(spark: SparkSession, data_dir: str) -> DataFrame:
