@@ -13,6 +13,8 @@ EARTH_RADIUS = 6_371_000.0
 #: Weeks that a week is compared with, and months before the first forecast.
 USUAL_WEEKS, FIRST_MONTHS = 26, 12
 DAY_MICROS = 86_400_000_000
+#: Near repeats are looked for in squares so many distances wide, and in spans so many times as long as incidents look back.
+LARGE_SQUARE, SMALL_SQUARE, SPAN_TIMES = 24, 4, 16
 
 
 def unusual_weeks(incidents: DataFrame, least_score: float = 3.0) -> DataFrame:
@@ -76,42 +78,48 @@ def on_sphere(latitude: str | Column, longitude: str | Column) -> list[Column]:
     return [EARTH_RADIUS * F.cos(a) * F.cos(b), EARTH_RADIUS * F.cos(a) * F.sin(b), EARTH_RADIUS * F.sin(a)]
 
 
+def _heard_around(rows: DataFrame, name: str, value: Column, size: float, before: float, after: float) -> DataFrame:
+    """Each row once for every interval of ``size`` that it reaches; ``own`` stays true only in that which holds ``value``."""
+    interval = lambda by: F.floor((value + by) / size)
+    copies = rows.withColumn(name, F.explode(F.sequence(interval(-before), interval(after))))
+    return copies.withColumn("own", F.col("own") & (F.col(name) == interval(0)))
+
+
 def near_repeats(incidents: DataFrame, days: int = 7, metres: float = 200.0) -> DataFrame:
     """Incidents that follow others of their category close by, and how many they follow.
 
     ``incidents`` has id, event_time, latitude, longitude, primary_description
-    and district. Places, not incidents, are paired: places of a category lie
-    in cubes as wide as the distance, and meet those of the cubes around.
-    Each place then has one timeline of all incidents near it, in which a
-    running count looks back; busy places are cut into spans of time.
+    and district. The earth is cut into squares, and time into spans. Each
+    incident has its own square and span, and is also heard in those within the
+    given distance and time, so that a square holds all that its incidents can
+    follow; looking back over the days before each then finds them. Rows move
+    once, by large squares, few of them twice; no pairs are stored. Small
+    squares inside the large ones spare comparing what is far apart.
     """
-    located = incidents.where("event_time is not null and latitude is not null and longitude is not null").select(
-        "id", "event_time", "primary_description", "district", F.unix_micros("event_time").alias("at"),
-        (F.col("latitude") + 0.0).alias("latitude"), (F.col("longitude") + 0.0).alias("longitude"),
-    )
-    place = ["primary_description", "latitude", "longitude"]
     # Straight through the earth, and a micrometre for rounding.
     reach = 2 * EARTH_RADIUS * math.sin(min(metres / (2 * EARTH_RADIUS), math.pi / 2)) + 1e-6
-    width = max(reach, 1.0) * (1 + 1e-9)
-    axes = dict(zip("xyz", on_sphere("latitude", "longitude")))
-    places = located.select(*place).distinct().withColumns(axes).withColumns({f"cell_{a}": F.floor(F.col(a) / width) for a in "xyz"})
-    around = places
-    for a in "xyz":
-        around = around.withColumn("step", F.explode(F.array(*map(F.lit, (-1, 0, 1))))).withColumn(f"cell_{a}", F.col(f"cell_{a}") + F.col("step"))
-    around = around.select("primary_description", *[f"cell_{a}" for a in "xyz"], *[F.col(c).alias(f"near_{c}") for c in (*place[1:], *"xyz")])
-    apart = sum((F.col(a) - F.col(f"near_{a}")) ** 2 for a in "xyz")
-    pairs = places.join(around, ["primary_description", *[f"cell_{a}" for a in "xyz"]]).where(apart <= reach * reach)
-
-    moments = located.groupBy(*place, "at").agg(F.count("*").alias("n"))
-    near = moments.select("primary_description", *[F.col(c).alias(f"near_{c}") for c in place[1:]], "at", "n")
-    heard = pairs.select(*place, "near_latitude", "near_longitude").join(near, ["primary_description", "near_latitude", "near_longitude"])
-    timeline = heard.groupBy(*place, "at").agg(F.sum("n").alias("n"))
-    back, span = days * DAY_MICROS, 4 * days * DAY_MICROS
-    blocks = F.array_distinct(F.array(F.floor(F.col("at") / span), F.floor((F.col("at") + back) / span)))
-    before = Window.partitionBy(*place, "block").orderBy("at").rangeBetween(-back, -1)
-    counted = timeline.withColumn("block", F.explode(blocks)).withColumn("repeats", F.sum("n").over(before)).where(
-        (F.col("block") == F.floor(F.col("at") / span)) & (F.col("repeats") > 0)
-    )
-    return located.join(counted.select(*place, "at", "repeats"), [*place, "at"]).select(
-        "id", "event_time", "primary_description", "district", F.col("repeats").cast("bigint").alias("repeats")
-    )
+    ear, unit, back = reach + 1e-6, max(reach, 10.0), days * DAY_MICROS
+    axes, at = dict(zip("xyz", on_sphere("latitude", "longitude"))), F.unix_micros("event_time")
+    # Seen along its longest axis the surface is nearly level, so the other two tell places apart.
+    depth, longest = {a: F.abs(a) for a in "xyz"}, F.greatest(*[F.abs(a) for a in "xyz"])
+    sides = F.array_compact(F.array(*[F.when(d >= longest - 2 * ear, F.lit(a)) for a, d in depth.items()]))
+    own_side = F.when(depth["x"] == longest, "x").when(depth["y"] == longest, "y").otherwise("z")
+    level = {"u": F.when(F.col("side") == "x", F.col("y")).otherwise(F.col("x")), "v": F.when(F.col("side") == "z", F.col("y")).otherwise(F.col("z"))}
+
+    heard = incidents.where("event_time is not null and latitude is not null and longitude is not null").withColumns(axes)
+    heard = heard.withColumn("side", F.explode(sides)).withColumn("own", F.col("side") == own_side)
+    heard = _heard_around(heard, "span", at, SPAN_TIMES * back, 0, back)
+    for name, value in level.items():
+        heard = _heard_around(heard, f"large_{name}", value, LARGE_SQUARE * unit, ear, ear)
+    group = ["primary_description", "side", "span", "large_u", "large_v"]
+    # Texts move only with the incident itself, and positions are worked out again.
+    heard = heard.select(
+        *group, "own", "event_time", "latitude", "longitude", *[F.when(F.col("own"), F.col(c)).alias(c) for c in ("id", "district")]
+    ).repartition(*group).withColumns(axes | {"at": at})
+    for name, value in level.items():
+        heard = _heard_around(heard, f"small_{name}", value, SMALL_SQUARE * unit, ear, ear)
+    before = Window.partitionBy(*group, "small_u", "small_v").orderBy("at").rangeBetween(-back, -1)
+    near = lambda other: sum((F.col(a) - other[a]) ** 2 for a in "xyz") <= reach * reach
+    return heard.withColumn("earlier", F.collect_list(F.struct(*"xyz")).over(before)).where("own").withColumn(
+        "repeats", F.size(F.filter("earlier", near)).cast("bigint")
+    ).where("repeats > 0").select("id", "event_time", "primary_description", "district", "repeats")

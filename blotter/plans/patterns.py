@@ -38,9 +38,12 @@ NEAR_REPEAT_INCIDENTS_SQL = (
 )
 
 
-def _current(spark: SparkSession, data_dir: str) -> DataFrame:
+def _current(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Current incidents with a date; with ``columns``, only those besides it and the id."""
     start(spark)
-    return incidents.latest(incidents.typed(validate.accepted(tables.incident_rows(spark, data_dir)))).where("event_time is not null")
+    typed = incidents.typed(validate.accepted(tables.incident_rows(spark, data_dir)))
+    rows = typed.select("id", "seq", "event_time", *columns) if columns else typed
+    return incidents.latest(rows).where("event_time is not null")
 
 
 def unusual_incident_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +53,8 @@ def unusual_incident_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_repeat_incidents(spark: SparkSession, data_dir: str, days: int = 7, metres: float = 200.0) -> DataFrame:
     """Incidents that follow others of the same category close by within days."""
-    return patterns.near_repeats(codes.enrich(_current(spark, data_dir), dimension(spark, data_dir)), days, metres)
+    located = _current(spark, data_dir, "iucr", "district", "latitude", "longitude")
+    return patterns.near_repeats(codes.enrich(located, dimension(spark, data_dir)), days, metres)
 
 
 def district_incident_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import random
 
 import pytest
@@ -22,8 +23,6 @@ def test_jobs_match_sql(spark, request, folder, job, sql):
 
 
 def _distance(a, b):
-    import math
-
     p, q, d = math.radians(a[0]), math.radians(b[0]), math.radians(b[1] - a[1])
     return 6_371_000 * 2 * math.asin(math.sqrt(min(1, math.sin((q - p) / 2) ** 2 + math.cos(p) * math.cos(q) * math.sin(d / 2) ** 2)))
 
@@ -49,6 +48,30 @@ def test_near_repeats_equal_comparing_all(spark, days, metres):
     assert {r["id"]: r["repeats"] for r in patterns.near_repeats(table, days, metres).collect()} == want
 
 
+@pytest.mark.parametrize("latitude, longitude", [(45.0, 0.0), (math.degrees(math.atan(math.sqrt(0.5))), 45.0), (0.0, -45.0), (41.88, -87.63)])
+def test_near_repeats_reach_across_squares(spark, latitude, longitude):
+    """Made-up incidents scattered over some kilometres, also where the squares of two or three sides of the earth meet."""
+    draw, start = random.Random(5), dt.datetime(2023, 1, 1)
+    rows = [
+        (str(i), start + dt.timedelta(hours=draw.randint(0, 5000)), "A", "7", latitude + draw.uniform(-0.02, 0.02), longitude + draw.uniform(-0.02, 0.02))
+        for i in range(900)
+    ]
+    table = spark.createDataFrame(rows, "id string, event_time timestamp, primary_description string, district string, latitude double, longitude double")
+    week, want = dt.timedelta(days=7), {}
+    for a in rows:
+        n = sum(dt.timedelta(0) < a[1] - b[1] <= week and _distance(a[4:], b[4:]) <= 600 for b in rows)
+        if n:
+            want[a[0]] = n
+    assert len(want) > 100 and {r["id"]: r["repeats"] for r in patterns.near_repeats(table, 7, 600.0).collect()} == want
+
+
+def test_near_repeats_store_no_pairs(spark):
+    """Pairs of places close by grow with the square of the incidents, even when these lie years apart."""
+    table = spark.createDataFrame([], "id string, event_time timestamp, primary_description string, district string, latitude double, longitude double")
+    plan = patterns.near_repeats(table)._jdf.queryExecution().analyzed().toString()
+    assert "Window" in plan and "Join" not in plan
+
+
 def test_forecasts_beat_last_years_counts_and_never_look_ahead(spark, small_dir):
     rows = plans.district_incident_forecast(spark, small_dir).collect()
     count = {(r["year_month"], r["district"]): r["incidents"] for r in rows}
