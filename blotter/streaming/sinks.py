@@ -18,15 +18,20 @@ stateful plan of the micro-batch runs only once.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.operators.serving import BATCH_COL, Changelog
 from blotter.session import HadoopFS
 
+# State is kept in at least this many partitions where the session allows it,
+# so that a query started on a small cluster can still grow with it.
+MIN_STATE_PARTITIONS = 8
+
 
 def changelog_sink(
     log: Changelog,
@@ -72,6 +77,24 @@ def _trigger(every: str | None) -> dict:
     return {"processingTime": every} if every else {"availableNow": True}
 
 
+@contextmanager
+def _state_in_one_wave(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in no more partitions than tasks can run at once.
+
+    Each partition saves its state to files after every batch, changed or not,
+    while the groups depend on windows, categories and districts and not on the
+    number of incidents. More partitions would only add files and waiting. A
+    restarted query keeps the number in its checkpoint.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(before), max(MIN_STATE_PARTITIONS, spark.sparkContext.defaultParallelism)))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def start_query(
     df: DataFrame,
     *,
@@ -86,13 +109,14 @@ def start_query(
     Rerunning with the same checkpoint resumes after the last completed batch:
     the source's offsets and the operators' state come from the checkpoint.
     """
-    return (
+    writer = (
         df.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(**_trigger(every))
         .foreachBatch(sink)
-        .start()
     )
+    with _state_in_one_wave(df.sparkSession):
+        return writer.start()
 
 
 def start_table(df: DataFrame, *, path: str, checkpoint: str, partition_by: str, every: str | None = None) -> StreamingQuery:

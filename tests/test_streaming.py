@@ -19,7 +19,7 @@ from blotter.operators import codes, envelope, serving
 from blotter.operators.serving import Changelog
 from blotter.session import join
 from blotter.sources import topics
-from blotter.streaming import jobs, queries
+from blotter.streaming import jobs, queries, sinks
 
 CODE_SCHEMA = "line_no bigint, iucr string, primary_description string, secondary_description string, index_code string"
 MSG_SCHEMA = "seq bigint, msg_key string, msg_value string, broker_time timestamp"
@@ -83,6 +83,22 @@ def test_late_rows_all_in_one_batch(spark, scratch):
     assert _share_of_first_week(out) == (4, 3)
 
 
+def test_state_has_no_more_partitions_than_tasks_run_at_once(spark, scratch):
+    setting = "spark.sql.shuffle.partitions"
+    before, at_once = spark.conf.get(setting), max(sinks.MIN_STATE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    src = join(scratch, "topic")
+    _write_files(spark, src, [LATE_ROWS])
+    spark.conf.set(setting, 4 * at_once)
+    try:
+        stream = topics.read_topic(spark, folder=src, schema=MSG_SCHEMA, stream=True)
+        jobs.district_share_stream(queries.enriched_stream(stream, _dimension(spark)), scratch)
+        assert spark.conf.get(setting) == str(4 * at_once)
+    finally:
+        spark.conf.set(setting, before)
+    state = os.listdir(join(scratch, "_checkpoints", "district_share", "state", "0"))
+    assert len([n for n in state if n.isdigit()]) == at_once
+
+
 def test_final_mode_emits_closed_windows_once(spark, scratch):
     src = join(scratch, "topic")
     _write_files(spark, src, [[r] for r in LATE_ROWS])
